@@ -91,25 +91,29 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     return out.withColumn("density", F.col("n") / (total * width))
 
 
-def dense_index(values: DataFrame, col: str, idx: str = "idx", partitions: int | None = None) -> DataFrame:
-    """Number the distinct non-null values of ``col`` 0..V-1 in ascending order.
+def global_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Adds the 0-based position of each row in the global ``order`` (which should be unique).
 
-    Distributed: the distinct values are range-partitioned and sorted within partitions, the
+    Distributed: rows are range-partitioned on the order and sorted within partitions; the
     position inside a partition comes from ``monotonically_increasing_id`` (partition number in
     the high bits, row number in the low 33), and each partition's offset is the running total
     of the sizes of the partitions before it -- a table with one row per partition.
     """
-    distinct = values.select(F.col(col)).filter(F.col(col).isNotNull()).distinct()
-    n = partitions or values.sparkSession.sparkContext.defaultParallelism
-    ordered = distinct.repartitionByRange(n, col).sortWithinPartitions(col)
-    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = tagged.select(
-        col,
-        F.shiftright(F.col("_mid"), 33).alias("_part"),
-        F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(ordered.withColumn("__mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33)).withColumn(
+        "__p", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     # one row per partition: a bounded broadcast
-    return tagged.join(F.broadcast(offsets), "_part").select(col, (F.col("_offset") + F.col("_pos")).alias(idx))
+    out = tagged.join(F.broadcast(offsets), "__part").withColumn(name, F.col("__offset") + F.col("__p"))
+    return out.drop("__mid", "__part", "__p", "__offset")
+
+
+def dense_index(values: DataFrame, col: str, idx: str = "idx", partitions: int | None = None) -> DataFrame:
+    """Number the distinct non-null values of ``col`` 0..V-1 in ascending order: (col, idx)."""
+    distinct = values.select(F.col(col)).filter(F.col(col).isNotNull()).distinct()
+    return global_position(distinct, [F.col(col)], idx, partitions).select(col, idx)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.time import hour_of_day, time_of_day
 from marquee.functions.vectors import one_hot
 from marquee.operators import activity, catalog, profile, ratings as rt
+from marquee.plans.text import title_term_vectors
 from marquee.session import cut_lineage
 from marquee.sources import load
 
@@ -289,3 +290,32 @@ def write_ingested_ratings(spark: SparkSession, data_dir: str, out_dir: str) ->
     rt.clean_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/ratings")
     rt.quarantine_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
+
+
+def viewing_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features per current rating: viewer occupation one-hot, film year, title terms, time of day.
+
+    Viewer and film features are built once per viewer and per film, then joined to the
+    ratings, so the heavy per-row work is only the hour and period of each rating.
+    """
+    viewer_feats = viewer_occupation_one_hot(spark, data_dir)
+    film_years = film_year_imputed(spark, data_dir).select("film_id", "year_filled")
+    film_terms = title_term_vectors(spark, data_dir).select(
+        "film_id", F.col("size").alias("title_size"), F.col("indices").alias("title_indices")
+    )
+    cur = _current(spark, data_dir).select("viewer_id", "film_id", "rating", "epoch_s")
+    hour = hour_of_day("epoch_s")
+    rows = cur.select("viewer_id", "film_id", "rating", hour.alias("hour"), time_of_day(hour).alias("period"))
+    out = rows.join(viewer_feats, "viewer_id", "left").join(film_years, "film_id", "left").join(film_terms, "film_id", "left")
+    return out.select(
+        "viewer_id",
+        "film_id",
+        "rating",
+        "hour",
+        "period",
+        "occupation_idx",
+        F.col("one_hot").alias("occupation_one_hot"),
+        F.col("year_filled").alias("release_year"),
+        "title_size",
+        "title_indices",
+    )
