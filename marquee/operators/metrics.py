@@ -88,14 +88,15 @@ def confusion_report(scored: DataFrame, prediction: Column, label: str = "label"
 def average_precision_at_k(ranked: DataFrame, truth: DataFrame, users: DataFrame, k: int | None, key: str = "user", item: str = "item", rank: str = "rank") -> DataFrame:
     """AP@k per user: sum over hits at rank r <= k of (hits up to r) / r, / min(|truth|, k).
 
-    ``ranked`` holds (key, item, rank) recommendations, ``truth`` distinct (key, item)
-    relevant pairs and ``users`` the users to score (one row each).  Hits are found with a
+    ``ranked`` holds (key, item, rank) recommendations, ``truth`` (key, item) relevant pairs
+    and ``users`` the users to score (one row each).  A repeated truth pair counts once as a
+    hit but every time in |truth|.  Hits are found with a
     join on (key, item); the running hit count is a window per user over hits only, which is
     at most min(|truth|, k) rows.  With ``k=None`` there is no cut-off and the divisor is
     |truth|.  Users with no hits score 0; users with empty truth score 1.0 (nothing to miss).
     """
     r = ranked if k is None else ranked.filter(F.col(rank) <= k)
-    hits = r.join(truth, [key, item])
+    hits = r.join(truth.select(key, item).distinct(), [key, item])
     w = Window.partitionBy(key).orderBy(rank).rowsBetween(Window.unboundedPreceding, 0)
     hits = hits.withColumn("_hits", F.count(F.lit(1)).over(w))
     sums = hits.groupBy(key).agg(F.sum(F.col("_hits") / F.col(rank)).alias("_sum"))
