@@ -34,9 +34,12 @@ def is_valid_price(col) -> Column:
 
 
 def parse_feature(col) -> Column:
-    """One raw feature: quotes removed, '?' as 0.0, anything else read as a double."""
+    """One raw feature: quotes removed, '?' as 0.0, anything else read as a double.
+
+    An unreadable value becomes NULL instead of failing the whole job.
+    """
     s = strip_quotes(col)
-    return F.when(s == "?", F.lit(0.0)).otherwise(s.cast("double"))
+    return F.when(s == "?", F.lit(0.0)).otherwise(s.try_cast("double"))
 
 
 def parse_features(col) -> Column:

@@ -24,6 +24,13 @@ def dot(a, b) -> Column:
     return F.aggregate(prods, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
+def dot_fixed(a: str, b: str, size: int) -> Column:
+    """dot(a, b) for arrays of a known length, unrolled so it runs in generated code."""
+    if size <= 0:
+        return F.lit(0.0)
+    return F.expr(" + ".join(f"{a}[{j}] * {b}[{j}]" for j in range(size)))
+
+
 def l2_norm(a) -> Column:
     """Euclidean norm of an array."""
     return F.sqrt(F.aggregate(_c(a), F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))

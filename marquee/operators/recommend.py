@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import dot, double_literal, l2_norm
+from marquee.functions.vectors import dot, dot_fixed, double_literal, l2_norm
 from marquee.operators.activity import top_k_per_group
 from marquee.operators.profile import global_position
 from marquee.session import checkpoint_root
@@ -32,6 +32,7 @@ SEED = 42
 # near-ties at the cut-off are decided in double precision.
 RERANK_MARGIN = 10
 INT_MAX = 2**31 - 1
+MAX_BLOCKS = 200
 
 
 @dataclass
@@ -59,8 +60,11 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     Lineage of the iterations is cut at the session's checkpoint folder, so a lost executor
     does not replay every iteration.
     """
-    checkpoint_root(current.sparkSession)
+    spark = current.sparkSession
+    checkpoint_root(spark)
     _check_int_ids(current)
+    # one block per core, within the range where ALS's per-block exchange stays cheap
+    blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
     data = current.select(
         F.col("viewer_id").cast("int").alias("viewer_id"),
         F.col("film_id").cast("int").alias("film_id"),
@@ -77,6 +81,8 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
         coldStartStrategy="drop",
         seed=seed,
         checkpointInterval=5,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     model = als.fit(data)
     as_double = F.col("features").cast("array<double>").alias("features")
@@ -92,22 +98,33 @@ def factor_table(model: FactorModel) -> DataFrame:
     )
 
 
-def predict_pairs(pairs: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
+def predict_pairs(pairs: DataFrame, viewers: DataFrame, films: DataFrame, rank: int | None = None) -> DataFrame:
     """Adds ``prediction`` = dot(viewer vector, film vector) to (viewer_id, film_id, ...) rows.
 
     Pairs without both vectors are dropped.  The film side is joined first; with a hot film
     adaptive execution splits its partition (or broadcasts the film table when it is small).
+    With the vector length ``rank`` known, the product is unrolled into generated code.
     """
     v = viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
     f = films.select(F.col("id").alias("film_id"), F.col("features").alias("_ff"))
     joined = pairs.join(f, "film_id").join(v, "viewer_id")
-    return joined.withColumn("prediction", dot("_vf", "_ff")).drop("_vf", "_ff")
+    product = dot("_vf", "_ff") if rank is None else dot_fixed("_vf", "_ff", rank)
+    return joined.withColumn("prediction", product).drop("_vf", "_ff")
 
 
 def _rescore(recs: DataFrame, model: FactorModel, k: int) -> DataFrame:
-    exploded = recs.select(F.col("viewer_id").cast("long").alias("viewer_id"), F.explode("recommendations").alias("r"))
-    cand = exploded.select("viewer_id", F.col("r.film_id").cast("long").alias("film_id"))
-    scored = predict_pairs(cand, model.viewers, model.films).withColumnRenamed("prediction", "score")
+    """Exact double-precision scores and ranks of ALS's candidate lists.
+
+    The viewer vector is attached once per viewer row (before the candidates are exploded),
+    then each candidate meets its film vector; the score is an unrolled dot product.
+    """
+    v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
+    per_viewer = recs.select(F.col("viewer_id").cast("long").alias("viewer_id"), "recommendations").join(v, "viewer_id")
+    cand = per_viewer.select("viewer_id", "_vf", F.explode("recommendations.film_id").alias("film_id"))
+    f = model.films.select(F.col("id").cast("int").alias("film_id"), F.col("features").alias("_ff"))
+    scored = cand.join(f, "film_id").select(
+        "viewer_id", F.col("film_id").cast("long").alias("film_id"), dot_fixed("_vf", "_ff", model.rank).alias("score")
+    )
     return top_k_per_group(scored, ["viewer_id"], [F.desc("score"), F.asc("film_id")], k).select("viewer_id", "rank", "film_id", "score")
 
 

@@ -52,7 +52,7 @@ def predict_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction next to the actual value for every current rating."""
     current, model = _model(spark, data_dir)
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
-    return rc.predict_pairs(pairs, model.viewers, model.films)
+    return rc.predict_pairs(pairs, model.viewers, model.films, model.rank)
 
 
 def model_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _recommender_outputs(spark: SparkSession, data_dir: str) -> tuple[rc.FactorM
     current, model = _model(spark, data_dir)
     recs = rc.recommend_all(model, 10)
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
-    errors = metrics.regression_errors(rc.predict_pairs(pairs, model.viewers, model.films))
+    errors = metrics.regression_errors(rc.predict_pairs(pairs, model.viewers, model.films, model.rank))
     truth = current.select("viewer_id", "film_id")
     users = model.viewers.select(F.col("id").alias("viewer_id"))
     ap = metrics.average_precision_at_k(recs, truth, users, 10, key="viewer_id", item="film_id", rank="rank")

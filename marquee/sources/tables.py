@@ -84,24 +84,20 @@ def read_labeled_tsv(spark: SparkSession, path: str, header: bool = False) -> Da
     """Tab-separated labelled pages: url, id, unused, category, numeric fields..., label.
 
     Every double quote is removed from the fields; the numeric fields stay strings in
-    ``raw_features`` (see ``functions.values.parse_features``).  With ``header`` the first
-    line of each file is dropped.
+    ``raw_features`` (see ``functions.values.parse_features``).  With ``header``, header lines
+    -- recognized by a non-numeric id field -- are dropped from every file.
     """
-    lines = spark.read.text(path)
-    if header:
-        # the header is the first line of its file; files are read whole per split only when
-        # small, so match it by content instead of position
-        first = lines.limit(1).collect()
-        if first:
-            lines = lines.filter(F.col("value") != F.lit(first[0][0]))
     f = F.split(F.translate(F.col("value"), '"', ""), "\t", -1)
     n = F.size(f)
-    return lines.select(
-        f.getItem(0).alias("url"),
-        f.getItem(1).alias("id"),
-        f.getItem(3).alias("category"),
-        F.slice(f, 5, n - 5).alias("raw_features"),
-        f.getItem(n - 1).cast("int").alias("label"),
+    rows = spark.read.text(path).select(f.alias("f"), n.alias("n"))
+    if header:
+        rows = rows.filter(F.col("f").getItem(1).rlike("^[0-9]+$"))
+    return rows.select(
+        F.col("f").getItem(0).alias("url"),
+        F.col("f").getItem(1).alias("id"),
+        F.col("f").getItem(3).alias("category"),
+        F.slice(F.col("f"), 5, F.col("n") - 5).alias("raw_features"),
+        F.col("f")[F.col("n") - 1].cast("int").alias("label"),
     )
 
 
