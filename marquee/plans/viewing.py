@@ -14,7 +14,6 @@ from marquee.functions.time import hour_of_day, time_of_day
 from marquee.functions.vectors import one_hot
 from marquee.operators import activity, catalog, profile, ratings as rt
 from marquee.plans.text import title_term_vectors
-from marquee.session import cut_lineage
 from marquee.sources import load
 
 # Reference year for film ages.
@@ -220,7 +219,7 @@ def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewer_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per viewer: sessions split at gaps over 30 minutes, the longest, first and last time."""
-    return activity.viewer_sessions(_valid(spark, data_dir), 1800)
+    return activity.viewer_sessions(_ratings(spark, data_dir).filter(rt.is_valid_rating()), 1800)
 
 
 def approx_film_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,11 +281,10 @@ def write_ingested_ratings(spark: SparkSession, data_dir: str, out_dir: str) ->
 
     Both writes replace their folder through Spark's commit protocol, so a run stopped part-way
     leaves no committed partial output and running again gives the same rows, none twice.
-    The checked log is materialized once so both outputs come from one pass over the joins.
+    Each output re-reads the log: two scans cost less than writing the whole checked log once
+    more to share it.
     """
-    checked = cut_lineage(
-        rt.check_ratings(_ratings(spark, data_dir), load(spark, data_dir, "viewers"), load(spark, data_dir, "films"))
-    )
+    checked = rt.check_ratings(_ratings(spark, data_dir), load(spark, data_dir, "viewers"), load(spark, data_dir, "films"))
     rt.clean_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/ratings")
     rt.quarantine_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
