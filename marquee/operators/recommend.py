@@ -174,29 +174,22 @@ def query_vectors(films: DataFrame, ids: Sequence[int]) -> list[tuple[int, list[
     return sorted((int(r["id"]), list(r["features"])) for r in rows)
 
 
-def popularity_ap(current: DataFrame, cutoffs: Sequence[int | None]) -> DataFrame:
-    """Average precision of the most-popular-films list for every viewer with current ratings.
+def average_precision_from_ranks(ranked: DataFrame, cutoffs: Sequence[int | None], rank: str = "_rank") -> DataFrame:
+    """AP of every viewer from the list ranks of the films in its truth set.
 
-    The list ranks films by current-rating count (desc), then film id.  For a viewer, the
-    i-th of their films in list order sits at list rank r and contributes i / r; AP@K sums
-    contributions with r <= K and divides by min(|truth|, K) (by |truth| without a cut-off).
-    This works from the viewer's own films -- never expanding the list per viewer -- with one
-    window per viewer over at most their own rated films.
+    ``ranked`` holds one row per (viewer_id, film_id) of the truth set with that film's rank
+    in the viewer's list.  The i-th truth film in list order, at rank r, contributes i / r;
+    AP@K sums contributions with r <= K and divides by min(|truth|, K) (by |truth| without a
+    cut-off).  One window per viewer over at most its own truth films.
     Output: viewer_id and one column ``ap_<K>`` (or ``ap_all``) per cut-off.
     """
-    pairs = current.select("viewer_id", "film_id")
-    counts = pairs.groupBy("film_id").agg(F.count(F.lit(1)).alias("_n"))
-    pop = global_position(counts, [F.desc("_n"), F.asc("film_id")], "_pos").select(
-        "film_id", (F.col("_pos") + 1).alias("_rank")
-    )
-    ranked = pairs.join(pop, "film_id")
-    w = Window.partitionBy("viewer_id").orderBy("_rank")
+    w = Window.partitionBy("viewer_id").orderBy(rank, "film_id")
     ranked = ranked.withColumn("_i", F.row_number().over(w))
     aggs = [F.count(F.lit(1)).alias("_size")]
     for k in cutoffs:
         name = "all" if k is None else str(k)
-        contrib = F.col("_i") / F.col("_rank")
-        aggs.append(F.sum(contrib if k is None else F.when(F.col("_rank") <= k, contrib).otherwise(F.lit(0.0))).alias(f"_s{name}"))
+        contrib = F.col("_i") / F.col(rank)
+        aggs.append(F.sum(contrib if k is None else F.when(F.col(rank) <= k, contrib).otherwise(F.lit(0.0))).alias(f"_s{name}"))
     per = ranked.groupBy("viewer_id").agg(*aggs)
     out = [F.col("viewer_id")]
     for k in cutoffs:
@@ -206,6 +199,75 @@ def popularity_ap(current: DataFrame, cutoffs: Sequence[int | None]) -> DataFram
     return per.select(*out)
 
 
+def popularity_ap(current: DataFrame, cutoffs: Sequence[int | None]) -> DataFrame:
+    """Average precision of the most-popular-films list for every viewer with current ratings.
+
+    The list ranks films by current-rating count (desc), then film id, and is the same for
+    every viewer, so each truth pair only needs its film's list rank -- the list is never
+    expanded per viewer.
+    """
+    pairs = current.select("viewer_id", "film_id")
+    counts = pairs.groupBy("film_id").agg(F.count(F.lit(1)).alias("_n"))
+    pop = global_position(counts, [F.desc("_n"), F.asc("film_id")], "_pos").select(
+        "film_id", (F.col("_pos") + 1).alias("_rank")
+    )
+    return average_precision_from_ranks(pairs.join(pop, "film_id"), cutoffs)
+
+
+RANK_COUNT_SCHEMA = "viewer_id long, film_id long, higher long"
+
+
+def model_truth_ranks(model: FactorModel, truth: DataFrame, films_per_block: int = 4096, viewer_blocks: int | None = None) -> DataFrame:
+    """Rank of each truth (viewer_id, film_id) pair in that viewer's full model ranking.
+
+    The ranking orders every film with factors by score (desc), then film id.  Work is split
+    into (viewer block, film block) cells: truth pairs are copied once per film block and film
+    vectors once per viewer block, and each cell counts, with one matrix product, how many of
+    its films outrank each truth pair.  Only those counts leave the task -- never the viewer x
+    film score matrix -- and rank = 1 + the sum of counts over film blocks.
+    """
+    # defined here so it travels to the Python workers by value
+    def _count_higher(truth_pdf, films_pdf):
+        """For each truth pair of a viewer block, films of a film block ranked above it."""
+        import numpy as np
+        import pandas as pd
+
+        if truth_pdf.empty:
+            return pd.DataFrame({"viewer_id": [], "film_id": [], "higher": []})
+        ids = truth_pdf["film_id"].to_numpy()
+        if films_pdf.empty:
+            zeros = np.zeros(len(truth_pdf), dtype="int64")
+            return pd.DataFrame({"viewer_id": truth_pdf["viewer_id"].to_numpy(), "film_id": ids, "higher": zeros})
+        fmat = np.stack(films_pdf["_ff"].to_numpy())
+        fids = films_pdf["film_id"].to_numpy()
+        vmat = np.stack(truth_pdf["_vf"].to_numpy())
+        own = truth_pdf["_score"].to_numpy()
+        scores = vmat @ fmat.T
+        above = (scores > own[:, None]) | ((scores == own[:, None]) & (fids[None, :] < ids[:, None]))
+        above &= fids[None, :] != ids[:, None]
+        return pd.DataFrame({"viewer_id": truth_pdf["viewer_id"].to_numpy(), "film_id": ids, "higher": above.sum(axis=1).astype("int64")})
+
+    spark = truth.sparkSession
+    n_films = model.films.count()
+    fblocks = max(1, -(-n_films // films_per_block))
+    vblocks = viewer_blocks or max(1, spark.sparkContext.defaultParallelism)
+    v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
+    f = model.films.select(F.col("id").alias("film_id"), F.col("features").alias("_ff"))
+    pairs = truth.select("viewer_id", "film_id").distinct()
+    scored = pairs.join(f, "film_id").join(v, "viewer_id").select(
+        "viewer_id", "film_id", "_vf", dot_fixed("_vf", "_ff", model.rank).alias("_score")
+    )
+    # block numbers must have one type on both sides: equal keys of different types hash apart
+    left = scored.withColumn("_vb", F.pmod(F.xxhash64("viewer_id"), F.lit(vblocks)).cast("int")).withColumn(
+        "_fb", F.explode(F.sequence(F.lit(0), F.lit(fblocks - 1)))
+    )
+    right = f.withColumn("_fb", F.pmod(F.xxhash64("film_id"), F.lit(fblocks)).cast("int")).withColumn(
+        "_vb", F.explode(F.sequence(F.lit(0), F.lit(vblocks - 1)))
+    )
+    counts = left.groupBy("_vb", "_fb").cogroup(right.groupBy("_vb", "_fb")).applyInPandas(_count_higher, RANK_COUNT_SCHEMA)
+    return counts.groupBy("viewer_id", "film_id").agg((F.sum("higher") + 1).alias("_rank"))
+
+
 def baseline_errors(current: DataFrame) -> DataFrame:
     """n, mse, rmse of predicting each rating by its film's mean current rating.
 

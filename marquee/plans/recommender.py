@@ -113,6 +113,23 @@ def popularity_mean_average_precision(spark: SparkSession, data_dir: str) -> Dat
     return ap.agg(F.count(F.lit(1)).alias("n_viewers"), F.avg("ap_all").alias("map"))
 
 
+def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@10, MAP@2000 and full MAP of the factor model's ranking of all films, per viewer.
+
+    Every film with factors is ranked for every viewer (rated films stay in); truth is the
+    viewer's current-rated films.  Computed exactly from the ranks of the truth films.
+    """
+    current, model = _model(spark, data_dir)
+    ranks = rc.model_truth_ranks(model, current.select("viewer_id", "film_id"))
+    ap = rc.average_precision_from_ranks(ranks, [10, 2000, None])
+    return ap.agg(
+        F.count(F.lit(1)).alias("n_viewers"),
+        F.avg("ap_10").alias("map_at_10"),
+        F.avg("ap_2000").alias("map_at_2000"),
+        F.avg("ap_all").alias("map"),
+    )
+
+
 def _recommender_outputs(spark: SparkSession, data_dir: str) -> tuple[rc.FactorModel, DataFrame, DataFrame]:
     current, model = _model(spark, data_dir)
     recs = rc.recommend_all(model, 10)

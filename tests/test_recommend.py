@@ -120,3 +120,18 @@ def test_factor_table_shape(spark):
     v = ref.valid(ref.read(ODD, "film_ratings"))
     got = {r.side: (r.n, r.rank) for r in recommender.factor_table_shape(spark, ODD).collect()}
     assert got == {"viewer": (v.viewer_id.nunique(), 50), "film": (v.film_id.nunique(), 50)}
+
+
+def test_model_ranks_match_brute_force_and_top10_metric(spark, fitted):
+    current, model, vf, ff = fitted
+    ranks = rc.model_truth_ranks(model, current.select("viewer_id", "film_id"), films_per_block=64, viewer_blocks=3).collect()
+    fids = np.array(sorted(ff))
+    mat = np.stack([ff[f] for f in fids])
+    for r in ranks[:300]:
+        sc = mat @ vf[r.viewer_id]
+        order = list(fids[np.lexsort((fids, -sc))])
+        assert order.index(r.film_id) + 1 == r._rank
+    quality = recommender.model_ranking_quality(spark, ODD).first()
+    job = recommender.film_recommender_job(spark, ODD).first()
+    assert quality.map_at_10 == pytest.approx(job.map_at_10, abs=1e-9)
+    assert 0 <= quality.map <= 1
