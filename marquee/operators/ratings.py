@@ -74,9 +74,9 @@ def quarantine_reason(viewer_known: Column | None = None, film_known: Column | N
 
 
 def check_ratings(ratings: DataFrame, viewers: DataFrame | None = None, films: DataFrame | None = None) -> DataFrame:
-    """The log with a ``reason`` column (NULL when valid), checking references when given.
+    """The log with a ``reason`` column (NULL when valid), checking viewer and film ids when the tables are given.
 
-    Reference checks are left outer joins against the distinct keys of the dimension tables;
+    The id checks are left outer joins against the distinct keys of the dimension tables;
     adaptive execution broadcasts a key set when it is small at run time and otherwise
     shuffle-joins, splitting a skewed film's partition.
     """

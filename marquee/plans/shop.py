@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import shop
 from marquee.sources import load
 
-# Reference SQL (DuckDB) for the one-row purchase report; used by the tests as an oracle.
+# DuckDB SQL stating what the shop jobs return; the tests compare the jobs with it.
 PURCHASE_REPORT_SQL = """
 WITH p AS (
   SELECT buyer, product,

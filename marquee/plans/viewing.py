@@ -16,7 +16,7 @@ from marquee.operators import activity, catalog, profile, ratings as rt
 from marquee.plans.text import title_term_vectors
 from marquee.sources import load
 
-# Reference year for film ages.
+# Year from which film ages are counted.
 AGE_AS_OF = 1998
 # Viewer looked up by default in the single-viewer report.
 DEFAULT_VIEWER = 789

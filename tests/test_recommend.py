@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt, recommend as rc
 from marquee.plans import recommender
-from tests import reference_impl as ref
+from tests import plain_impl as ref
 from tests.conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
 
 ODD = os.path.join(data_root(), "odd")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from marquee.plans import viewing
-from tests import reference_impl as ref
+from tests import plain_impl as ref
 from tests.conftest import data_root
 
 ODD = os.path.join(data_root(), "odd")
