@@ -39,6 +39,33 @@ FROM web_pages WHERE label IS NOT NULL GROUP BY category
 """
 
 
+_PARSED = """
+p AS (
+  SELECT page_id, url, category, label::DOUBLE AS label,
+         list_transform(raw_features, lambda x: CASE WHEN replace(x, '"', '') = '?' THEN 0.0::DOUBLE
+                                                ELSE CAST(replace(x, '"', '') AS DOUBLE) END) AS features
+  FROM web_pages WHERE len(raw_features) = 22
+)"""
+
+INGEST_PAGES_SQL = f"WITH {_PARSED} SELECT * FROM p"
+
+PAGE_FEATURE_SUMMARY_SQL = f"""
+WITH {_PARSED}, e AS (SELECT pos - 1 AS pos, features[pos] AS x FROM p, range(1, 23) t(pos) WHERE label IS NOT NULL)
+SELECT pos::INT AS pos, avg(x) AS mean, min(x) AS min, max(x) AS max, var_samp(x) AS variance,
+       count(*) FILTER (WHERE x <> 0)::BIGINT AS nonzeros
+FROM e GROUP BY pos
+"""
+
+PAGE_FEATURE_NORMALIZE_SQL = f"""
+WITH {_PARSED}, n AS (SELECT page_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS norm FROM p)
+SELECT page_id, norm, CASE WHEN norm = 0 THEN features ELSE list_transform(features, lambda x: x / norm) END AS unit FROM n
+"""
+
+DUPLICATE_PAGE_URLS_SQL = """
+SELECT url, count(*)::BIGINT AS n_pages, list_sort(list(page_id)) AS page_ids FROM web_pages GROUP BY url HAVING count(*) >= 2
+"""
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "web_pages")
 

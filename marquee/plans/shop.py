@@ -48,6 +48,26 @@ FROM p GROUP BY product
 """
 
 
+BUYER_SPEND_RANKING_SQL = """
+WITH p AS (
+  SELECT lower(regexp_replace(buyer, '^\\s+|\\s+$', '', 'g')) AS buyer,
+         CASE WHEN regexp_full_match(trim(price, ' '), '-?[0-9]+(\\.[0-9]{1,2})?')
+              THEN TRY_CAST(trim(price, ' ') AS DECIMAL(18,2)) END AS amount
+  FROM shop_purchases
+), s AS (
+  SELECT buyer, count(*)::BIGINT AS purchases, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS spend FROM p GROUP BY buyer
+)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, buyer) AS INT) AS rank, buyer, purchases, spend FROM s QUALIFY rank <= 100
+"""
+
+INGEST_PURCHASES_SQL = """
+SELECT lower(regexp_replace(buyer, '^\\s+|\\s+$', '', 'g')) AS buyer, product,
+       TRY_CAST(trim(price, ' ') AS DECIMAL(18,2)) AS price
+FROM shop_purchases
+WHERE regexp_full_match(trim(price, ' '), '-?[0-9]+(\\.[0-9]{1,2})?') AND TRY_CAST(trim(price, ' ') AS DECIMAL(18,2)) IS NOT NULL
+"""
+
+
 def purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report: purchases, distinct buyers, revenue, invalid prices and the best seller."""
     return shop.purchase_report(load(spark, data_dir, "shop_purchases"))

@@ -73,3 +73,31 @@ def title_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = _title_terms(spark, data_dir)
     dictionary = text.term_dictionary(terms, "terms")
     return text.term_vectors(terms, "film_id", "terms", dictionary)
+
+
+DOCUMENT_LINE_STATS_SQL = """
+SELECT doc_name, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE regexp_full_match(line, '[ \\t\\r]*'))::BIGINT AS n_blank,
+       sum(len(list_filter(regexp_split_to_array(line, '[ \\t\\r]+'), lambda x: len(x) > 0)))::BIGINT AS n_words,
+       max(line_no) AS max_line_no
+FROM corpus_lines GROUP BY doc_name
+"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = """
+WITH t AS (SELECT doc_name, unnest(regexp_extract_all(line, '[\\p{L}\\p{N}]+')) AS tok FROM corpus_lines)
+SELECT lower(tok) AS token, count(DISTINCT doc_name)::BIGINT AS docs, count(*)::BIGINT AS occurrences
+FROM t GROUP BY 1
+"""
+
+TITLE_TERM_VECTORS_SQL = """
+WITH t AS (
+  SELECT film_id,
+         string_split(CASE WHEN regexp_matches(title, '\\([A-Za-z0-9_]+\\)')
+                           THEN regexp_replace(regexp_extract(title, '(?s)^(.*?)\\([A-Za-z0-9_]+\\)', 1), '^\\s+|\\s+$', '', 'g')
+                           ELSE title END, ' ') AS terms
+  FROM films
+), d AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS idx FROM (SELECT DISTINCT unnest(terms) AS term FROM t)),
+e AS (SELECT film_id, unnest(terms) AS term FROM t)
+SELECT e.film_id, (SELECT count(*) FROM d)::BIGINT AS size, list_sort(list(DISTINCT d.idx))::BIGINT[] AS indices
+FROM e JOIN d USING (term) GROUP BY e.film_id
+"""

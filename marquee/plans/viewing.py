@@ -317,3 +317,188 @@ def viewing_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
         "title_size",
         "title_indices",
     )
+
+
+# --- DuckDB SQL stating what the jobs above return (the tests compare the jobs with it) ------
+
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+_YEAR = "CASE WHEN regexp_full_match(right(release_date, 4), '[0-9]{4}') THEN CAST(right(release_date, 4) AS INT) END"
+_CLEAN = (
+    r"CASE WHEN regexp_matches(title, '\([A-Za-z0-9_]+\)') "
+    r"THEN regexp_replace(regexp_extract(title, '(?s)^(.*?)\([A-Za-z0-9_]+\)', 1), '^\s+|\s+$', '', 'g') ELSE title END"
+)
+_VALID = (
+    "v AS (SELECT DISTINCT viewer_id, film_id, rating, epoch_s, arrived_at FROM film_ratings "
+    "WHERE rating BETWEEN 1 AND 5)"
+)
+_CURRENT = (
+    _VALID
+    + ", cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY viewer_id, film_id "
+    "ORDER BY epoch_s DESC, arrived_at DESC, rating DESC) AS rn, count(*) OVER (PARTITION BY viewer_id, film_id) "
+    "AS n_events FROM v) WHERE rn = 1)"
+)
+_OCC = f"NULLIF(lower({_TRIM.format('occupation')}), '')"
+
+RATING_STATS_SQL = f"""
+WITH {_VALID}
+SELECT count(*)::BIGINT AS n, min(rating)::INT AS min, max(rating)::INT AS max, avg(rating)::DOUBLE AS mean,
+       median(rating)::DOUBLE AS median, stddev_pop(rating)::DOUBLE AS stdev
+FROM v
+"""
+
+RATING_VALUE_SHARES_SQL = f"""
+WITH {_VALID}
+SELECT rating::INT AS rating, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share FROM v GROUP BY rating
+"""
+
+RATINGS_PER_VIEWER_SQL = f"""
+WITH {_VALID}
+SELECT viewer_id, count(*)::BIGINT AS n FROM v GROUP BY viewer_id
+"""
+
+RATING_ACTIVITY_MEANS_SQL = f"""
+WITH {_VALID}
+SELECT count(*)::BIGINT AS n_ratings,
+       count(*)::DOUBLE / NULLIF((SELECT count(*) FROM viewers), 0) AS per_viewer,
+       count(*)::DOUBLE / NULLIF((SELECT count(*) FROM films), 0) AS per_film
+FROM v
+"""
+
+VIEWER_PROFILE_SQL = f"""
+SELECT count(*)::BIGINT AS n_viewers,
+       count(DISTINCT NULLIF(upper({_TRIM.format('gender')}), ''))::BIGINT AS n_genders,
+       count(DISTINCT {_OCC})::BIGINT AS n_occupations,
+       count(DISTINCT NULLIF({_TRIM.format('zip_code')}, ''))::BIGINT AS n_zip_codes
+FROM viewers
+"""
+
+OCCUPATION_COUNTS_SQL = f"""
+SELECT {_OCC} AS occupation, count(*)::BIGINT AS n FROM viewers GROUP BY 1
+"""
+
+OCCUPATION_INDEX_SQL = f"""
+SELECT occupation, (row_number() OVER (ORDER BY occupation) - 1)::INT AS idx
+FROM (SELECT DISTINCT {_OCC} AS occupation FROM viewers) WHERE occupation IS NOT NULL
+"""
+
+VIEWER_OCCUPATION_ONE_HOT_SQL = f"""
+WITH o AS (SELECT viewer_id, {_OCC} AS occupation FROM viewers),
+idx AS (SELECT occupation, (row_number() OVER (ORDER BY occupation) - 1)::INT AS idx
+        FROM (SELECT DISTINCT occupation FROM o WHERE occupation IS NOT NULL)),
+k AS (SELECT count(*) AS k FROM idx)
+SELECT o.viewer_id, idx.idx AS occupation_idx,
+       list_transform(range((SELECT k FROM k)), lambda j: CASE WHEN j = idx.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS one_hot
+FROM o LEFT JOIN idx USING (occupation)
+"""
+
+FILM_AGE_COUNTS_SQL = f"""
+SELECT (1998 - y)::INT AS age, count(*)::BIGINT AS n FROM (SELECT {_YEAR} AS y FROM films) WHERE y IS NOT NULL GROUP BY 1
+"""
+
+FILMS_BY_VIEWER_SQL = """
+SELECT viewer_id, list_sort(list(DISTINCT film_id)) AS film_ids
+FROM film_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY viewer_id
+"""
+
+FILM_YEAR_IMPUTED_SQL = f"""
+WITH f AS (SELECT film_id, {_YEAR} AS y FROM films), m AS (SELECT median(y) AS med FROM f)
+SELECT film_id, y AS release_year, coalesce(y, CAST(trunc((SELECT med FROM m)) AS INT)) AS year_filled,
+       (y IS NULL AND (SELECT med FROM m) IS NOT NULL) AS imputed
+FROM f
+"""
+
+RATING_HOUR_COUNTS_SQL = f"""
+WITH {_VALID}, h AS (SELECT ((epoch_s // 3600) % 24)::INT AS hour FROM v)
+SELECT hour,
+       CASE WHEN hour BETWEEN 7 AND 11 THEN 'morning' WHEN hour BETWEEN 12 AND 13 THEN 'lunch'
+            WHEN hour BETWEEN 14 AND 17 THEN 'afternoon' WHEN hour BETWEEN 18 AND 22 THEN 'evening'
+            ELSE 'night' END AS period,
+       count(*)::BIGINT AS n
+FROM h GROUP BY hour
+"""
+
+VIEWER_RATING_LOOKUP_SQL = f"""
+WITH {_VALID}
+SELECT v.viewer_id, v.film_id, v.rating, v.epoch_s, f.title FROM v LEFT JOIN films f USING (film_id)
+WHERE v.viewer_id = {DEFAULT_VIEWER}
+"""
+
+TOP_RATED_BY_VIEWER_SQL = f"""
+WITH {_CURRENT},
+r AS (SELECT viewer_id, film_id, rating,
+             row_number() OVER (PARTITION BY viewer_id ORDER BY rating DESC, film_id) AS rank FROM cur)
+SELECT r.viewer_id, r.rank::INT AS rank, r.film_id, r.rating, f.title
+FROM r LEFT JOIN films f USING (film_id) WHERE r.rank <= 10
+"""
+
+RATING_LOG_HEAD_SQL = """
+SELECT row_number() OVER (ORDER BY arrived_at NULLS FIRST, viewer_id NULLS FIRST, film_id NULLS FIRST,
+                                   epoch_s NULLS FIRST, rating NULLS FIRST)::INT AS pos,
+       viewer_id, film_id, rating, epoch_s, arrived_at::TIMESTAMP AS arrived_at
+FROM film_ratings QUALIFY pos <= 20
+"""
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH {_CURRENT}, g AS (SELECT DISTINCT film_id, unnest(genres) AS genre FROM films)
+SELECT genre, count(*)::BIGINT AS n_ratings, count(DISTINCT film_id)::BIGINT AS n_films, avg(rating) AS mean_rating
+FROM cur JOIN g USING (film_id) GROUP BY genre
+"""
+
+OCCUPATION_GENRE_AFFINITY_SQL = f"""
+WITH {_CURRENT}, g AS (SELECT DISTINCT film_id, unnest(genres) AS genre FROM films),
+o AS (SELECT viewer_id, {_OCC} AS occupation FROM viewers)
+SELECT o.occupation, g.genre, count(*)::BIGINT AS n, avg(cur.rating) AS mean_rating
+FROM cur JOIN g USING (film_id) LEFT JOIN o USING (viewer_id) GROUP BY o.occupation, g.genre
+"""
+
+FILM_LEADERBOARD_SQL = f"""
+WITH {_CURRENT},
+p AS (SELECT film_id, count(*)::BIGINT AS n, avg(rating) AS mean_rating FROM cur GROUP BY film_id HAVING count(*) >= 50),
+r AS (SELECT *, row_number() OVER (ORDER BY mean_rating DESC, n DESC, film_id) AS rank FROM p)
+SELECT r.rank::INT AS rank, r.film_id, r.n, r.mean_rating, {_CLEAN.replace('title', 'f.title')} AS clean_title
+FROM r LEFT JOIN films f USING (film_id) WHERE r.rank <= 20
+"""
+
+RERATING_CHANGES_SQL = f"""
+WITH {_VALID},
+p AS (SELECT viewer_id, film_id, count(*)::BIGINT AS n_events,
+             arg_min(rating, (epoch_s, arrived_at, rating))::INT AS first_rating,
+             arg_max(rating, (epoch_s, arrived_at, rating))::INT AS last_rating
+      FROM v GROUP BY viewer_id, film_id HAVING count(*) >= 2)
+SELECT *, (last_rating - first_rating)::INT AS delta FROM p
+"""
+
+DAILY_RATING_VOLUME_SQL = f"""
+WITH {_VALID}
+SELECT (DATE '1970-01-01' + CAST(epoch_s // 86400 AS INT)) AS day, count(*)::BIGINT AS n_ratings,
+       count(DISTINCT viewer_id)::BIGINT AS n_viewers, count(DISTINCT film_id)::BIGINT AS n_films
+FROM v GROUP BY 1
+"""
+
+INGEST_VIEWERS_SQL = f"""
+SELECT viewer_id,
+       CASE WHEN age BETWEEN 5 AND 110 THEN age END AS age,
+       CASE WHEN upper({_TRIM.format('gender')}) IN ('M', 'F') THEN upper({_TRIM.format('gender')}) END AS gender,
+       {_OCC} AS occupation,
+       NULLIF({_TRIM.format('zip_code')}, '') AS zip_code,
+       CASE WHEN NULLIF({_TRIM.format('zip_code')}, '') IS NULL THEN NULL
+            ELSE regexp_full_match({_TRIM.format('zip_code')}, '[0-9]{{5}}') END AS zip_is_numeric
+FROM viewers
+"""
+
+INGEST_FILMS_SQL = f"""
+SELECT film_id, title, {_CLEAN} AS clean_title, {_YEAR} AS release_year, url, genres FROM films
+"""
+
+INGEST_RATINGS_SQL = """
+SELECT DISTINCT viewer_id, film_id, rating, epoch_s, arrived_at::TIMESTAMP AS arrived_at,
+       make_timestamp(epoch_s * 1000000) AS rated_at,
+       (epoch_us(arrived_at) - epoch_s * 1000000) > 3600000000 AS is_late
+FROM film_ratings
+WHERE rating BETWEEN 1 AND 5 AND viewer_id IN (SELECT viewer_id FROM viewers) AND film_id IN (SELECT film_id FROM films)
+"""
+
+UPSERT_CURRENT_RATINGS_SQL = f"""
+WITH {_CURRENT}
+SELECT viewer_id, film_id, rating, make_timestamp(epoch_s * 1000000) AS rated_at, n_events::BIGINT AS n_events FROM cur
+"""
