@@ -92,13 +92,14 @@ def viewer_sessions(valid: DataFrame, gap_s: int = 1800, bucket_s: int = 86400)
     window partitions: the previous timestamp of a bucket's first row comes from the last
     timestamp of the viewer's previous non-empty bucket (a table with one row per viewer-day),
     and session numbers continue across buckets through per-bucket prefix counts.
-    ``valid`` holds valid rating rows; exact repeats are dropped here.  The rows are hash
-    partitioned once by (viewer, bucket): de-duplication, the per-timestamp counts and the
-    in-bucket window all reuse that partitioning.
+    ``valid`` holds valid rating rows; exact repeats are dropped here first, with map-side
+    partial de-duplication so copies of a row collapse before any shuffle.  The distinct rows
+    are then hash partitioned once by (viewer, bucket), which the per-timestamp counts and the
+    in-bucket window both reuse.
     Output: viewer_id, n_sessions, longest (rows in the biggest session), first_at, last_at.
     """
-    rows = valid.select(*RATING_COLUMNS).withColumn("bucket", F.floor(F.col("epoch_s") / bucket_s))
-    rows = rows.repartition("viewer_id", "bucket").dropDuplicates(RATING_COLUMNS + ["bucket"])
+    rows = valid.select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
+    rows = rows.withColumn("bucket", F.floor(F.col("epoch_s") / bucket_s)).repartition("viewer_id", "bucket")
     stamps = rows.groupBy("viewer_id", "bucket", "epoch_s").agg(F.count(F.lit(1)).alias("rows"))
     in_bucket = Window.partitionBy("viewer_id", "bucket").orderBy("epoch_s")
     stamps = stamps.withColumn("prev_in", F.lag("epoch_s").over(in_bucket))

@@ -7,10 +7,10 @@ and re-ratings (same viewer and film, later time).  Three views of it are used e
 * ``current_ratings`` -- one row per (viewer, film): the latest valid rating;
 * ``quarantine_ratings`` -- invalid rows with the first reason that applies.
 
-``current_ratings`` hash-partitions the log once by (viewer_id, film_id); the de-duplication
-and the per-pair reduction both reuse that partitioning, so the log crosses the network one
-time.  Pairs are fine-grained keys, so a film or viewer holding a large share of the rows does
-not make one partition large.
+Both reductions aggregate partially on the map side before their shuffle: copies of one row
+collapse inside each task before de-duplication moves them, and a pair's events collapse to
+one partial (latest, count) per task before the per-pair reduction.  So neither a row
+re-delivered millions of times nor a pair rated millions of times makes one task large.
 """
 
 from __future__ import annotations
@@ -45,12 +45,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     Columns: viewer_id, film_id, rating, epoch_s, arrived_at, rated_at, n_events, where
     n_events counts the pair's distinct valid rows.
     """
-    valid = (
-        ratings.select(*RATING_COLUMNS)
-        .filter(is_valid_rating())
-        .repartition(*PAIR)
-        .dropDuplicates(RATING_COLUMNS)
-    )
+    valid = valid_ratings(ratings)
     latest = valid.groupBy(*PAIR).agg(F.max(latest_struct()).alias("m"), F.count(F.lit(1)).alias("n_events"))
     return latest.select(
         *PAIR,
