@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vectors import dot, dot_fixed, double_literal, l2_norm
 from marquee.operators.activity import top_k_per_group
-from marquee.operators.profile import global_position
+from marquee.operators.profile import dense_index, global_position
 from marquee.session import checkpoint_root
 
 RANK = 50
@@ -37,39 +37,47 @@ MAX_BLOCKS = 200
 
 @dataclass
 class FactorModel:
-    """Fitted factors: ``viewers`` and ``films`` as (id, features array<double>)."""
+    """Fitted factors: ``viewers`` and ``films`` as (id, features array<double>).
+
+    When the ids did not fit ALS's 32-bit ids, ``viewer_index`` and ``film_index`` hold the
+    (id, idx) maps the model was trained with; ``als`` then speaks in those indexes.
+    """
 
     viewers: DataFrame
     films: DataFrame
     als: ALSModel
     rank: int
+    viewer_index: DataFrame | None = None
+    film_index: DataFrame | None = None
 
 
-def _check_int_ids(ratings: DataFrame) -> None:
+def _ids_fit(ratings: DataFrame) -> bool:
     row = ratings.agg(
         F.min("viewer_id").alias("a"), F.max("viewer_id").alias("b"), F.min("film_id").alias("c"), F.max("film_id").alias("d")
     ).first()
-    for v in row:
-        if v is not None and not (0 <= v <= INT_MAX):
-            raise ValueError("viewer and film ids must lie in 0..2^31-1 for the factor model")
+    return all(v is None or 0 <= v <= INT_MAX for v in row)
 
 
 def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG, seed: int = SEED) -> FactorModel:
     """Fit explicit-feedback ALS on (viewer_id, film_id, rating) rows.
 
     Lineage of the iterations is cut at the session's checkpoint folder, so a lost executor
-    does not replay every iteration.
+    does not replay every iteration.  Ids outside 0..2^31-1 are first numbered densely (a
+    distributed index, joined in and out again), since ALS keys are 32-bit integers.
     """
     spark = current.sparkSession
     checkpoint_root(spark)
-    _check_int_ids(current)
     # one block per core, within the range where ALS's per-block exchange stays cheap
     blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
-    data = current.select(
-        F.col("viewer_id").cast("int").alias("viewer_id"),
-        F.col("film_id").cast("int").alias("film_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
+    data = current.select("viewer_id", "film_id", F.col("rating").cast("float").alias("rating"))
+    vmap = fmap = None
+    if not _ids_fit(data):
+        vmap = dense_index(data, "viewer_id", "vidx")
+        fmap = dense_index(data, "film_id", "fidx")
+        data = data.join(vmap, "viewer_id").join(fmap, "film_id").select(
+            F.col("vidx").alias("viewer_id"), F.col("fidx").alias("film_id"), "rating"
+        )
+    data = data.select(F.col("viewer_id").cast("int"), F.col("film_id").cast("int"), "rating")
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -88,7 +96,10 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     as_double = F.col("features").cast("array<double>").alias("features")
     viewers = model.userFactors.select(F.col("id").cast("long").alias("id"), as_double)
     films = model.itemFactors.select(F.col("id").cast("long").alias("id"), as_double)
-    return FactorModel(viewers, films, model, rank)
+    if vmap is not None:
+        viewers = viewers.join(vmap, viewers["id"] == vmap["vidx"]).select(F.col("viewer_id").alias("id"), "features")
+        films = films.join(fmap, films["id"] == fmap["fidx"]).select(F.col("film_id").alias("id"), "features")
+    return FactorModel(viewers, films, model, rank, vmap, fmap)
 
 
 def factor_table(model: FactorModel) -> DataFrame:
@@ -119,12 +130,16 @@ def _rescore(recs: DataFrame, model: FactorModel, k: int) -> DataFrame:
     then each candidate meets its film vector; the score is an unrolled dot product.
     """
     v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
-    per_viewer = recs.select(F.col("viewer_id").cast("long").alias("viewer_id"), "recommendations").join(v, "viewer_id")
+    recs = recs.select(F.col("viewer_id").cast("long").alias("viewer_id"), "recommendations")
+    if model.viewer_index is not None:
+        recs = recs.withColumnRenamed("viewer_id", "vidx").join(model.viewer_index, "vidx").drop("vidx")
+    per_viewer = recs.join(v, "viewer_id")
     cand = per_viewer.select("viewer_id", "_vf", F.explode("recommendations.film_id").alias("film_id"))
-    f = model.films.select(F.col("id").cast("int").alias("film_id"), F.col("features").alias("_ff"))
-    scored = cand.join(f, "film_id").select(
-        "viewer_id", F.col("film_id").cast("long").alias("film_id"), dot_fixed("_vf", "_ff", model.rank).alias("score")
-    )
+    cand = cand.withColumn("film_id", F.col("film_id").cast("long"))
+    if model.film_index is not None:
+        cand = cand.withColumnRenamed("film_id", "fidx").join(model.film_index, "fidx").drop("fidx")
+    f = model.films.select(F.col("id").alias("film_id"), F.col("features").alias("_ff"))
+    scored = cand.join(f, "film_id").select("viewer_id", "film_id", dot_fixed("_vf", "_ff", model.rank).alias("score"))
     return top_k_per_group(scored, ["viewer_id"], [F.desc("score"), F.asc("film_id")], k).select("viewer_id", "rank", "film_id", "score")
 
 
@@ -136,7 +151,10 @@ def recommend_all(model: FactorModel, k: int = 10) -> DataFrame:
 
 def recommend_for(model: FactorModel, viewer_ids: DataFrame, k: int = 10) -> DataFrame:
     """Top k films for the given viewers (column ``viewer_id``); unknown viewers give no rows."""
-    users = viewer_ids.select(F.col("viewer_id").cast("int").alias("viewer_id")).distinct()
+    users = viewer_ids.select("viewer_id").distinct()
+    if model.viewer_index is not None:
+        users = users.join(model.viewer_index, "viewer_id").select(F.col("vidx").alias("viewer_id"))
+    users = users.select(F.col("viewer_id").cast("int").alias("viewer_id"))
     recs = model.als.recommendForUserSubset(users, k + RERANK_MARGIN)
     return _rescore(recs, model, k)
 

@@ -135,3 +135,20 @@ def test_model_ranks_match_brute_force_and_top10_metric(spark, fitted):
     job = recommender.film_recommender_job(spark, ODD).first()
     assert quality.map_at_10 == pytest.approx(job.map_at_10, abs=1e-9)
     assert 0 <= quality.map <= 1
+
+
+def test_large_ids_are_indexed_for_training(spark):
+    # made-up ratings whose viewer and film ids do not fit 32 bits
+    big = 2**40
+    rng = np.random.default_rng(7)
+    rows = sorted({(big + int(v), 3 * big + int(f)) for v, f in zip(rng.integers(0, 40, 400), rng.integers(0, 25, 400))})
+    df = spark.createDataFrame([(v, f, int(1 + (v + f) % 5)) for v, f in rows], "viewer_id long, film_id long, rating int")
+    model = rc.train_factors(df, rank=5, iterations=5)
+    vids = {r.id for r in model.viewers.collect()}
+    fids = {r.id for r in model.films.collect()}
+    assert vids == {v for v, _ in rows} and fids == {f for _, f in rows}
+    recs = rc.recommend_all(model, 3).collect()
+    assert {r.viewer_id for r in recs} == vids and all(r.film_id in fids for r in recs)
+    some = spark.createDataFrame([(big + 1,), (big + 2,), (5,)], "viewer_id long")
+    sub = rc.recommend_for(model, some, 3).collect()
+    assert {r.viewer_id for r in sub} <= {big + 1, big + 2}
