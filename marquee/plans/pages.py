@@ -6,12 +6,15 @@ rows a model was trained on, unless a hold-out split is named.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.values import clip_negative
 from marquee.operators import bayes, features as ft, linear, metrics, tree
 from marquee.operators.linear import HINGE, LOGISTIC, Run
+from marquee.session import cut_lineage
 from marquee.sources import load
 
 DIM = ft.N_FEATURES
@@ -223,11 +226,39 @@ def binary_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(s["pr_auc"].alias("pr_auc"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, PR and ROC area of logistic, SVM, naive Bayes and tree on raw training rows."""
-    rows = _training(spark, data_dir)
-    runs = [Run(1.0, 0.0, LOGISTIC), Run(1.0, SVM_REG, HINGE)]
-    fitted = linear.gradient_descent(rows, DIM, runs, ITERATIONS)
+@dataclass
+class Prepared:
+    """Training pages prepared once for a set of experiments (both tables checkpointed).
+
+    ``raw``: page_id, category, label, features (the 22 parsed values).
+    ``cat``: the same rows with category_idx, ``features`` = one-hot category block ++
+    standardized values, and its two parts ``category`` and ``scaled``.
+    """
+
+    raw: DataFrame
+    cat: DataFrame
+    index: ft.CategoryIndex
+
+
+def prepare(spark: SparkSession, data_dir: str) -> Prepared:
+    """Parse, fit the category index and the standardizer, and materialize both feature tables."""
+    raw = cut_lineage(_training(spark, data_dir).select("page_id", "category", "label", "features"))
+    index = ft.fit_category_index(raw)
+    scaler = ft.fit_standardizer(raw)
+    c = index.size
+    cat = ft.category_features(raw, index, scaler)
+    cat = cat.withColumn("scaled", F.slice("features", c + 1, DIM)).withColumn("category", F.slice("features", 1, c))
+    return Prepared(raw, cut_lineage(cat), index)
+
+
+def _gd(data: DataFrame, dim: int, runs, iterations: int, snapshots=None, features: str = "features"):
+    # inputs come from ``prepare`` and are already checkpointed
+    return linear.gradient_descent(data, dim, runs, iterations, snapshots=snapshots, features=features, cache_input=False)
+
+
+def compare_models(p: Prepared) -> DataFrame:
+    rows = p.raw
+    fitted = _gd(rows, DIM, [Run(1.0, 0.0, LOGISTIC), Run(1.0, SVM_REG, HINGE)], ITERATIONS)
     w_log, w_svm = fitted[0][ITERATIONS], fitted[1][ITERATIONS]
     nb = bayes.fit(_clipped(rows), DIM, 1.0)
     tree_model = tree.fit(rows, 5, "entropy")
@@ -241,13 +272,10 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binary_report(scored, preds)
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic on standardized, logistic on category + standardized, Bayes on category only."""
-    rows, index = _category_training(spark, data_dir)
-    c = index.size
-    rows = rows.withColumn("scaled", F.slice("features", c + 1, DIM)).withColumn("category", F.slice("features", 1, c))
-    w_scaled = linear.train(rows, DIM, ITERATIONS, features="scaled")
-    w_both = linear.train(rows, c + DIM, ITERATIONS, features="features")
+def compare_feature_sets(p: Prepared) -> DataFrame:
+    rows, c = p.cat, p.index.size
+    w_scaled = _gd(rows, DIM, [Run()], ITERATIONS, features="scaled")[0][ITERATIONS]
+    w_both = _gd(rows, c + DIM, [Run()], ITERATIONS)[0][ITERATIONS]
     nb = bayes.fit(rows, c, 1.0, features="category")
     preds = {
         "scaled": linear.predict(w_scaled, "scaled"),
@@ -264,38 +292,30 @@ def _roc_rows(scored: DataFrame, preds: dict[str, object], params: list[float])
     return report.select(mapping[F.col("key")].alias("param"), "roc_auc")
 
 
-def sweep_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area of category + standardized logistic for 1, 5, 10 and 50 iterations."""
-    rows, index = _category_training(spark, data_dir)
-    dim = index.size + DIM
-    fitted = linear.gradient_descent(rows, dim, [Run(1.0, 0.0)], max(ITERATION_GRID), snapshots=ITERATION_GRID)[0]
+def iterations_sweep(p: Prepared) -> DataFrame:
+    dim = p.index.size + DIM
+    fitted = _gd(p.cat, dim, [Run(1.0, 0.0)], max(ITERATION_GRID), snapshots=ITERATION_GRID)[0]
     preds = {f"it{t}": linear.predict(fitted[t]) for t in ITERATION_GRID}
-    return _roc_rows(rows, preds, list(ITERATION_GRID))
+    return _roc_rows(p.cat, preds, list(ITERATION_GRID))
 
 
-def sweep_step_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area of category + standardized logistic for five step sizes."""
-    rows, index = _category_training(spark, data_dir)
-    dim = index.size + DIM
-    fitted = linear.gradient_descent(rows, dim, [Run(s, 0.0) for s in STEP_GRID], ITERATIONS)
+def step_size_sweep(p: Prepared) -> DataFrame:
+    dim = p.index.size + DIM
+    fitted = _gd(p.cat, dim, [Run(s, 0.0) for s in STEP_GRID], ITERATIONS)
     preds = {f"s{i}": linear.predict(f[ITERATIONS]) for i, f in enumerate(fitted)}
-    return _roc_rows(rows, preds, list(STEP_GRID))
+    return _roc_rows(p.cat, preds, list(STEP_GRID))
 
 
-def sweep_l2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area of category + standardized logistic for five L2 strengths."""
-    rows, index = _category_training(spark, data_dir)
-    dim = index.size + DIM
-    fitted = linear.gradient_descent(rows, dim, [Run(1.0, r) for r in L2_GRID], ITERATIONS)
+def l2_sweep(p: Prepared) -> DataFrame:
+    dim = p.index.size + DIM
+    fitted = _gd(p.cat, dim, [Run(1.0, r) for r in L2_GRID], ITERATIONS)
     preds = {f"r{i}": linear.predict(f[ITERATIONS]) for i, f in enumerate(fitted)}
-    return _roc_rows(rows, preds, list(L2_GRID))
+    return _roc_rows(p.cat, preds, list(L2_GRID))
 
 
-def sweep_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area of trees on raw features for each depth and impurity."""
-    rows = _training(spark, data_dir)
-    models = tree.fit_grid(rows, TREE_DEPTHS, TREE_IMPURITIES)
-    scored = tree.as_vectors(rows)
+def tree_sweep(p: Prepared) -> DataFrame:
+    models = tree.fit_grid(p.raw, TREE_DEPTHS, TREE_IMPURITIES)
+    scored = tree.as_vectors(p.raw)
     preds = {}
     for i, (key, model) in enumerate(models.items()):
         col = f"p{i}"
@@ -306,27 +326,20 @@ def sweep_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(parts[0].alias("impurity"), parts[1].cast("int").alias("depth"), "accuracy", "roc_auc")
 
 
-def sweep_bayes_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area of naive Bayes on the category block for five smoothing values."""
-    rows, index = _category_training(spark, data_dir)
-    rows = rows.withColumn("category", F.slice("features", 1, index.size))
-    models = bayes.fit_many(rows, index.size, SMOOTHING_GRID, features="category")
+def smoothing_sweep(p: Prepared) -> DataFrame:
+    models = bayes.fit_many(p.cat, p.index.size, SMOOTHING_GRID, features="category")
     preds = {f"l{i}": m.predict("category") for i, m in enumerate(models)}
-    return _roc_rows(rows, preds, list(SMOOTHING_GRID))
-
+    return _roc_rows(p.cat, preds, list(SMOOTHING_GRID))
 
-def holdout_l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the 60% side for five L2 strengths; ROC area on the train and test sides.
 
-    The category index covers all rows; the standardizer is fitted on the training side only.
-    """
-    rows = _training(spark, data_dir).withColumn("side", ft.holdout_side("page_id"))
-    index = ft.fit_category_index(rows)
+def holdout_sweep(p: Prepared) -> DataFrame:
+    """Category index over all rows; standardizer fitted on the training side only."""
+    rows = p.raw.withColumn("side", ft.holdout_side("page_id"))
     train_rows = rows.filter(F.col("side") == "train")
     scaler = ft.fit_standardizer(train_rows)
-    feats = ft.category_features(rows, index, scaler)
-    dim = index.size + DIM
-    fitted = linear.gradient_descent(feats.filter(F.col("side") == "train"), dim, [Run(1.0, r) for r in HOLDOUT_L2_GRID], ITERATIONS)
+    feats = cut_lineage(ft.category_features(rows, p.index, scaler))
+    dim = p.index.size + DIM
+    fitted = _gd(feats.filter(F.col("side") == "train"), dim, [Run(1.0, r) for r in HOLDOUT_L2_GRID], ITERATIONS)
     preds, where = {}, {}
     for i, f in enumerate(fitted):
         for side in ("train", "test"):
@@ -343,23 +356,67 @@ def holdout_l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, PR and ROC area of logistic, SVM, naive Bayes and tree on raw training rows."""
+    return compare_models(prepare(spark, data_dir))
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic on standardized, logistic on category + standardized, Bayes on category only."""
+    return compare_feature_sets(prepare(spark, data_dir))
+
+
+def sweep_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ROC area of category + standardized logistic for 1, 5, 10 and 50 iterations."""
+    return iterations_sweep(prepare(spark, data_dir))
+
+
+def sweep_step_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ROC area of category + standardized logistic for five step sizes."""
+    return step_size_sweep(prepare(spark, data_dir))
+
+
+def sweep_l2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ROC area of category + standardized logistic for five L2 strengths."""
+    return l2_sweep(prepare(spark, data_dir))
+
+
+def sweep_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training accuracy and ROC area of trees on raw features for each depth and impurity."""
+    return tree_sweep(prepare(spark, data_dir))
+
+
+def sweep_bayes_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ROC area of naive Bayes on the category block for five smoothing values."""
+    return smoothing_sweep(prepare(spark, data_dir))
+
+
+def holdout_l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the 60% side for five L2 strengths; ROC area on the train and test sides."""
+    return holdout_sweep(prepare(spark, data_dir))
+
+
 def page_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full classifier study as one long table: experiment, setting, accuracy, pr_auc, roc_auc."""
+    """The full classifier study as one long table: experiment, setting, accuracy, pr_auc, roc_auc.
+
+    The pages are parsed and featurized once; every experiment reads the same checkpointed
+    tables.
+    """
+    p = prepare(spark, data_dir)
     d = "double"
+    none = F.lit(None).cast(d)
     parts = [
-        model_comparison(spark, data_dir).select(F.lit("models").alias("experiment"), F.col("model").alias("setting"), "accuracy", "pr_auc", "roc_auc"),
-        feature_set_comparison(spark, data_dir).select(F.lit("feature_sets").alias("experiment"), F.col("feature_set").alias("setting"), "accuracy", "pr_auc", "roc_auc"),
+        compare_models(p).select(F.lit("models").alias("experiment"), F.col("model").alias("setting"), "accuracy", "pr_auc", "roc_auc"),
+        compare_feature_sets(p).select(F.lit("feature_sets").alias("experiment"), F.col("feature_set").alias("setting"), "accuracy", "pr_auc", "roc_auc"),
     ]
-    for name, fn in (
-        ("iterations", sweep_iterations),
-        ("step_size", sweep_step_size),
-        ("l2", sweep_l2),
-        ("bayes_smoothing", sweep_bayes_smoothing),
-    ):
-        parts.append(fn(spark, data_dir).select(F.lit(name).alias("experiment"), F.col("param").cast("string").alias("setting"), F.lit(None).cast(d).alias("accuracy"), F.lit(None).cast(d).alias("pr_auc"), "roc_auc"))
-    trees = sweep_tree_depth(spark, data_dir)
-    parts.append(trees.select(F.lit("tree_depth").alias("experiment"), F.concat_ws(":", "impurity", F.col("depth").cast("string")).alias("setting"), "accuracy", F.lit(None).cast(d).alias("pr_auc"), "roc_auc"))
+    for name, fn in (("iterations", iterations_sweep), ("step_size", step_size_sweep), ("l2", l2_sweep), ("bayes_smoothing", smoothing_sweep)):
+        parts.append(fn(p).select(F.lit(name).alias("experiment"), F.col("param").cast("string").alias("setting"), none.alias("accuracy"), none.alias("pr_auc"), "roc_auc"))
+    trees = tree_sweep(p)
+    parts.append(trees.select(F.lit("tree_depth").alias("experiment"), F.concat_ws(":", "impurity", F.col("depth").cast("string")).alias("setting"), "accuracy", none.alias("pr_auc"), "roc_auc"))
+    hold = holdout_sweep(p)
+    for side in ("train", "test"):
+        parts.append(hold.select(F.lit(f"holdout_l2_{side}").alias("experiment"), F.col("param").cast("string").alias("setting"), none.alias("accuracy"), none.alias("pr_auc"), F.col(f"{side}_auc").alias("roc_auc")))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
