@@ -45,7 +45,7 @@ class FactorModel:
 
     viewers: DataFrame
     films: DataFrame
-    als: ALSModel
+    als: ALSModel | None
     rank: int
     viewer_index: DataFrame | None = None
     film_index: DataFrame | None = None
@@ -70,6 +70,10 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     # one block per core, within the range where ALS's per-block exchange stays cheap
     blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
     data = current.select("viewer_id", "film_id", F.col("rating").cast("float").alias("rating"))
+    if data.isEmpty():
+        # nothing to fit: empty factor tables, and every downstream result is empty too
+        empty = spark.createDataFrame([], "id long, features array<double>")
+        return FactorModel(empty, empty, None, rank)
     vmap = fmap = None
     if not _ids_fit(data):
         vmap = dense_index(data, "viewer_id", "vidx")
@@ -143,14 +147,21 @@ def _rescore(recs: DataFrame, model: FactorModel, k: int) -> DataFrame:
     return top_k_per_group(scored, ["viewer_id"], [F.desc("score"), F.asc("film_id")], k).select("viewer_id", "rank", "film_id", "score")
 
 
+RECS_SCHEMA = "viewer_id long, rank int, film_id long, score double"
+
+
 def recommend_all(model: FactorModel, k: int = 10) -> DataFrame:
     """Top k films for every viewer with factors: viewer_id, rank, film_id, score."""
+    if model.als is None:
+        return model.viewers.sparkSession.createDataFrame([], RECS_SCHEMA)
     recs = model.als.recommendForAllUsers(k + RERANK_MARGIN)
     return _rescore(recs, model, k)
 
 
 def recommend_for(model: FactorModel, viewer_ids: DataFrame, k: int = 10) -> DataFrame:
     """Top k films for the given viewers (column ``viewer_id``); unknown viewers give no rows."""
+    if model.als is None:
+        return viewer_ids.sparkSession.createDataFrame([], RECS_SCHEMA)
     users = viewer_ids.select("viewer_id").distinct()
     if model.viewer_index is not None:
         users = users.join(model.viewer_index, "viewer_id").select(F.col("vidx").alias("viewer_id"))

@@ -32,13 +32,20 @@ def _learner(max_depth: int, impurity: str, label: str) -> DecisionTreeClassifie
     )
 
 
-def fit(data: DataFrame, max_depth: int = 5, impurity: str = "entropy", features: str = "features", label: str = "label") -> DecisionTreeClassificationModel:
-    """A tree of depth at most ``max_depth`` with the given impurity ('entropy' or 'gini')."""
+def fit(data: DataFrame, max_depth: int = 5, impurity: str = "entropy", features: str = "features", label: str = "label") -> DecisionTreeClassificationModel | None:
+    """A tree of depth at most ``max_depth`` with the given impurity ('entropy' or 'gini').
+
+    None when there are no training rows.
+    """
+    if data.isEmpty():
+        return None
     return _learner(max_depth, impurity, label).fit(as_vectors(data, features, label))
 
 
 def fit_grid(data: DataFrame, depths: Sequence[int], impurities: Sequence[str], features: str = "features", label: str = "label") -> dict[tuple[str, int], DecisionTreeClassificationModel]:
     """One tree per (impurity, depth), all fitted from the same vectorized input."""
+    if data.isEmpty():
+        return {}
     vecs = as_vectors(data, features, label).persist()
     try:
         out = {}
@@ -52,8 +59,10 @@ def fit_grid(data: DataFrame, depths: Sequence[int], impurities: Sequence[str],
         vecs.unpersist()
 
 
-def predict(model: DecisionTreeClassificationModel, data: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """``data`` with a ``tree_prediction`` column (0.0 / 1.0)."""
+def predict(model: DecisionTreeClassificationModel | None, data: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+    """``data`` with a ``tree_prediction`` column (0.0 / 1.0; NULL without a model)."""
+    if model is None:
+        return data.withColumn("tree_prediction", F.lit(None).cast("double"))
     return model.transform(as_vectors(data, features, label)).drop("vec", "tree_probability", "tree_raw")
 
 

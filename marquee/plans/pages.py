@@ -179,12 +179,12 @@ def decision_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(
         F.lit("entropy").alias("impurity"),
         F.lit(5).alias("max_depth"),
-        F.lit(model.depth).alias("depth"),
-        F.lit(model.numNodes).alias("num_nodes"),
+        F.lit(model.depth if model else None).cast("int").alias("depth"),
+        F.lit(model.numNodes if model else None).cast("int").alias("num_nodes"),
         "accuracy",
         "pr_auc",
         "roc_auc",
-        F.lit(model.toDebugString).alias("tree"),
+        F.lit(model.toDebugString if model else None).cast("string").alias("tree"),
     )
 
 
@@ -315,6 +315,8 @@ def l2_sweep(p: Prepared) -> DataFrame:
 
 def tree_sweep(p: Prepared) -> DataFrame:
     models = tree.fit_grid(p.raw, TREE_DEPTHS, TREE_IMPURITIES)
+    if not models:
+        return p.raw.sparkSession.createDataFrame([], "impurity string, depth int, accuracy double, roc_auc double")
     scored = tree.as_vectors(p.raw)
     preds = {}
     for i, (key, model) in enumerate(models.items()):

@@ -252,13 +252,19 @@ def viewing_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     n_films = load(spark, data_dir, "films").agg(F.count(F.lit(1))).scalar()
     stats = profile.summary_stats(_valid(spark, data_dir), "rating").withColumn("v", vs)
     d = "double"
+
+    def when_rows(value, rows):
+        # a metric over an empty input is NULL, not 0
+        return F.when(rows > 0, value).cast(d)
+
+    viewers_n = F.col("v.n_viewers")
     wide = stats.select(
-        F.col("v.n_viewers").cast(d).alias("n_viewers"),
-        F.col("v.n_genders").cast(d).alias("n_genders"),
-        F.col("v.n_occupations").cast(d).alias("n_occupations"),
-        F.col("v.n_zip_codes").cast(d).alias("n_zip_codes"),
-        n_films.cast(d).alias("n_films"),
-        F.col("n").cast(d).alias("n_ratings"),
+        when_rows(viewers_n, viewers_n).alias("n_viewers"),
+        when_rows(F.col("v.n_genders"), viewers_n).alias("n_genders"),
+        when_rows(F.col("v.n_occupations"), viewers_n).alias("n_occupations"),
+        when_rows(F.col("v.n_zip_codes"), viewers_n).alias("n_zip_codes"),
+        when_rows(n_films, n_films).alias("n_films"),
+        when_rows(F.col("n"), F.col("n")).alias("n_ratings"),
         F.col("min").cast(d).alias("rating_min"),
         F.col("max").cast(d).alias("rating_max"),
         F.col("mean").alias("rating_mean"),

@@ -257,3 +257,11 @@ def test_viewing_profile_metrics(spark, log):
     assert got["rating_median"] == pytest.approx(v.median())
     assert got["ratings_per_film"] == pytest.approx(len(v) / len(ref.read(ODD, "films")))
     assert len(got) == 13
+
+
+def test_profile_of_empty_tables_is_null(spark, tmp_path):
+    empty = tmp_path / "empty"
+    for name in ("film_ratings", "viewers", "films"):
+        spark.read.parquet(f"{ODD}/{name}.parquet").limit(0).write.parquet(str(empty / f"{name}.parquet"))
+    got = {r.metric: r.value for r in viewing.viewing_data_profile(spark, str(empty)).collect()}
+    assert len(got) == 13 and all(v is None for v in got.values())
