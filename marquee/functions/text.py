@@ -53,7 +53,11 @@ def clean_title(col) -> Column:
     return F.when(c.rlike(TITLE_SUFFIX), strip_ws(F.regexp_extract(c, pattern, 1))).otherwise(c)
 
 
-def release_year(col) -> Column:
-    """The last four characters as an integer when they are four ASCII digits, else NULL."""
+def release_year(col, default: int | None = None) -> Column:
+    """The last four characters as an integer when they are four ASCII digits, else ``default``.
+
+    ``default`` is NULL unless given (a sentinel such as 1900 can be asked for).
+    """
     tail = F.substring(_c(col), -4, 4)
-    return F.when((F.length(_c(col)) >= 4) & tail.rlike("^[0-9]{4}$"), tail.cast("int"))
+    year = F.when((F.length(_c(col)) >= 4) & tail.rlike("^[0-9]{4}$"), tail.cast("int"))
+    return year if default is None else F.coalesce(year, F.lit(int(default)))

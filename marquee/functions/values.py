@@ -33,18 +33,18 @@ def is_valid_price(col) -> Column:
     return parse_price(col).isNotNull()
 
 
-def parse_feature(col) -> Column:
-    """One raw feature: quotes removed, '?' as 0.0, anything else read as a double.
+def parse_feature(col, missing: str = "?", fill: float = 0.0) -> Column:
+    """One raw feature: quotes removed, ``missing`` as ``fill``, anything else read as a double.
 
     An unreadable value becomes NULL instead of failing the whole job.
     """
     s = strip_quotes(col)
-    return F.when(s == "?", F.lit(0.0)).otherwise(s.try_cast("double"))
+    return F.when(s == missing, F.lit(float(fill))).otherwise(s.try_cast("double"))
 
 
-def parse_features(col) -> Column:
+def parse_features(col, missing: str = "?", fill: float = 0.0) -> Column:
     """``parse_feature`` over an array of raw feature strings."""
-    return F.transform(_c(col), lambda x: parse_feature(x))
+    return F.transform(_c(col), lambda x: parse_feature(x, missing, fill))
 
 
 def clip_negative(col) -> Column:

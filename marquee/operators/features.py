@@ -8,6 +8,7 @@ they become literal expressions that Spark evaluates inside generated code.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,7 @@ def normalize(df: DataFrame, col: str = "features") -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryIndex:
-    """Sorted distinct categories; ``position`` gives a category's 0-based index."""
+    """Sorted distinct categories; ``index_column`` gives each row its 0-based category index."""
 
     categories: tuple[str, ...]
 
@@ -151,6 +152,21 @@ def holdout_side(key: str, seed: int = HOLDOUT_SEED, cut: str = HOLDOUT_CUT) ->
     return F.when(h < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
 
 
+def split_cut(train_share: float) -> str:
+    """The 8-hex-digit prefix below which a uniform MD5 prefix falls with ``train_share``."""
+    return format(min(2**32 - 1, math.ceil(train_share * 2**32)), "08x")
+
+
+def train_test_split(df: DataFrame, key: str, train_share: float = 0.6, seed: int = HOLDOUT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Repeatable (train, test) split by a hash of each row's key.
+
+    Unlike ``randomSplit``, a row's side never depends on partitioning or on other rows.
+    """
+    side = holdout_side(key, seed, split_cut(train_share))
+    tagged = df.withColumn("_side", side)
+    return tagged.filter(F.col("_side") == "train").drop("_side"), tagged.filter(F.col("_side") == "test").drop("_side")
+
+
 def category_features(df: DataFrame, index: CategoryIndex, scaler: Standardizer) -> DataFrame:
     """Adds category_idx and features = one-hot category block ++ standardized features."""
     return df.select(

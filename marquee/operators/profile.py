@@ -45,6 +45,22 @@ def summary_stats(values: DataFrame, col: str) -> DataFrame:
     )
 
 
+def impute(df: DataFrame, col: str, strategy: str = "median") -> DataFrame:
+    """Fill NULLs of ``col`` with its exact median or its mean over the non-null values.
+
+    The statistic is a scalar subquery; for integer columns it is truncated toward zero.
+    With no non-null values the column is left as it is.
+    """
+    c = F.col(col)
+    stat = F.median(c) if strategy == "median" else F.avg(c) if strategy == "mean" else None
+    if stat is None:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    value = df.agg(stat.cast("double")).scalar()
+    dtype = dict(df.dtypes)[col]
+    fill = value.cast(dtype) if dtype in ("tinyint", "smallint", "int", "bigint") else value
+    return df.withColumn(col, F.coalesce(c, fill))
+
+
 def shares(counts: DataFrame, n: str = "n", name: str = "share") -> DataFrame:
     """Adds each row's share of the total of ``n`` (a scalar subquery over ``counts``)."""
     total = counts.agg(F.sum(n).alias("t")).scalar()

@@ -170,7 +170,7 @@ def recommend_for(model: FactorModel, viewer_ids: DataFrame, k: int = 10) -> Dat
     return _rescore(recs, model, k)
 
 
-def cosine_to_queries(films: DataFrame, queries: Sequence[tuple[int, Sequence[float]]], k: int = 10) -> DataFrame:
+def cosine_to_queries(films: DataFrame, queries: Sequence[tuple[int, Sequence[float]]], k: int = 10, include_self: bool = False) -> DataFrame:
     """For each (query id, vector), the k most cosine-similar other rows of ``films``.
 
     The query vectors are parameters (a short, given list), so they are written into one
@@ -192,7 +192,8 @@ def cosine_to_queries(films: DataFrame, queries: Sequence[tuple[int, Sequence[fl
     if not cols:
         return films.sparkSession.createDataFrame([], "query_film_id long, rank int, film_id long, cosine double")
     pairs = base.select(F.col("id").alias("film_id"), F.inline(F.array(*cols)))
-    pairs = pairs.filter(F.col("film_id") != F.col("query_film_id"))
+    if not include_self:
+        pairs = pairs.filter(F.col("film_id") != F.col("query_film_id"))
     top = top_k_per_group(pairs, ["query_film_id"], [F.desc("cosine"), F.asc("film_id")], k)
     return top.select("query_film_id", "rank", "film_id", "cosine")
 
