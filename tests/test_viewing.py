@@ -265,3 +265,27 @@ def test_profile_of_empty_tables_is_null(spark, tmp_path):
         spark.read.parquet(f"{ODD}/{name}.parquet").limit(0).write.parquet(str(empty / f"{name}.parquet"))
     got = {r.metric: r.value for r in viewing.viewing_data_profile(spark, str(empty)).collect()}
     assert len(got) == 13 and all(v is None for v in got.values())
+
+
+def test_feature_extraction_table(spark, log):
+    cur = ref.current(log)
+    vw = ref.read(ODD, "viewers")
+    films = ref.read(ODD, "films")
+    occ = ref.norm_occ(vw.occupation)
+    vocab = sorted(occ.dropna().unique())
+    occ_of = dict(zip(vw.viewer_id, occ))
+    tail = films.release_date.fillna("").str[-4:]
+    years = tail.where(tail.str.fullmatch(r"[0-9]{4}")).astype(float)
+    med = int(np.median(years.dropna()))
+    year_of = {f: (int(y) if y == y else med) for f, y in zip(films.film_id, years)}
+    rows = {(r.viewer_id, r.film_id): r for r in viewing.viewing_feature_extraction(spark, ODD).collect()}
+    assert len(rows) == len(cur)
+    for c in cur.head(500).itertuples():
+        r = rows[(c.viewer_id, c.film_id)]
+        assert r.rating == c.rating and r.hour == (c.epoch_s // 3600) % 24
+        o = occ_of.get(c.viewer_id)
+        if o is None or o != o:
+            assert r.occupation_idx is None
+        else:
+            assert r.occupation_idx == vocab.index(o) and r.occupation_one_hot[r.occupation_idx] == 1.0
+        assert r.release_year == year_of.get(c.film_id)
