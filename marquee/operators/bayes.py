@@ -52,8 +52,18 @@ class NaiveBayesModel:
         return best.cast("double")
 
 
+MAX_CLASSES = 1_000
+
+
 def class_stats(data: DataFrame, dim: int, features: str = "features", label: str = "label") -> ClassStats:
-    """One grouped aggregate: rows and per-position feature sums of each class."""
+    """One grouped aggregate: rows and per-position feature sums of each class.
+
+    The statistics (classes x dim numbers) are the model and reach the driver; more than
+    ``MAX_CLASSES`` distinct labels is refused before anything is collected.
+    """
+    n_classes = data.agg(F.count_distinct(F.col(label))).first()[0]
+    if n_classes > MAX_CLASSES:
+        raise ValueError(f"{n_classes} classes; naive Bayes here supports at most {MAX_CLASSES}")
     x = F.col(features)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x.getItem(j)).alias(f"s{j}") for j in range(dim)]
     rows = data.groupBy(F.col(label).cast("double").alias("label")).agg(*aggs).orderBy("label").collect()

@@ -23,6 +23,8 @@ N_FEATURES = 22
 HOLDOUT_SEED = 123
 # Pages whose hash prefix sorts below this go to training: 0x9999999a / 2**32 is 60%.
 HOLDOUT_CUT = "9999999a"
+# Most distinct values a category index (a fitted parameter kept on the driver) may hold.
+MAX_CATEGORIES = 10_000
 
 
 def check_pages(pages: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -136,12 +138,16 @@ class CategoryIndex:
         return one_hot(self.index_column(col), self.size)
 
 
-def fit_category_index(df: DataFrame, col: str = "category") -> CategoryIndex:
+def fit_category_index(df: DataFrame, col: str = "category", max_categories: int = MAX_CATEGORIES) -> CategoryIndex:
     """Distinct categories in code-point order.
 
-    The index is a fitted model parameter: its values are collected, so it is meant for
-    low-cardinality columns (page topics).  Use ``profile.dense_index`` for open vocabularies.
+    The index is a fitted model parameter written into expressions, so its values reach the
+    driver; the number of distinct values is checked first (one aggregate) and more than
+    ``max_categories`` is refused.  Use ``profile.dense_index`` for open vocabularies.
     """
+    n = df.agg(F.count_distinct(F.col(col))).first()[0]
+    if n > max_categories:
+        raise ValueError(f"{col} has {n} distinct values; a category index holds at most {max_categories}")
     idx = dense_index(df, col).orderBy("idx").collect()
     return CategoryIndex(tuple(r[col] for r in idx))
 

@@ -64,3 +64,10 @@ def test_hard_prediction_roc_matches_evaluator(spark):
     ours = metrics.binary_report(df, {"m": F.col("p")}).first().roc_auc
     ev = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", metricName="areaUnderROC", numBins=0)
     assert ours == pytest.approx(ev.evaluate(df))
+
+
+def test_category_index_refuses_open_vocabularies(spark):
+    df = spark.range(50).selectExpr("cast(id as string) as category")
+    with pytest.raises(ValueError):
+        ft.fit_category_index(df, max_categories=10)
+    assert ft.fit_category_index(df.limit(5)).size == 5
