@@ -245,6 +245,9 @@ def popularity_ap(current: DataFrame, cutoffs: Sequence[int | None]) -> DataFram
 
 
 RANK_COUNT_SCHEMA = "viewer_id long, film_id long, higher long"
+# Truth pairs per viewer block, and scores held at once inside a task (rows x films).
+PAIRS_PER_BLOCK = 500_000
+SCORE_CELLS = 4_000_000
 
 
 def model_truth_ranks(model: FactorModel, truth: DataFrame, films_per_block: int = 4096, viewer_blocks: int | None = None) -> DataFrame:
@@ -272,18 +275,30 @@ def model_truth_ranks(model: FactorModel, truth: DataFrame, films_per_block: int
         fids = films_pdf["film_id"].to_numpy()
         vmat = np.stack(truth_pdf["_vf"].to_numpy())
         own = truth_pdf["_score"].to_numpy()
-        scores = vmat @ fmat.T
-        above = (scores > own[:, None]) | ((scores == own[:, None]) & (fids[None, :] < ids[:, None]))
-        above &= fids[None, :] != ids[:, None]
-        return pd.DataFrame({"viewer_id": truth_pdf["viewer_id"].to_numpy(), "film_id": ids, "higher": above.sum(axis=1).astype("int64")})
+        higher = np.empty(len(ids), dtype="int64")
+        # bounded working set: rows x films scores for one chunk of truth rows at a time
+        for lo in range(0, len(ids), chunk):
+            hi = lo + chunk
+            scores = vmat[lo:hi] @ fmat.T
+            o, i = own[lo:hi, None], ids[lo:hi, None]
+            above = ((scores > o) | ((scores == o) & (fids[None, :] < i))) & (fids[None, :] != i)
+            higher[lo:hi] = above.sum(axis=1)
+        return pd.DataFrame({"viewer_id": truth_pdf["viewer_id"].to_numpy(), "film_id": ids, "higher": higher})
 
     spark = truth.sparkSession
+    chunk = max(1, SCORE_CELLS // films_per_block)
+    pairs = truth.select("viewer_id", "film_id").distinct()
     n_films = model.films.count()
     fblocks = max(1, -(-n_films // films_per_block))
-    vblocks = viewer_blocks or max(1, spark.sparkContext.defaultParallelism)
+    if viewer_blocks is None:
+        # enough viewer blocks to keep each cell's truth rows bounded and every core busy;
+        # film vectors are copied once per viewer block, so no more than that
+        n_pairs = pairs.count()
+        parallel = -(-spark.sparkContext.defaultParallelism // fblocks)
+        viewer_blocks = max(1, -(-n_pairs // PAIRS_PER_BLOCK), parallel)
+    vblocks = viewer_blocks
     v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
     f = model.films.select(F.col("id").alias("film_id"), F.col("features").alias("_ff"))
-    pairs = truth.select("viewer_id", "film_id").distinct()
     scored = pairs.join(f, "film_id").join(v, "viewer_id").select(
         "viewer_id", "film_id", "_vf", dot_fixed("_vf", "_ff", model.rank).alias("_score")
     )

@@ -25,7 +25,7 @@ FROM cur JOIN m USING (film_id)
 """
 
 
-_CURRENT = """
+_POPULARITY_RANKS = """
 v AS (SELECT DISTINCT viewer_id, film_id, rating, epoch_s, arrived_at FROM film_ratings WHERE rating BETWEEN 1 AND 5),
 cur AS (SELECT viewer_id, film_id FROM v GROUP BY viewer_id, film_id),
 pop AS (SELECT film_id, row_number() OVER (ORDER BY count(*) DESC, film_id) AS r FROM cur GROUP BY film_id),
@@ -34,19 +34,19 @@ t AS (SELECT c.viewer_id, p.r, row_number() OVER (PARTITION BY c.viewer_id ORDER
       FROM cur c JOIN pop p USING (film_id))"""
 
 POPULARITY_AVERAGE_PRECISION_SQL = f"""
-WITH {_CURRENT}
+WITH {_POPULARITY_RANKS}
 SELECT viewer_id, sum(CASE WHEN r <= 10 THEN i / r ELSE 0 END) / least(max(size), 10) AS ap FROM t GROUP BY viewer_id
 """
 
 POPULARITY_MAP_AT_K_SQL = f"""
-WITH {_CURRENT}, ks AS (SELECT unnest([10, 2000]) AS k),
+WITH {_POPULARITY_RANKS}, ks AS (SELECT unnest([10, 2000]) AS k),
 ap AS (SELECT k, viewer_id, sum(CASE WHEN r <= k THEN i / r ELSE 0 END) / least(max(size), k) AS ap
        FROM t, ks GROUP BY k, viewer_id)
 SELECT k::INT AS k, avg(ap) AS map FROM ap GROUP BY k
 """
 
 POPULARITY_MEAN_AVERAGE_PRECISION_SQL = f"""
-WITH {_CURRENT}, ap AS (SELECT viewer_id, sum(i / r) / max(size) AS ap FROM t GROUP BY viewer_id)
+WITH {_POPULARITY_RANKS}, ap AS (SELECT viewer_id, sum(i / r) / max(size) AS ap FROM t GROUP BY viewer_id)
 SELECT count(*)::BIGINT AS n_viewers, avg(ap) AS map FROM ap
 """
 

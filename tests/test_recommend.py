@@ -131,6 +131,9 @@ def test_model_ranks_match_brute_force_and_top10_metric(spark, fitted):
         sc = mat @ vf[r.viewer_id]
         order = list(fids[np.lexsort((fids, -sc))])
         assert order.index(r.film_id) + 1 == r._rank
+    # a huge film block leaves room for only two truth rows per scoring chunk
+    chunked = rc.model_truth_ranks(model, current.select("viewer_id", "film_id"), films_per_block=2_000_000, viewer_blocks=2)
+    assert sorted(tuple(r) for r in chunked.collect()) == sorted(tuple(r) for r in ranks)
     quality = recommender.model_ranking_quality(spark, ODD).first()
     job = recommender.film_recommender_job(spark, ODD).first()
     assert quality.map_at_10 == pytest.approx(job.map_at_10, abs=1e-9)
