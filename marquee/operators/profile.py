@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, parallelism
 
 
 def _c(col) -> Column:
@@ -115,7 +115,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos", parti
     the high bits, row number in the low 33), and each partition's offset is the running total
     of the sizes of the partitions before it -- a table with one row per partition.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or parallelism(df.sparkSession)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = cut_lineage(ordered.withColumn("__mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33)).withColumn(

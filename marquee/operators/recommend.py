@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marquee.functions.vectors import dot, dot_fixed, double_literal, l2_norm
 from marquee.operators.activity import top_k_per_group
 from marquee.operators.profile import dense_index, global_position
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, parallelism
 
 RANK = 50
 ITERATIONS = 10
@@ -68,7 +68,7 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     spark = current.sparkSession
     checkpoint_root(spark)
     # one block per core, within the range where ALS's per-block exchange stays cheap
-    blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
+    blocks = max(2, min(parallelism(spark), MAX_BLOCKS))
     data = current.select("viewer_id", "film_id", F.col("rating").cast("float").alias("rating"))
     if data.isEmpty():
         # nothing to fit: empty factor tables, and every downstream result is empty too
@@ -294,7 +294,7 @@ def model_truth_ranks(model: FactorModel, truth: DataFrame, films_per_block: int
         # enough viewer blocks to keep each cell's truth rows bounded and every core busy;
         # film vectors are copied once per viewer block, so no more than that
         n_pairs = pairs.count()
-        parallel = -(-spark.sparkContext.defaultParallelism // fblocks)
+        parallel = -(-parallelism(spark) // fblocks)
         viewer_blocks = max(1, -(-n_pairs // PAIRS_PER_BLOCK), parallel)
     vblocks = viewer_blocks
     v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))

@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder of its own, which is then
     recorded in the session so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -50,6 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks that can run at once: the default parallelism, else the shuffle width."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for an intermediate table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
