@@ -64,6 +64,45 @@ WITH {_PARSED}, n AS (SELECT page_id, features, sqrt(list_sum(list_transform(fea
 SELECT page_id, norm, CASE WHEN norm = 0 THEN features ELSE list_transform(features, lambda x: x / norm) END AS unit FROM n
 """
 
+NAIVE_BAYES_MODEL_SQL = f"""
+WITH {_PARSED},
+t AS (SELECT label, list_transform(features, lambda x: greatest(x, 0.0)) AS f FROM p WHERE label IS NOT NULL),
+e AS (SELECT label, pos - 1 AS pos, f[pos] AS x FROM t, range(1, 23) r(pos)),
+cls AS (SELECT label, count(*) AS n_c FROM t GROUP BY label),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS c FROM t),
+sums AS (SELECT label, pos, sum(x) AS s FROM e GROUP BY label, pos),
+csum AS (SELECT label, sum(s) AS sc FROM sums GROUP BY label)
+SELECT sums.label, sums.pos::INT AS pos,
+       (cls.n_c + 1.0) / (tot.n + tot.c * 1.0) AS prior,
+       (sums.s + 1.0) / (csum.sc + 22 * 1.0) AS likelihood
+FROM sums JOIN cls USING (label) JOIN csum USING (label), tot
+"""
+
+PAGE_STANDARDIZED_FEATURES_SQL = f"""
+WITH {_PARSED}, t AS (SELECT * FROM p WHERE label IS NOT NULL),
+e AS (SELECT pos, features[pos] AS x FROM t, range(1, 23) r(pos)),
+st AS (SELECT list(mean ORDER BY pos) AS m, list(sd ORDER BY pos) AS s
+       FROM (SELECT pos, avg(x) AS mean, stddev_samp(x) AS sd FROM e GROUP BY pos))
+SELECT page_id, label,
+       list_transform(range(1, 23), lambda j: CASE WHEN st.s[j] IS NULL OR st.s[j] = 0 THEN 0.0
+                                                 ELSE (features[j] - st.m[j]) / st.s[j] END) AS features
+FROM t, st
+"""
+
+PAGE_CATEGORY_FEATURES_SQL = f"""
+WITH {_PARSED}, t AS (SELECT * FROM p WHERE label IS NOT NULL),
+e AS (SELECT pos, features[pos] AS x FROM t, range(1, 23) r(pos)),
+st AS (SELECT list(mean ORDER BY pos) AS m, list(sd ORDER BY pos) AS s
+       FROM (SELECT pos, avg(x) AS mean, stddev_samp(x) AS sd FROM e GROUP BY pos)),
+cats AS (SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS idx FROM (SELECT DISTINCT category FROM t)),
+k AS (SELECT count(*) AS k FROM cats)
+SELECT t.page_id, t.label, cats.idx AS category_idx,
+       list_concat(list_transform(range((SELECT k FROM k)), lambda j: CASE WHEN j = cats.idx THEN 1.0 ELSE 0.0 END),
+                   list_transform(range(1, 23), lambda j: CASE WHEN st.s[j] IS NULL OR st.s[j] = 0 THEN 0.0
+                                                             ELSE (t.features[j] - st.m[j]) / st.s[j] END)) AS features
+FROM t JOIN cats USING (category), st
+"""
+
 DUPLICATE_PAGE_URLS_SQL = """
 SELECT url, count(*)::BIGINT AS n_pages, list_sort(list(page_id)) AS page_ids FROM web_pages GROUP BY url HAVING count(*) >= 2
 """

@@ -508,3 +508,56 @@ UPSERT_CURRENT_RATINGS_SQL = f"""
 WITH {_CURRENT}
 SELECT viewer_id, film_id, rating, make_timestamp(epoch_s * 1000000) AS rated_at, n_events::BIGINT AS n_events FROM cur
 """
+
+
+def _histogram_sql(values_sql: str, bins: int) -> str:
+    """Equal-width density histogram of ``values_sql`` (one column ``x``), empty bins kept."""
+    return f"""
+WITH vals AS ({values_sql}),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(*) AS total FROM vals),
+b AS (SELECT least(greatest(floor((x - lo) * {bins} / (hi - lo)) + 1, 1), {bins})::INT AS b0, x, lo, hi FROM vals, s),
+c AS (SELECT CASE WHEN b0 > 1 AND x < lo + (b0 - 1) * ((hi - lo) / {bins}) THEN b0 - 1
+                  WHEN b0 < {bins} AND x >= lo + b0 * ((hi - lo) / {bins}) THEN b0 + 1 ELSE b0 END AS bin
+      FROM b),
+n AS (SELECT bin, count(*) AS n FROM c GROUP BY bin)
+SELECT g.bin::INT AS bin, s.lo + (g.bin - 1) * ((s.hi - s.lo) / {bins}) AS lo,
+       CASE WHEN g.bin = {bins} THEN s.hi ELSE s.lo + g.bin * ((s.hi - s.lo) / {bins}) END AS hi,
+       coalesce(n.n, 0)::BIGINT AS n,
+       coalesce(n.n, 0) / (s.total * ((s.hi - s.lo) / {bins})) AS density
+FROM s, (SELECT unnest(range(1, {bins} + 1)) AS bin) g LEFT JOIN n USING (bin)
+WHERE s.total > 0
+"""
+
+
+VIEWER_AGE_HISTOGRAM_SQL = _histogram_sql("SELECT age::DOUBLE AS x FROM viewers WHERE age BETWEEN 5 AND 110", 20)
+
+RATINGS_PER_VIEWER_HISTOGRAM_SQL = _histogram_sql(
+    f"WITH {_VALID} SELECT count(*)::DOUBLE AS x FROM v GROUP BY viewer_id", 200
+)
+
+VIEWING_DATA_PROFILE_SQL = f"""
+WITH {_VALID},
+vw AS (SELECT count(*) AS n_viewers,
+              count(DISTINCT NULLIF(upper({_TRIM.format('gender')}), '')) AS n_genders,
+              count(DISTINCT {_OCC}) AS n_occupations,
+              count(DISTINCT NULLIF({_TRIM.format('zip_code')}, '')) AS n_zip_codes FROM viewers),
+fm AS (SELECT count(*) AS n_films FROM films),
+r AS (SELECT count(*) AS n, min(rating) AS mn, max(rating) AS mx, avg(rating) AS mean, median(rating) AS med,
+             stddev_pop(rating) AS sd FROM v)
+SELECT metric, value FROM (
+  SELECT 'n_viewers' AS metric, CASE WHEN n_viewers > 0 THEN n_viewers END::DOUBLE AS value FROM vw
+  UNION ALL SELECT 'n_genders', CASE WHEN n_viewers > 0 THEN n_genders END::DOUBLE FROM vw
+  UNION ALL SELECT 'n_occupations', CASE WHEN n_viewers > 0 THEN n_occupations END::DOUBLE FROM vw
+  UNION ALL SELECT 'n_zip_codes', CASE WHEN n_viewers > 0 THEN n_zip_codes END::DOUBLE FROM vw
+  UNION ALL SELECT 'n_films', CASE WHEN n_films > 0 THEN n_films END::DOUBLE FROM fm
+  UNION ALL SELECT 'n_ratings', CASE WHEN n > 0 THEN n END::DOUBLE FROM r
+  UNION ALL SELECT 'rating_min', mn::DOUBLE FROM r
+  UNION ALL SELECT 'rating_max', mx::DOUBLE FROM r
+  UNION ALL SELECT 'rating_mean', mean::DOUBLE FROM r
+  UNION ALL SELECT 'rating_median', med::DOUBLE FROM r
+  UNION ALL SELECT 'rating_stdev', sd::DOUBLE FROM r
+  UNION ALL SELECT 'ratings_per_viewer', (CASE WHEN n > 0 THEN n END)::DOUBLE / NULLIF(vw.n_viewers, 0) FROM r, vw
+  UNION ALL SELECT 'ratings_per_film', (CASE WHEN n > 0 THEN n END)::DOUBLE / NULLIF(fm.n_films, 0) FROM r, fm
+)
+"""
