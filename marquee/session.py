@@ -21,10 +21,6 @@ def build_session(master: str | None = None, app_name: str = "marquee", shuffle_
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # coalesce small shuffle partitions towards a target size rather than towards the
-        # number of cores, so one wide shuffle setting serves both small and huge inputs
-        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
-        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
