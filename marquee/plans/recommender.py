@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics, ratings as rt, recommend as rc
+from marquee.session import cut_lineage
 from marquee.sources import load
 
 DEFAULT_QUERY_FILMS = (1, 2, 3, 4, 5)
@@ -61,8 +62,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.current_ratings(load(spark, data_dir, "film_ratings"))
 
 
-def _model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, rc.FactorModel]:
+def _model(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, rc.FactorModel]:
+    """Current ratings and the factor model fitted to them.
+
+    With ``reuse`` the current ratings are checkpointed first, because the caller reads them
+    again after training (predictions, truth sets): one write is cheaper than repeating the
+    log's two shuffles for every later use.
+    """
     current = _current(spark, data_dir)
+    if reuse:
+        current = cut_lineage(current)
     return current, rc.train_factors(current)
 
 
@@ -82,7 +91,7 @@ def factor_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction next to the actual value for every current rating."""
-    current, model = _model(spark, data_dir)
+    current, model = _model(spark, data_dir, reuse=True)
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
     return rc.predict_pairs(pairs, model.viewers, model.films, model.rank)
 
@@ -151,7 +160,7 @@ def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     Every film with factors is ranked for every viewer (rated films stay in); truth is the
     viewer's current-rated films.  Computed exactly from the ranks of the truth films.
     """
-    current, model = _model(spark, data_dir)
+    current, model = _model(spark, data_dir, reuse=True)
     ranks = rc.model_truth_ranks(model, current.select("viewer_id", "film_id"))
     ap = rc.average_precision_from_ranks(ranks, [10, 2000, None])
     return ap.agg(
@@ -163,7 +172,7 @@ def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recommender_outputs(spark: SparkSession, data_dir: str) -> tuple[rc.FactorModel, DataFrame, DataFrame]:
-    current, model = _model(spark, data_dir)
+    current, model = _model(spark, data_dir, reuse=True)
     recs = rc.recommend_all(model, 10)
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
     errors = metrics.regression_errors(rc.predict_pairs(pairs, model.viewers, model.films, model.rank))
