@@ -113,3 +113,24 @@ def regression_errors(df: DataFrame, actual: str = "rating", predicted: str = "p
     err = F.pow(F.col(actual).cast("double") - F.col(predicted), 2)
     agg = df.agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mse"))
     return agg.select("n", "mse", F.sqrt("mse").alias("rmse"))
+
+
+def curve_areas(scored: DataFrame, score: str, label: str = "label") -> dict[str, float | None]:
+    """ROC and PR areas of any score column (higher means more likely positive).
+
+    Hard 0/1 predictions need only confusion counts (``binary_report``); a continuous score needs
+    its full curve, which Spark's evaluator builds exactly (``numBins=0``) with a distributed
+    sort of the distinct scores and per-partition running counts.  The PR curve starts at the
+    first point's precision here.  Returns {"roc_auc": .., "pr_auc": ..}, None for one class only.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = scored.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
+    counts = data.agg(F.count_if(F.col("_label") == 1.0).alias("p"), F.count_if(F.col("_label") != 1.0).alias("n")).first()
+    if not counts["p"] or not counts["n"]:
+        return {"roc_auc": None, "pr_auc": None}
+    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", numBins=0)
+    return {
+        "roc_auc": ev.setMetricName("areaUnderROC").evaluate(data),
+        "pr_auc": ev.setMetricName("areaUnderPR").evaluate(data),
+    }

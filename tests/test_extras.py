@@ -71,3 +71,20 @@ def test_category_index_refuses_open_vocabularies(spark):
     with pytest.raises(ValueError):
         ft.fit_category_index(df, max_categories=10)
     assert ft.fit_category_index(df.limit(5)).size == 5
+
+
+def test_curve_areas_of_continuous_scores(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    y = rng.integers(0, 2, 300).astype(float)
+    s = y + rng.normal(0, 1.0, 300)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(s, y)], "score double, label double")
+    got = metrics.curve_areas(df, "score")
+    pos, neg = s[y == 1], s[y == 0]
+    # probability that a random positive outranks a random negative (ties count half)
+    auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    assert got["roc_auc"] == pytest.approx(auc)
+    assert 0 < got["pr_auc"] <= 1
+    one_class = spark.createDataFrame([(0.3, 1.0), (0.9, 1.0)], "score double, label double")
+    assert metrics.curve_areas(one_class, "score") == {"roc_auc": None, "pr_auc": None}
