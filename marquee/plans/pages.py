@@ -461,3 +461,49 @@ def page_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _gradient_descent_sql(iterations: int, step: float, reg: float, loss: str) -> str:
+    """DuckDB SQL of full-batch gradient descent on raw features, one CTE per iteration.
+
+    Each step averages the per-row gradient over the training pages, applies the L2-shrunk
+    update with rate step / sqrt(t), and from the second step freezes the weights once the
+    change is below 0.001 x max(|w|, 1).
+    """
+    parts = [
+        """p AS (
+  SELECT label::DOUBLE AS y,
+         list_transform(raw_features, lambda x: CASE WHEN replace(x, '"', '') = '?' THEN 0.0::DOUBLE
+                                                     ELSE CAST(replace(x, '"', '') AS DOUBLE) END) AS x
+  FROM web_pages WHERE len(raw_features) = 22 AND label IS NOT NULL
+)""",
+        "w0 AS (SELECT list_transform(range(22), lambda j: 0.0::DOUBLE) AS w, false AS stopped)",
+    ]
+    if loss == LOGISTIC:
+        mult = "(1.0 / (1.0 + exp(-list_dot_product(p.x, w.w))) - p.y)"
+    else:
+        mult = "(CASE WHEN (2.0 * p.y - 1.0) * list_dot_product(p.x, w.w) < 1.0 THEN -(2.0 * p.y - 1.0) ELSE 0.0 END)"
+    for t in range(1, iterations + 1):
+        eta = f"({step!r}::DOUBLE / sqrt({t}))"
+        parts.append(
+            f"g{t} AS (SELECT list(g ORDER BY pos) AS g FROM (SELECT r.pos, avg({mult} * p.x[r.pos]) AS g "
+            f"FROM p, w{t - 1} w, range(1, 23) r(pos) GROUP BY r.pos))"
+        )
+        new = f"list_transform(range(1, 23), lambda j: w.w[j] * (1.0 - {eta} * {reg!r}) - {eta} * g.g[j])"
+        parts.append(f"n{t} AS (SELECT w.w AS old, {new} AS new, w.stopped FROM w{t - 1} w, g{t} g)")
+        stop = "false"
+        if t >= 2:
+            stop = (
+                "sqrt(list_sum(list_transform(range(1, 23), lambda j: (new[j] - old[j]) ^ 2))) < "
+                "0.001 * greatest(sqrt(list_sum(list_transform(new, lambda v: v * v))), 1.0)"
+            )
+        parts.append(f"w{t} AS (SELECT CASE WHEN stopped THEN old ELSE new END AS w, stopped OR ({stop}) AS stopped FROM n{t})")
+    return (
+        "WITH " + ",\n".join(parts)
+        + f"\nSELECT (r.pos - 1)::INT AS pos, w.w[r.pos] AS weight FROM w{iterations} w, range(1, 23) r(pos)\n"
+    )
+
+
+LOGISTIC_GD_WEIGHTS_SQL = _gradient_descent_sql(ITERATIONS, 1.0, 0.0, LOGISTIC)
+
+SVM_GD_WEIGHTS_SQL = _gradient_descent_sql(ITERATIONS, 1.0, SVM_REG, HINGE)
