@@ -464,7 +464,7 @@ def page_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gradient_descent_sql(iterations: int, step: float, reg: float, loss: str) -> str:
-    """DuckDB SQL of full-batch gradient descent on raw features, one CTE per iteration.
+    """DuckDB CTEs of full-batch gradient descent on raw features, one per iteration.
 
     Each step averages the per-row gradient over the training pages, applies the L2-shrunk
     update with rate step / sqrt(t), and from the second step freezes the weights once the
@@ -498,12 +498,61 @@ def _gradient_descent_sql(iterations: int, step: float, reg: float, loss: str) -
                 "0.001 * greatest(sqrt(list_sum(list_transform(new, lambda v: v * v))), 1.0)"
             )
         parts.append(f"w{t} AS (SELECT CASE WHEN stopped THEN old ELSE new END AS w, stopped OR ({stop}) AS stopped FROM n{t})")
-    return (
-        "WITH " + ",\n".join(parts)
-        + f"\nSELECT (r.pos - 1)::INT AS pos, w.w[r.pos] AS weight FROM w{iterations} w, range(1, 23) r(pos)\n"
-    )
+    # the final weights are the CTE ``w_final``
+    parts.append(f"w_final AS (SELECT w FROM w{iterations})")
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+_LOGISTIC_CTES = _gradient_descent_sql(ITERATIONS, 1.0, 0.0, LOGISTIC)
 
+LOGISTIC_GD_WEIGHTS_SQL = (
+    _LOGISTIC_CTES + "SELECT (r.pos - 1)::INT AS pos, w.w[r.pos] AS weight FROM w_final w, range(1, 23) r(pos)\n"
+)
 
-LOGISTIC_GD_WEIGHTS_SQL = _gradient_descent_sql(ITERATIONS, 1.0, 0.0, LOGISTIC)
+_LOGISTIC_CONFUSION = (
+    _LOGISTIC_CTES
+    + """, pred AS (SELECT p.y, CASE WHEN list_dot_product(p.x, w.w) > 0 THEN 1.0 ELSE 0.0 END AS yhat FROM p, w_final w),
+c AS (SELECT count(*) FILTER (WHERE y = 1 AND yhat = 1)::BIGINT AS tp, count(*) FILTER (WHERE y <> 1 AND yhat = 1)::BIGINT AS fp,
+             count(*) FILTER (WHERE y = 1 AND yhat = 0)::BIGINT AS fn, count(*) FILTER (WHERE y <> 1 AND yhat = 0)::BIGINT AS tn
+      FROM pred)
+"""
+)
+
+CLASSIFIER_ACCURACY_SQL = (
+    _LOGISTIC_CONFUSION
+    + "SELECT tp + tn AS correct, tp + fp + fn + tn AS n, CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END AS accuracy FROM c\n"
+)
+
+BINARY_ROC_AUC_SQL = (
+    _LOGISTIC_CONFUSION
+    + "SELECT tp, fp, fn, tn, CASE WHEN tp + fn > 0 AND fp + tn > 0 THEN (tp / (tp + fn) + tn / (fp + tn)) / 2 END AS roc_auc FROM c\n"
+)
+
+BINARY_PR_AUC_SQL = (
+    _LOGISTIC_CONFUSION
+    + """SELECT CASE WHEN tp + fn = 0 THEN NULL ELSE
+         (CASE WHEN tp + fp > 0 THEN (tp / (tp + fn)) * (1.0 + tp / (tp + fp)) / 2 ELSE 0.0 END)
+         + (CASE WHEN fn + tn > 0 THEN (1.0 - CASE WHEN tp + fp > 0 THEN tp / (tp + fn) ELSE 0.0 END)
+                 * ((CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 1.0 END) + (tp + fn) / (tp + fp + fn + tn)) / 2
+            ELSE 0.0 END) END AS pr_auc
+FROM c
+"""
+)
+
+SCORE_UNLABELLED_PAGES_SQL = (
+    _LOGISTIC_CTES
+    + """, u AS (
+  SELECT page_id,
+         list_transform(raw_features, lambda x: CASE WHEN replace(x, '"', '') = '?' THEN 0.0::DOUBLE
+                                                     ELSE CAST(replace(x, '"', '') AS DOUBLE) END) AS x
+  FROM web_pages WHERE len(raw_features) = 22 AND label IS NULL
+)
+SELECT u.page_id, list_dot_product(u.x, w.w) AS score, CASE WHEN list_dot_product(u.x, w.w) > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM u, w_final w
+"""
+)
 
-SVM_GD_WEIGHTS_SQL = _gradient_descent_sql(ITERATIONS, 1.0, SVM_REG, HINGE)
+SVM_GD_WEIGHTS_SQL = (
+    _gradient_descent_sql(ITERATIONS, 1.0, SVM_REG, HINGE)
+    + "SELECT (r.pos - 1)::INT AS pos, w.w[r.pos] AS weight FROM w_final w, range(1, 23) r(pos)\n"
+)
