@@ -556,3 +556,70 @@ SVM_GD_WEIGHTS_SQL = (
     _gradient_descent_sql(ITERATIONS, 1.0, SVM_REG, HINGE)
     + "SELECT (r.pos - 1)::INT AS pos, w.w[r.pos] AS weight FROM w_final w, range(1, 23) r(pos)\n"
 )
+
+
+def _gd_chain(name: str, data: str, iterations: int, step: float, reg: float) -> list[str]:
+    """Logistic gradient-descent CTEs over table ``data`` (columns x list, y), any vector length.
+
+    The weights after iteration t are ``{name}_w{t}``.
+    """
+    mult = "(1.0 / (1.0 + exp(-list_dot_product(d.x, w.w))) - d.y)"
+    out = [f"{name}_w0 AS (SELECT list_transform(range((SELECT max(len(x)) FROM {data})), lambda j: 0.0::DOUBLE) AS w, false AS stopped)"]
+    for t in range(1, iterations + 1):
+        eta = f"({step!r}::DOUBLE / sqrt({t}))"
+        out.append(
+            f"{name}_g{t} AS (SELECT list(g ORDER BY pos) AS g FROM (SELECT r.pos, avg({mult} * d.x[r.pos]) AS g "
+            f"FROM {data} d, {name}_w{t - 1} w, range(1, (SELECT max(len(x)) FROM {data}) + 1) r(pos) GROUP BY r.pos))"
+        )
+        new = f"list_transform(range(1, len(w.w) + 1), lambda j: w.w[j] * (1.0 - {eta} * {reg!r}) - {eta} * g.g[j])"
+        out.append(f"{name}_n{t} AS (SELECT w.w AS old, {new} AS new, w.stopped FROM {name}_w{t - 1} w, {name}_g{t} g)")
+        stop = "false"
+        if t >= 2:
+            stop = (
+                "sqrt(list_sum(list_transform(range(1, len(new) + 1), lambda j: (new[j] - old[j]) ^ 2))) < "
+                "0.001 * greatest(sqrt(list_sum(list_transform(new, lambda v: v * v))), 1.0)"
+            )
+        out.append(
+            f"{name}_w{t} AS (SELECT CASE WHEN stopped THEN old ELSE new END AS w, stopped OR ({stop}) AS stopped FROM {name}_n{t})"
+        )
+    return out
+
+
+_CATEGORY_DATA = """t AS (SELECT * FROM p WHERE label IS NOT NULL),
+e AS (SELECT pos, features[pos] AS v FROM t, range(1, 23) r(pos)),
+st AS (SELECT list(mean ORDER BY pos) AS m, list(sd ORDER BY pos) AS s
+       FROM (SELECT pos, avg(v) AS mean, stddev_samp(v) AS sd FROM e GROUP BY pos)),
+cats AS (SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS idx FROM (SELECT DISTINCT category FROM t)),
+k AS (SELECT count(*) AS k FROM cats),
+cf AS (SELECT t.label AS y,
+              list_transform(range((SELECT k FROM k)), lambda j: CASE WHEN j = cats.idx THEN 1.0 ELSE 0.0 END) AS cat,
+              list_transform(range(1, 23), lambda j: CASE WHEN st.s[j] IS NULL OR st.s[j] = 0 THEN 0.0
+                                                        ELSE (t.features[j] - st.m[j]) / st.s[j] END) AS scaled
+       FROM t JOIN cats USING (category), st),
+both_x AS (SELECT list_concat(cat, scaled) AS x, y FROM cf)"""
+
+
+def _roc_of(weights_cte: str, data: str) -> str:
+    pred = f"CASE WHEN list_dot_product(d.x, w.w) > 0 THEN 1.0 ELSE 0.0 END"
+    return (
+        f"(SELECT ((count(*) FILTER (WHERE d.y = 1 AND {pred} = 1))::DOUBLE / count(*) FILTER (WHERE d.y = 1) "
+        f"+ (count(*) FILTER (WHERE d.y <> 1 AND {pred} = 0))::DOUBLE / count(*) FILTER (WHERE d.y <> 1)) / 2 "
+        f"FROM {data} d, {weights_cte} w)"
+    )
+
+
+def _sweep_sql(runs: list[tuple[float, int, float, float]]) -> str:
+    """ROC areas of logistic runs (param, iterations, step, reg) on category + scaled features."""
+    ctes = [_PARSED.strip(), _CATEGORY_DATA]
+    selects = []
+    for i, (param, iters, step, reg) in enumerate(runs):
+        ctes += _gd_chain(f"r{i}", "both_x", iters, step, reg)
+        selects.append(f"SELECT {param!r}::DOUBLE AS param, {_roc_of(f'r{i}_w{iters}', 'both_x')} AS roc_auc")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects) + "\n"
+
+
+SWEEP_STEP_SIZE_SQL = _sweep_sql([(s, ITERATIONS, s, 0.0) for s in STEP_GRID])
+
+SWEEP_L2_SQL = _sweep_sql([(r, ITERATIONS, 1.0, r) for r in L2_GRID])
+
+SWEEP_ITERATIONS_SQL = _sweep_sql([(float(t), t, 1.0, 0.0) for t in ITERATION_GRID])
