@@ -623,3 +623,65 @@ SWEEP_STEP_SIZE_SQL = _sweep_sql([(s, ITERATIONS, s, 0.0) for s in STEP_GRID])
 SWEEP_L2_SQL = _sweep_sql([(r, ITERATIONS, 1.0, r) for r in L2_GRID])
 
 SWEEP_ITERATIONS_SQL = _sweep_sql([(float(t), t, 1.0, 0.0) for t in ITERATION_GRID])
+
+
+def _nb_predictions_sql(name: str, data: str, smoothing: float) -> list[str]:
+    """CTEs of multinomial naive Bayes on table ``data`` (x list, y); ``{name}_pred`` holds (y, yhat).
+
+    Ties between class scores go to the smaller label.
+    """
+    lam = f"{smoothing!r}::DOUBLE"
+    return [
+        f"{name}_cls AS (SELECT y AS label, count(*) AS n_c FROM {data} GROUP BY y)",
+        f"{name}_tot AS (SELECT count(*) AS n, count(DISTINCT y) AS c, max(len(x)) AS d FROM {data})",
+        f"{name}_sums AS (SELECT d.y AS label, r.pos, sum(d.x[r.pos]) AS s FROM {data} d, "
+        f"range(1, (SELECT d FROM {name}_tot) + 1) r(pos) GROUP BY d.y, r.pos)",
+        f"{name}_model AS (SELECT c.label, ln((c.n_c + {lam}) / (t.n + t.c * {lam})) AS lp, "
+        f"list(ln((m.s + {lam}) / (tot_s.sc + t.d * {lam})) ORDER BY m.pos) AS ll "
+        f"FROM {name}_cls c JOIN {name}_sums m USING (label) "
+        f"JOIN (SELECT label, sum(s) AS sc FROM {name}_sums GROUP BY label) tot_s USING (label), {name}_tot t "
+        f"GROUP BY c.label, c.n_c, t.n, t.c, t.d, tot_s.sc)",
+        f"{name}_scores AS (SELECT row_number() OVER () AS rid, d.y, d.x FROM {data} d)",
+        f"{name}_pred AS (SELECT y, arg_max(label, (score, -label)) AS yhat FROM ("
+        f"SELECT s.rid, s.y, m.label, m.lp + list_dot_product(s.x, m.ll) AS score FROM {name}_scores s, {name}_model m) "
+        f"GROUP BY rid, y)",
+    ]
+
+
+def _metrics_sql(pred: str) -> str:
+    """accuracy, pr_auc (curve from precision 1) and roc_auc of table ``pred`` (y, yhat)."""
+    return f"""(SELECT CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy,
+        CASE WHEN tp + fn = 0 THEN NULL ELSE
+             (CASE WHEN tp + fp > 0 THEN (tp / (tp + fn)) * (1.0 + tp / (tp + fp)) / 2 ELSE 0.0 END)
+             + (CASE WHEN fn + tn > 0 THEN (1.0 - CASE WHEN tp + fp > 0 THEN tp / (tp + fn) ELSE 0.0 END)
+                     * ((CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 1.0 END) + (tp + fn) / n) / 2
+                ELSE 0.0 END) END AS pr_auc,
+        CASE WHEN tp + fn > 0 AND fp + tn > 0 THEN (tp / (tp + fn) + tn / (fp + tn)) / 2 END AS roc_auc
+      FROM (SELECT count(*) FILTER (WHERE y = 1 AND yhat = 1)::DOUBLE AS tp, count(*) FILTER (WHERE y <> 1 AND yhat = 1)::DOUBLE AS fp,
+                   count(*) FILTER (WHERE y = 1 AND yhat = 0)::DOUBLE AS fn, count(*) FILTER (WHERE y <> 1 AND yhat = 0)::DOUBLE AS tn,
+                   count(*)::DOUBLE AS n FROM {pred}))"""
+
+
+def _feature_set_comparison_sql() -> str:
+    ctes = [_PARSED.strip(), _CATEGORY_DATA, "scaled_x AS (SELECT scaled AS x, y FROM cf)", "cat_x AS (SELECT cat AS x, y FROM cf)"]
+    ctes += _gd_chain("sc", "scaled_x", ITERATIONS, 1.0, 0.0) + _gd_chain("bo", "both_x", ITERATIONS, 1.0, 0.0)
+    ctes += _nb_predictions_sql("nb", "cat_x", 1.0)
+    ctes.append(f"sc_pred AS (SELECT d.y, CASE WHEN list_dot_product(d.x, w.w) > 0 THEN 1.0 ELSE 0.0 END AS yhat FROM scaled_x d, sc_w{ITERATIONS} w)")
+    ctes.append(f"bo_pred AS (SELECT d.y, CASE WHEN list_dot_product(d.x, w.w) > 0 THEN 1.0 ELSE 0.0 END AS yhat FROM both_x d, bo_w{ITERATIONS} w)")
+    rows = [f"SELECT '{label}' AS feature_set, * FROM {_metrics_sql(pred)}" for label, pred in (("scaled", "sc_pred"), ("scaled_category", "bo_pred"), ("category_only", "nb_pred"))]
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(rows) + "\n"
+
+
+FEATURE_SET_COMPARISON_SQL = _feature_set_comparison_sql()
+
+
+def _smoothing_sweep_sql() -> str:
+    ctes = [_PARSED.strip(), _CATEGORY_DATA, "cat_x AS (SELECT cat AS x, y FROM cf)"]
+    rows = []
+    for i, lam in enumerate(SMOOTHING_GRID):
+        ctes += _nb_predictions_sql(f"nb{i}", "cat_x", lam)
+        rows.append(f"SELECT {lam!r}::DOUBLE AS param, roc_auc FROM {_metrics_sql(f'nb{i}_pred')}")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(rows) + "\n"
+
+
+SWEEP_BAYES_SMOOTHING_SQL = _smoothing_sweep_sql()
