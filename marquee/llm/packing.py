@@ -18,7 +18,7 @@ from marquee.session import cut_lineage
 
 END_ID = 1
 #: Pieces that one task packs; each group leaves only its last few sequences partly empty.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 25_000
 
 
 def best_fit(needs: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
@@ -30,30 +30,34 @@ def best_fit(needs: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule:
     has the smallest norm, and "dot" the one whose residual has the largest weighted dot product
     with the item's needs.  Returns each item's bin and its first-resource offset in that bin.
     """
-    share = needs / capacity
+    share = (needs / capacity).T
     order = np.lexsort((np.arange(len(needs)), -needs[:, 0]))
-    least = needs[:, 0].min(initial=0)
+    least = share[0].min(initial=1)
     bins, offsets = np.zeros(len(needs), np.int64), np.zeros(len(needs), np.int64)
-    room, ids, n_open, n_bins = np.ones((1024, needs.shape[1])), np.zeros(1024, np.int64), 0, 0
-    tiny = 1e-12
+    room, ids, n_open, n_bins = np.ones((len(capacity), 1024)), np.zeros(1024, np.int64), 0, 0
+    tiny, used = 1e-9, np.flatnonzero(weights)
     for i in order:
-        left, need = room[:n_open], share[i]
-        fits = np.flatnonzero((left >= need - tiny).all(axis=1))
+        need = share[:, i]
+        fits = room[0, :n_open] >= need[0] - tiny
+        for have, want in zip(room[1:, :n_open], need[1:]):
+            fits &= have >= want - tiny
+        fits = np.flatnonzero(fits)
         if len(fits):
             if rule == "dot":
-                at = fits[np.argmax(left[fits] @ (weights * need))]
+                score = -sum(weights[r] * need[r] * room[r, fits] for r in used)
             else:
-                at = fits[np.argmin((weights * (left[fits] - need) ** 2).sum(axis=1))]
+                score = sum(weights[r] * (room[r, fits] - need[r]) ** 2 for r in used)
+            at = fits[np.argmin(score)]
         else:
-            if n_open == len(room):
-                room, ids = np.concatenate([room, np.ones_like(room)]), np.concatenate([ids, np.zeros_like(ids)])
-            at, room[n_open], ids[n_open] = n_open, 1.0, n_bins
+            if n_open == len(ids):
+                room, ids = np.concatenate([room, np.ones_like(room)], axis=1), np.concatenate([ids, np.zeros_like(ids)])
+            at, room[:, n_open], ids[n_open] = n_open, 1.0, n_bins
             n_open, n_bins = n_open + 1, n_bins + 1
-        bins[i], offsets[i] = ids[at], round((1 - room[at, 0]) * capacity[0])
-        room[at] -= need
-        if room[at, 0] * capacity[0] < least - 0.5:  # nothing fits any more: the last open bin takes its row
+        bins[i], offsets[i] = ids[at], round((1 - room[0, at]) * capacity[0])
+        room[:, at] -= need
+        if room[0, at] < least - tiny:  # nothing fits any more: the last open bin takes its place
             n_open -= 1
-            room[at], ids[at] = room[n_open], ids[n_open]
+            room[:, at], ids[at] = room[:, n_open], ids[n_open]
     return bins, offsets
 
 

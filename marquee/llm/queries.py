@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm.benchmark_overlap import find_overlap
+from marquee.llm.fingerprints import compare_with_edit
+from marquee.llm.language import identify_language
+from marquee.llm.line_spread import remove_boilerplate
 from marquee.llm.packing import pack_documents
+from marquee.llm.quality import score_quality
 from marquee.llm.token_counts import count_tokens
 
 
@@ -26,3 +30,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document also stands in a benchmark item, by windows of ten words."""
     return find_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document and its probability."""
+    return identify_language(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labelled ones."""
+    return score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, compared with each other and the next document."""
+    return compare_with_edit(_table(spark, data_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that stand on many sites."""
+    return remove_boilerplate(_table(spark, data_dir, "documents"))

@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Latin-1 characters by Unicode class: letters, numbers, white space.
@@ -70,8 +71,24 @@ class LowerWords:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             self.special = [t["content"] for t in json.load(f)["added_tokens"]]
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode strings that aren't known yet; words with and without punctuation after them share their work."""
+        cores = {s: core for s in new if (core := s.rstrip(".,;:!?")).isalpha()}
+        words = list(set(cores.values()).difference(self.known))
+        if words:  # all words in one call; each ends with a token that says so
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            raw = ids.tobytes()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        rest = list(({s[len(core) :] for s, core in cores.items()} | new.difference(cores)).difference(self.known))
+        self.known.update(zip(rest, self._encode(rest)))
+        self.known.update((s, self.known[core] + self.known[s[len(core) :]]) for s, core in cores.items())
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -81,8 +98,7 @@ class LowerWords:
         words = [t.lower().split() if ok else None for t, ok in zip(texts, plain)]
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        new = list(set().union(*(w for w in words if w)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*(w for w in words if w)).difference(self.known))
         get = self.known.__getitem__
         return [self._encode([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
 
