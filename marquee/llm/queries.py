@@ -8,6 +8,7 @@ from marquee.llm.benchmark_overlap import find_overlap
 from marquee.llm.fingerprints import compare_with_edit
 from marquee.llm.language import identify_language
 from marquee.llm.line_spread import remove_boilerplate
+from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.quality import score_quality
 from marquee.llm.token_counts import count_tokens
@@ -50,3 +51,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that stand on many sites."""
     return remove_boilerplate(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by shingles of four words."""
+    return near_duplicates(_table(spark, data_dir, "documents"), words=4).drop("_hash")
