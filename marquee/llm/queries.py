@@ -11,6 +11,7 @@ from marquee.llm.line_spread import remove_boilerplate
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.quality import score_quality
+from marquee.llm.repeated_text import remove_repeats
 from marquee.llm.token_counts import count_tokens
 
 
@@ -56,3 +57,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by shingles of four words."""
     return near_duplicates(_table(spark, data_dir, "documents"), words=4).drop("_hash")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return remove_repeats(_table(spark, data_dir, "documents"))
