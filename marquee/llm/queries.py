@@ -10,6 +10,7 @@ from marquee.llm.language import identify_language
 from marquee.llm.line_spread import remove_boilerplate
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack_documents
+from marquee.llm.personal_data import find_personal_data
 from marquee.llm.quality import score_quality
 from marquee.llm.repeated_text import remove_repeats
 from marquee.llm.token_counts import count_tokens
@@ -62,3 +63,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere too."""
     return remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return find_personal_data(_table(spark, data_dir, "documents"))
