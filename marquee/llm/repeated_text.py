@@ -50,7 +50,7 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Repeated strings among snippets: ``_row``, ``_sha`` and the bytes ``_start`` to ``_end`` that they cover.
+    """Repeated strings among snippets: ``_row``, ``_id`` and the bytes ``_start`` to ``_end`` that they cover.
 
     Where the snippets' anchor is split over several blocks (``_split``), each different string also
     comes once with its digest, to be matched with the other blocks.
@@ -80,38 +80,43 @@ def repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
     out, runs = [], []
     for k, (at, count) in enumerate(zip(base.tolist(), strings.tolist())):
         flags = np.ones(count, np.int8) if several[k] else repeated[at : at + count].astype(np.int8)
-        runs.append(np.flatnonzero(np.diff(flags, prepend=0, append=0)).reshape(-1, 2).tolist())
-    rows = list(zip(ids.tolist(), group["_row"].tolist(), group["_sha"].tolist(), group["_first"].tolist()))
-    for k, row, sha, first in rows:
-        out += [(row, sha, first + a, first + b - 1 + length, None) for a, b in runs[k]]
+        runs.append(np.flatnonzero(np.diff(flags, prepend=0, append=0)).retext_idpe(-1, 2).tolist())
+    rows = list(zip(ids.tolist(), group["_row"].tolist(), group["_id"].tolist(), group["_first"].tolist()))
+    for k, row, text_id, first in rows:
+        out += [(row, text_id, first + a, first + b - 1 + length, None) for a, b in runs[k]]
     if group["_split"].any():
         new = np.ones(len(starts), bool)
         new[near + 1] = False
-        member = {k: (row, sha, first) for k, row, sha, first in rows}
+        member = {k: (row, text_id, first) for k, row, text_id, first in rows}
         for at in starts[new].tolist():
             k = int(np.searchsorted(base, at, side="right")) - 1
-            row, sha, first = member[k]
+            row, text_id, first = member[k]
             begin = first + at - int(base[k])
-            out.append((row, sha, begin, begin + length, xxhash.xxh3_128_digest(view[at].tobytes())))
-    return pd.DataFrame(out, columns=["_row", "_sha", "_start", "_end", "_digest"])
+            out.append((row, text_id, begin, begin + length, xxhash.xxh3_128_digest(view[at].tobytes())))
+    return pd.DataFrame(out, columns=["_row", "_id", "_start", "_end", "_digest"])
 
 
-def _repeated_spans(source: DataFrame, rows: DataFrame, length: int) -> DataFrame:
-    """``_row``, ``_sha``, ``_start``, ``_end`` of repeats, with one text standing for all its copies."""
+def _shared_texts(source: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """``source`` rows that hold anchors found more than once, with these; one text stands for all its copies."""
     found = _anchor_rows(source, length)
     common = found.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("_anchor")
     shared = cut_lineage(found.join(common, "_anchor").join(rows.select("_row").distinct(), "_row", "left_semi"))
     again = shared.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1")
     places = shared.join(again, "_anchor").groupBy("_row").agg(F.collect_list(F.struct("_anchor", "_n", "_place")).alias("_places"))
+    return cut_lineage(source.join(places, "_row"))
+
+
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``_row``, ``_id``, ``_start``, ``_end`` of the repeats in the result of ``_shared_texts``."""
     snippet = f"substring(_bytes, int(_place >> 32) + 1, int((_place >> 16) & 65535) + {length})"
-    snippets = source.join(places, "_row").select("_row", "_sha", "_bytes", F.inline("_places")).select(
-        "_row", "_sha", "_anchor", "_n", F.expr("_place >> 32").alias("_first"), F.expr("_place & 65535").alias("_lead"), F.expr(snippet).alias("_snippet")
+    snippets = texts.select("_row", "_id", "_bytes", F.inline("_places")).select(
+        "_row", "_id", "_anchor", "_n", F.expr("_place >> 32").alias("_first"), F.expr("_place & 65535").alias("_lead"), F.expr(snippet).alias("_snippet")
     )
-    tasks = max(1, shared.count() // BLOCK)
+    tasks = max(1, texts.agg(F.sum(F.size("_places"))).first()[0] or 0) // BLOCK + 1
     block = F.pmod(F.xxhash64("_row", "_first"), F.ceil(F.col("_n") / BLOCK))
     task = F.when(F.col("_n") > BLOCK, F.xxhash64("_anchor", block)).otherwise(F.pmod("_anchor", F.lit(tasks)))
     dealt = snippets.withColumn("_task", task).withColumn("_split", F.col("_n") > BLOCK).drop("_n")
-    schema = "_row long, _sha string, _start long, _end long, _digest binary"
+    schema = "_row long, _id binary, _start long, _end long, _digest binary"
     spans = cut_lineage(dealt.groupBy("_task").applyInPandas(lambda group: repeats(group, length), schema))
     strings = spans.where("_digest is not null")
     met = strings.groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1").select("_digest")
@@ -134,8 +139,8 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out.append((sum(b - a for a, b in runs), len(runs), kept.hexdigest(), runs))
     columns = list(zip(*out)) or [()] * 4
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))]
-    arrays = [batch.column("_row"), batch.column("_sha"), *(pa.array(c, k) for c, k in zip(columns, kinds))]
-    return pa.RecordBatch.from_arrays(arrays, ["_row", "_sha", "n_removed", "n_spans", "kept_sha256", "removed"])
+    arrays = [batch.column("_row"), batch.column("_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+    return pa.RecordBatch.from_arrays(arrays, ["_row", "_id", "n_removed", "n_spans", "kept_sha256", "removed"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,19 +153,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     source = docs.select(F.col(key).alias("_key"), F.encode(body, "utf-8").alias("_bytes")).withColumn("_sha", F.sha2("_bytes", 256))
-    source = source.withColumn("_row", F.xxhash64("_key", "_sha"))
-    rows = cut_lineage(source.select("_key", "_row", "_sha", F.octet_length("_bytes").cast("long").alias("n_bytes")))
-    copies = rows.groupBy("_sha").agg(F.min("_row").alias("_row"), F.count("*").alias("_copies"))
-    spans = _repeated_spans(source.select("_row", "_sha", "_bytes"), copies, length)
-    lists = spans.groupBy("_row", "_sha").agg(F.collect_list(F.struct("_start", "_end")).alias("_spans"))
-    single = lists.join(copies.where("_copies = 1").select("_row", "_sha"), ["_row", "_sha"], "left_semi")
-    texts = source.select("_row", "_sha", "_bytes").join(single, ["_row", "_sha"])
-    schema = "_row long, _sha string, n_removed long, n_spans long, kept_sha256 string, removed array<array<bigint>>"
-    cut = map_texts(texts, _cut, schema, "_bytes")
+    source = source.withColumns({"_row": F.xxhash64("_key", "_sha"), "_id": F.unhex(F.substring("_sha", 1, 32))})
+    rows = cut_lineage(source.select("_key", "_row", "_id", "_sha", F.octet_length("_bytes").cast("long").alias("n_bytes")))
+    copies = rows.groupBy("_id").agg(F.min("_row").alias("_row"), F.count("*").alias("_copies"))
+    texts = _shared_texts(source.select("_row", "_id", "_bytes"), copies, length)
+    lists = _repeated_spans(texts, length).groupBy("_row", "_id").agg(F.collect_list(F.struct("_start", "_end")).alias("_spans"))
+    single = lists.join(copies.where("_copies = 1").select("_row", "_id"), ["_row", "_id"], "left_semi")
+    schema = "_row long, _id binary, n_removed long, n_spans long, kept_sha256 string, removed array<array<bigint>>"
+    cut = map_texts(texts.drop("_places").join(single, ["_row", "_id"]), _cut, schema, "_bytes")
     copied = (F.col("_copies") > 1) & (F.col("n_bytes") >= length)
     whole = F.array(F.array(F.lit(0).cast("long"), F.col("n_bytes")))
     pick = lambda all_, column, none: F.when(copied, all_).otherwise(F.coalesce(column, none))
-    return rows.join(copies.select("_sha", "_copies"), "_sha").join(cut.drop("_sha"), "_row", "left").select(
+    return rows.join(copies.select("_id", "_copies"), "_id").join(cut, ["_row", "_id"], "left").select(
         F.col("_key").alias(key),
         "n_bytes",
         pick(F.col("n_bytes"), "n_removed", F.lit(0)).alias("n_removed"),
