@@ -2,7 +2,7 @@
 
 A fingerprint is a short row of cells; each digest is folded into three of them.  Subtracting two
 fingerprints cancels what the documents share, and peeling the rest gives back exactly the digests
-that differ.  If too many differ for the cells, both are built anew with four times as many.
+that differ.  If too many differ for the cells, both are built anew with at least four times as many.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 CELLS = 24
 #: A paragraph ends at a line break; sentences of a paragraph count on their own.
 _BREAK = re.compile(r"\n+|(?<=[.!?])\s+")
-_SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)[:, None]
+_THIRDS = np.arange(3, dtype=np.uint64)[:, None]
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
+_ALL = (1 << 64) - 1
 
 
 def digests(text: str) -> np.ndarray:
@@ -36,9 +38,9 @@ def _check(keys: np.ndarray) -> np.ndarray:
 
 
 def _places(keys: np.ndarray, cells: int) -> np.ndarray:
-    """Three different cells for each key, one in each third of the row."""
-    third = cells // 3
-    return ((keys * _SPREAD[:, None]) >> np.uint64(33)).astype(np.int64) % third + third * np.arange(3)[:, None]
+    """Three different cells for each key, one in each third of the row: first those of the first third."""
+    third = np.uint64(cells // 3)
+    return (((keys * _SPREAD) >> np.uint64(33)) % third + third * _THIRDS).astype(np.int64).reshape(-1)
 
 
 def sketch(keys: np.ndarray, cells: int = CELLS) -> np.ndarray:
@@ -46,38 +48,39 @@ def sketch(keys: np.ndarray, cells: int = CELLS) -> np.ndarray:
     out = np.zeros((3, cells), np.uint64)
     at = _places(keys, cells)
     np.add.at(out[0], at, np.uint64(1))
-    np.bitwise_xor.at(out[1], at, np.broadcast_to(keys, at.shape))
-    np.bitwise_xor.at(out[2], at, np.broadcast_to(_check(keys), at.shape))
+    np.bitwise_xor.at(out[1], at, np.tile(keys, 3))
+    np.bitwise_xor.at(out[2], at, np.tile(_check(keys), 3))
     return out
 
 
 def peel(one: np.ndarray, other: np.ndarray) -> tuple[int, int] | None:
     """How many keys only the first and only the second sketch holds; None if they can't be recovered."""
-    rest = np.stack([one[0] - other[0], one[1] ^ other[1], one[2] ^ other[2]])
-    cells, only = rest.shape[1], [0, 0]
-    while rest.any():
-        sign = rest[0].astype(np.int64)
-        pure = np.flatnonzero((np.abs(sign) == 1) & (_check(rest[1]) == rest[2]))
-        if not len(pure):
-            return None
-        keys, first = np.unique(rest[1, pure], return_index=True)
-        sign = sign[pure[first]]
-        at = _places(keys, cells)
-        np.subtract.at(rest[0], at, np.broadcast_to(sign.astype(np.uint64), at.shape))
-        np.bitwise_xor.at(rest[1], at, np.broadcast_to(keys, at.shape))
-        np.bitwise_xor.at(rest[2], at, np.broadcast_to(_check(keys), at.shape))
-        only[0] += int((sign > 0).sum())
-        only[1] += int((sign < 0).sum())
-        if sum(only) > 2 * cells:
-            return None
-    return only[0], only[1]
+    counts, keys, checks = (one[0] - other[0]).astype(np.int64).tolist(), *(one[1:] ^ other[1:]).tolist()
+    third, first, second = len(counts) // 3, 0, 0
+    spreads = [(k * third, int(spread)) for k, spread in enumerate(_SPREAD[:, 0])]
+    pure = [at for at, count in enumerate(counts) if count in (1, -1)]
+    while pure and first + second <= len(counts):
+        at = pure.pop()
+        key, check, count = keys[at], checks[at], counts[at]
+        mixed = ((key ^ (key >> 29)) * int(_CHECK)) & _ALL
+        if count not in (1, -1) or mixed ^ (mixed >> 32) != check:
+            continue  # several keys are folded together here
+        first, second = first + (count > 0), second + (count < 0)
+        for base, spread in spreads:
+            at = base + ((key * spread & _ALL) >> 33) % third
+            counts[at] -= count
+            keys[at] ^= key
+            checks[at] ^= check
+            if counts[at] in (1, -1):
+                pure.append(at)
+    return None if any(counts) or any(keys) else (first, second)
 
 
 def likeness(a: np.ndarray, b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray) -> float:
     """Shared paragraphs over all paragraphs of two documents, from their sketches; 1 if both are empty."""
     cells = sketch_a.shape[1]
     while (only := peel(sketch_a, sketch_b)) is None:
-        cells *= 4
+        cells = max(4 * cells, 3 * ((len(a) + len(b)) // 2))
         sketch_a, sketch_b = sketch(a, cells), sketch(b, cells)
     union = len(b) + only[0]
     return (len(a) - only[0]) / union if union else 1.0
