@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from marquee.functions.text import strip_quotes
 
 # A price after trimming spaces: optional minus, ASCII digits, optionally '.' and one or two digits.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 PRICE_TYPE = T.DecimalType(18, 2)
 

@@ -4,9 +4,8 @@ Training uses Spark ML's blocked ALS.  The fitted factors are exported as plain
 ``(id, features array<double>)``; scores are always the double-precision dot product of the
 stored vectors, so every number can be recomputed from the tables alone.
 
-Top-k lists for many viewers come from ALS's blocked top-k (it never materializes all viewer
-x film pairs); the candidates are re-scored in double precision and re-ranked with a
-deterministic tie-break on film id.  Cosine neighbours of a few query films use the query
+Top-k lists come from blocks of viewers and films that meet in one task each and keep k films
+per viewer, exactly and with ties by film id; no viewer x film table is ever made.  Cosine neighbours of a few query films use the query
 vectors as literals in one projection over the film table -- no join at all.
 """
 
@@ -15,7 +14,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,27 +29,17 @@ RANK = 50
 ITERATIONS = 10
 REG = 0.01
 SEED = 42
-# Extra candidates asked from the blocked float32 top-k before exact re-ranking, so that
-# near-ties at the cut-off are decided in double precision.
-RERANK_MARGIN = 10
 INT_MAX = 2**31 - 1
 MAX_BLOCKS = 200
 
 
 @dataclass
 class FactorModel:
-    """Fitted factors: ``viewers`` and ``films`` as (id, features array<double>).
-
-    When the ids did not fit ALS's 32-bit ids, ``viewer_index`` and ``film_index`` hold the
-    (id, idx) maps the model was trained with; ``als`` then speaks in those indexes.
-    """
+    """Fitted factors: ``viewers`` and ``films`` as (id, features array<double>)."""
 
     viewers: DataFrame
     films: DataFrame
-    als: ALSModel | None
     rank: int
-    viewer_index: DataFrame | None = None
-    film_index: DataFrame | None = None
 
 
 def _ids_fit(ratings: DataFrame) -> bool:
@@ -73,7 +64,7 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     if data.isEmpty():
         # nothing to fit: empty factor tables, and every downstream result is empty too
         empty = spark.createDataFrame([], "id long, features array<double>")
-        return FactorModel(empty, empty, None, rank)
+        return FactorModel(empty, empty, rank)
     vmap = fmap = None
     if not _ids_fit(data):
         vmap = dense_index(data, "viewer_id", "vidx")
@@ -103,7 +94,7 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
     if vmap is not None:
         viewers = viewers.join(vmap, viewers["id"] == vmap["vidx"]).select(F.col("viewer_id").alias("id"), "features")
         films = films.join(fmap, films["id"] == fmap["fidx"]).select(F.col("film_id").alias("id"), "features")
-    return FactorModel(viewers, films, model, rank, vmap, fmap)
+    return FactorModel(viewers, films, rank)
 
 
 def factor_table(model: FactorModel) -> DataFrame:
@@ -127,47 +118,58 @@ def predict_pairs(pairs: DataFrame, viewers: DataFrame, films: DataFrame, rank:
     return joined.withColumn("prediction", product).drop("_vf", "_ff")
 
 
-def _rescore(recs: DataFrame, model: FactorModel, k: int) -> DataFrame:
-    """Exact double-precision scores and ranks of ALS's candidate lists.
+RECS_SCHEMA = "viewer_id long, rank int, film_id long, score double"
+# Viewers and films that meet in one task; each pair of blocks is one matrix product.
+VIEWERS_PER_BLOCK = 4096
+FILMS_PER_BLOCK = 4096
 
-    The viewer vector is attached once per viewer row (before the candidates are exploded),
-    then each candidate meets its film vector; the score is an unrolled dot product.
-    """
-    v = model.viewers.select(F.col("id").alias("viewer_id"), F.col("features").alias("_vf"))
-    recs = recs.select(F.col("viewer_id").cast("long").alias("viewer_id"), "recommendations")
-    if model.viewer_index is not None:
-        recs = recs.withColumnRenamed("viewer_id", "vidx").join(model.viewer_index, "vidx").drop("vidx")
-    per_viewer = recs.join(v, "viewer_id")
-    cand = per_viewer.select("viewer_id", "_vf", F.explode("recommendations.film_id").alias("film_id"))
-    cand = cand.withColumn("film_id", F.col("film_id").cast("long"))
-    if model.film_index is not None:
-        cand = cand.withColumnRenamed("film_id", "fidx").join(model.film_index, "fidx").drop("fidx")
-    f = model.films.select(F.col("id").alias("film_id"), F.col("features").alias("_ff"))
-    scored = cand.join(f, "film_id").select("viewer_id", "film_id", dot_fixed("_vf", "_ff", model.rank).alias("score"))
-    return top_k_per_group(scored, ["viewer_id"], [F.desc("score"), F.asc("film_id")], k).select("viewer_id", "rank", "film_id", "score")
 
+def _best_in_cell(viewers: pd.DataFrame, films: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best films of one film block for each viewer of one viewer block, ties by film id.
 
-RECS_SCHEMA = "viewer_id long, rank int, film_id long, score double"
+    A matrix product finds the films that can be among the best, with room for its rounding;
+    their scores are then summed in the order of the factors, so equal vectors score equally.
+    """
+    if viewers.empty or films.empty:
+        return pd.DataFrame(columns=["viewer_id", "film_id", "score"])
+    v, f = np.stack(viewers["features"]).astype(float), np.stack(films["features"]).astype(float)
+    rough = v @ f.T
+    cut = np.partition(rough, -min(k, len(f)), axis=1)[:, -min(k, len(f))]
+    room = 1e-12 * v.shape[1] * np.abs(v).max(axis=1) * np.abs(f).max() + 1e-300
+    row, col = np.nonzero(rough >= (cut - room)[:, None])
+    score = np.zeros(len(row))
+    for j in range(v.shape[1]):
+        score += v[row, j] * f[col, j]
+    found = pd.DataFrame({"viewer_id": viewers["id"].to_numpy()[row], "film_id": films["id"].to_numpy()[col], "score": score})
+    return found.sort_values(["viewer_id", "score", "film_id"], ascending=[True, False, True]).groupby("viewer_id").head(k)
+
+
+def best_films(viewers: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """Exact top k films of every viewer from factor tables (id, features): viewer_id, rank, film_id, score.
+
+    Works on any factor tables, freshly trained or read back.  Viewer and film blocks meet once
+    each; a cell keeps k films per viewer, and the lists are merged per viewer.
+    """
+    v_blocks = max(1, -(-viewers.count() // VIEWERS_PER_BLOCK))
+    f_blocks = max(1, -(-films.count() // FILMS_PER_BLOCK))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = viewers.select("id", "features", block(v_blocks).alias("vb")).withColumn("fb", every(f_blocks))
+    right = films.select("id", "features", block(f_blocks).alias("fb")).withColumn("vb", every(v_blocks))
+    cells = left.groupBy("vb", "fb").cogroup(right.groupBy("vb", "fb"))
+    best = cells.applyInPandas(lambda v, f: _best_in_cell(v, f, k), "viewer_id long, film_id long, score double")
+    return top_k_per_group(best, ["viewer_id"], [F.desc("score"), F.asc("film_id")], k).select("viewer_id", "rank", "film_id", "score")
 
 
 def recommend_all(model: FactorModel, k: int = 10) -> DataFrame:
     """Top k films for every viewer with factors: viewer_id, rank, film_id, score."""
-    if model.als is None:
-        return model.viewers.sparkSession.createDataFrame([], RECS_SCHEMA)
-    recs = model.als.recommendForAllUsers(k + RERANK_MARGIN)
-    return _rescore(recs, model, k)
+    return best_films(model.viewers, model.films, k)
 
 
 def recommend_for(model: FactorModel, viewer_ids: DataFrame, k: int = 10) -> DataFrame:
     """Top k films for the given viewers (column ``viewer_id``); unknown viewers give no rows."""
-    if model.als is None:
-        return viewer_ids.sparkSession.createDataFrame([], RECS_SCHEMA)
-    users = viewer_ids.select("viewer_id").distinct()
-    if model.viewer_index is not None:
-        users = users.join(model.viewer_index, "viewer_id").select(F.col("vidx").alias("viewer_id"))
-    users = users.select(F.col("viewer_id").cast("int").alias("viewer_id"))
-    recs = model.als.recommendForUserSubset(users, k + RERANK_MARGIN)
-    return _rescore(recs, model, k)
+    wanted = viewer_ids.select(F.col("viewer_id").alias("id")).distinct()
+    return best_films(model.viewers.join(wanted, "id", "left_semi"), model.films, k)
 
 
 def cosine_to_queries(films: DataFrame, queries: Sequence[tuple[int, Sequence[float]]], k: int = 10, include_self: bool = False) -> DataFrame:

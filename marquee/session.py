@@ -32,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (it has to be storage every executor can reach).  Only a
-    local-mode session without the setting gets a fresh folder of its own, which is then
-    recorded in the session so later calls agree.
+    local-mode session without the setting gets a fresh folder of its own; the context keeps it,
+    so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -43,7 +43,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage before running iterative jobs"
             )
         root = tempfile.mkdtemp(prefix="marquee-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
+    fs, at, _ = _fs(spark, path)
+    return fs.exists(at)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Sequence numbers of the committed snapshots under ``root``, ascending."""
     fs, path, jvm = _fs(spark, root)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import clean_title, release_year, single_space_tokens, word_tokens
 from marquee.functions.time import hour_of_day, time_of_day
-from marquee.functions.values import clip_negative, parse_features
+from marquee.functions.values import clip_negative, parse_features, parse_price
 from marquee.functions.vectors import cosine, dot, l2_norm, one_hot
 
 
@@ -72,3 +72,8 @@ def test_feature_parsing_and_vectors(spark):
 def test_one_hot(spark):
     df = spark.createDataFrame([(2,), (None,), (0,)], "i int")
     assert [r[0] for r in df.select(one_hot(F.col("i"), 3)).collect()] == [[0.0, 0.0, 1.0], [0.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
+
+
+def test_price_with_line_break_is_invalid(spark):
+    rows = spark.createDataFrame([("12.50",), (" 12.50 ",), ("12.50\n",), ("12.50\r",), ("12.50\r\n",)], "p string")
+    assert [r[0] for r in rows.select(parse_price("p").isNotNull()).collect()] == [True, True, False, False, False]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt, recommend as rc
+from marquee.operators.recommend import best_films
 from marquee.plans import recommender
 from tests import plain_impl as ref
 from tests.conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
@@ -155,3 +156,16 @@ def test_large_ids_are_indexed_for_training(spark):
     some = spark.createDataFrame([(big + 1,), (big + 2,), (5,)], "viewer_id long")
     sub = rc.recommend_for(model, some, 3).collect()
     assert {r.viewer_id for r in sub} <= {big + 1, big + 2}
+
+
+def test_ties_go_by_film_id_and_saved_factors_serve(spark, tmp_path):
+    # made-up factors: 60 films share one vector, so their scores tie for every viewer
+    viewers = [(i, [0.1 * i, 0.3, -0.2]) for i in range(1, 8)]
+    films = [(i, [0.7, 0.1, 0.9]) for i in range(60, 0, -1)] + [(99, [-5.0, -5.0, 0.0])]
+    v = spark.createDataFrame(viewers, "id long, features array<double>")
+    f = spark.createDataFrame(films, "id long, features array<double>")
+    v.write.parquet(str(tmp_path / "v"))
+    f.write.parquet(str(tmp_path / "f"))
+    expected = sorted((u, r, r) for u, _ in viewers for r in range(1, 11))
+    for a, b in ((v, f), (spark.read.parquet(str(tmp_path / "v")), spark.read.parquet(str(tmp_path / "f")))):
+        assert sorted(tuple(x)[:3] for x in best_films(a, b).collect()) == expected

@@ -16,11 +16,11 @@ def write(text: str) -> str:
 
 def test_read_purchases(spark):
     # made-up purchase lines
-    df = read_purchases(spark, write("John,iPhone Cover,9.99\nJohn,Headphones,5.49\nJack,iPhone Cover,9.99\nJill,Samsung Galaxy Cover,8.95\nBob,iPad Cover,5.49\n"))
+    df = read_purchases(spark, write("Mira,Desk Lamp,18.40\nMira,Tea Towel,3.25\nOtto,Desk Lamp,18.40\nPia,Wool Socks,7.10\n"))
     rows = df.collect()
-    assert len(rows) == 5
-    assert sum(r.price for r in rows) == Decimal("39.91")
-    assert rows[0].user_id == "John" and rows[1].product == "Headphones"
+    assert len(rows) == 4
+    assert sum(r.price for r in rows) == Decimal("47.15")
+    assert rows[0].user_id == "Mira" and rows[1].product == "Tea Towel"
 
 
 def test_read_users_items_ratings(spark):
@@ -29,8 +29,9 @@ def test_read_users_items_ratings(spark):
     items = read_items(spark, write("1|Toy Story (1995)|01-Jan-1995||http://x|0|1\n267|unknown||||\n")).collect()
     assert (items[0].item_id, items[0].title, items[0].release_date) == (1, "Toy Story (1995)", "01-Jan-1995")
     assert items[1].release_date == ""
-    ratings = read_ratings(spark, write("196\t242\t3\t881250949\n")).first()
-    assert tuple(ratings) == (196, 242, 3.0, 881250949)
+    # made-up rating line
+    ratings = read_ratings(spark, write("71\t9\t4\t1640995200\n")).first()
+    assert tuple(ratings) == (71, 9, 4.0, 1640995200)
 
 
 def test_read_labeled_tsv_with_header(spark):
