@@ -106,6 +106,8 @@ class Network:
         """Language probabilities of each text: the mean over its steps; zeros for an empty text."""
         data, owner, used = segments(texts)
         total = np.zeros((len(texts), len(self.languages)))
+        if not self.languages:
+            return total
         for a in range(0, len(data), 2048):
             logits, _ = self.forward(data[a : a + 2048])
             p = np.exp(logits - logits.max(axis=2, keepdims=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts, strings
 from marquee.llm.samples import held_out, per_label, window
-from marquee.llm.vocabulary import MOST_WORDS
+from marquee.llm.vocabulary import use_cache
 
 BITS = 20
 _RUNS = re.compile(r"(.)\1+")
@@ -37,8 +37,7 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Features are words, word shapes and pairs of neighbours of either kind.  A pair hashes to the
     exclusive or of its members, so a repeated word gives the same feature whatever the word is.
     """
-    if len(_hasher) > MOST_WORDS:
-        _hasher.clear()
+    use_cache(_hasher)
     words = [t.split() for t in texts]
     sizes = np.array([len(w) for w in words], np.int64)
     both = np.fromiter((_hasher[x] for w in words for x in w), np.uint64, int(sizes.sum()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from marquee.llm.vocabulary import MOST_WORDS
+from marquee.llm.vocabulary import use_cache
 
 REGISTERS = 60
 MANTISSA_BITS = 10
@@ -29,8 +29,7 @@ def split_words(text: str) -> list[bytes]:
 
 def shingle_sets(texts: list[list[bytes]], words: int) -> list[np.ndarray]:
     """The distinct shingles of each text, sorted; a shorter text is one shingle, an empty one none."""
-    if len(_known) > MOST_WORDS:
-        _known.clear()
+    use_cache(_known)
     sizes = np.array([len(t) for t in texts], np.int64)
     one = np.fromiter((_known[w] for t in texts for w in t), np.uint64, int(sizes.sum()))
     ends = np.cumsum(sizes)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts, strings
-from marquee.llm.vocabulary import MOST_WORDS, ByteWords, tokenizer_path
+from marquee.llm.vocabulary import MOST_WORDS, ByteWords, tokenizer_path, use_cache
 
 
 @functools.lru_cache(maxsize=1)
@@ -98,8 +98,7 @@ class PrefixCounts:
         try:
             return sum(map(totals.__getitem__, words))
         except KeyError:
-            if len(totals) > MOST_WORDS:
-                totals.clear()
+            use_cache(totals)
             for w in set(words).difference(totals):
                 totals[w] = self.word(w)[-1]
             return sum(map(totals.__getitem__, words))

@@ -26,6 +26,18 @@ ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 MOST_WORDS = 700_000
 
 
+_caches: list[dict] = []
+
+
+def use_cache(cache: dict) -> None:
+    """Call before filling a word cache: empties it when full, and those of other operators, so a worker holds one."""
+    if not any(c is cache for c in _caches):
+        _caches.append(cache)
+    for other in _caches:
+        if other is not cache or len(cache) > MOST_WORDS:
+            other.clear()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -65,12 +77,13 @@ class LowerWords:
     """The lower-casing vocabulary, which drops white space: text between spaces is encoded alone."""
 
     #: What ``str.split`` takes for white space and the tokenizer doesn't.
-    separators = re.compile("[\x1c-\x1f]")
+    separators = "\x1c\x1d\x1e\x1f"
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             self.special = [t["content"] for t in json.load(f)["added_tokens"]]
+        self.apart = [*self.special, *self.separators]
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
@@ -94,10 +107,9 @@ class LowerWords:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers, without added special tokens."""
-        plain = [is_latin(t) and not self.separators.search(t) and not any(s in t for s in self.special) for t in texts]
+        plain = [is_latin(t) and not any(s in t for s in self.apart) for t in texts]
         words = [t.lower().split() if ok else None for t, ok in zip(texts, plain)]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
+        use_cache(self.known)
         self._learn(set().union(*(w for w in words if w)).difference(self.known))
         get = self.known.__getitem__
         return [self._encode([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
