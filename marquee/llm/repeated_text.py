@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts
 from marquee.llm.suffixes import Prefixes, anchors, sort_suffixes
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, scratch_path
 
 #: Snippets that are sorted together; also the largest block of one anchor.
 BLOCK = 2000
@@ -103,7 +103,9 @@ def _shared_texts(source: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     shared = cut_lineage(found.join(common, "_anchor").join(rows.select("_row").distinct(), "_row", "left_semi"))
     again = shared.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1")
     places = shared.join(again, "_anchor").groupBy("_row").agg(F.collect_list(F.struct("_anchor", "_n", "_place")).alias("_places"))
-    return cut_lineage(source.join(places, "_row"))
+    path = scratch_path(source.sparkSession, "repeated-text")  # compressed, unlike a checkpoint
+    source.join(places, "_row").write.option("compression", "zstd").parquet(path)
+    return source.sparkSession.read.parquet(path)
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
