@@ -12,7 +12,6 @@ import functools
 import json
 import os
 import re
-from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -74,45 +73,37 @@ class ByteWords:
 
 
 class LowerWords:
-    """The lower-casing vocabulary, which drops white space: text between spaces is encoded alone."""
+    """The lower-casing vocabulary, which drops white space and encodes each word on its own."""
 
-    #: What ``str.split`` takes for white space and the tokenizer doesn't.
-    separators = "\x1c\x1d\x1e\x1f"
+    pattern = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:[stmd]|re|ve|ll)|[^{SPACES}{LETTERS}{NUMBERS}]+")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             self.special = [t["content"] for t in json.load(f)["added_tokens"]]
-        self.apart = [*self.special, *self.separators]
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode strings that aren't known yet; words with and without punctuation after them share their work."""
-        cores = {s: core for s in new if (core := s.rstrip(".,;:!?")).isalpha()}
-        words = list(set(cores.values()).difference(self.known))
-        if words:  # all words in one call; each ends with a token that says so
-            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            raw = ids.tobytes()
-            self.known.update((w, raw[a:b]) for w, a, b in zip(words, [0, *ends], ends))
-        rest = list(({s[len(core) :] for s, core in cores.items()} | new.difference(cores)).difference(self.known))
-        self.known.update(zip(rest, self._encode(rest)))
-        self.known.update((s, self.known[core] + self.known[s[len(core) :]]) for s, core in cores.items())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call; each ends with a token that says so."""
+        ids = self._ids(" ".join(words))
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        self.known.update((w, raw[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers, without added special tokens."""
-        plain = [is_latin(t) and not any(s in t for s in self.apart) for t in texts]
-        words = [t.lower().split() if ok else None for t, ok in zip(texts, plain)]
+        plain = [is_latin(t) and not any(s in t for s in self.special) for t in texts]
+        words = [self.pattern.findall(t.lower()) if ok else None for t, ok in zip(texts, plain)]
         use_cache(self.known)
-        self._learn(set().union(*(w for w in words if w)).difference(self.known))
+        self._learn(list(set().union(*(w for w in words if w)).difference(self.known)))
         get = self.known.__getitem__
-        return [self._encode([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
+        return [self._ids(t).tobytes() if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
 
 
 @functools.lru_cache(maxsize=4)
