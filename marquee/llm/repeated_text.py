@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts
 from marquee.llm.suffixes import Prefixes, anchors, sort_suffixes
-from marquee.session import cut_lineage, scratch_path
+from marquee.session import scratch_path
 
 #: Snippets that are sorted together; also the largest block of one anchor.
 BLOCK = 2000
@@ -28,6 +28,13 @@ BLOCK = 2000
 PART = 4 << 20
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back; compressed, unlike a checkpoint."""
+    path = scratch_path(df.sparkSession, "repeated-text")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     """``_anchor``, ``_row`` and ``_place`` of every anchor.
 
@@ -100,12 +107,10 @@ def _shared_texts(source: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     """``source`` rows that hold anchors found more than once, with these; one text stands for all its copies."""
     found = _anchor_rows(source, length)
     common = found.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("_anchor")
-    shared = cut_lineage(found.join(common, "_anchor").join(rows.select("_row").distinct(), "_row", "left_semi"))
+    shared = _saved(found.join(common, "_anchor").join(rows.select("_row").distinct(), "_row", "left_semi"))
     again = shared.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1")
     places = shared.join(again, "_anchor").groupBy("_row").agg(F.collect_list(F.struct("_anchor", "_n", "_place")).alias("_places"))
-    path = scratch_path(source.sparkSession, "repeated-text")  # compressed, unlike a checkpoint
-    source.join(places, "_row").write.option("compression", "zstd").parquet(path)
-    return source.sparkSession.read.parquet(path)
+    return _saved(source.join(places, "_row"))
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -119,7 +124,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     task = F.when(F.col("_n") > BLOCK, F.xxhash64("_anchor", block)).otherwise(F.pmod("_anchor", F.lit(tasks)))
     dealt = snippets.withColumn("_task", task).withColumn("_split", F.col("_n") > BLOCK).drop("_n")
     schema = "_row long, _id binary, _start long, _end long, _digest binary"
-    spans = cut_lineage(dealt.groupBy("_task").applyInPandas(lambda group: repeats(group, length), schema))
+    spans = _saved(dealt.groupBy("_task").applyInPandas(lambda group: repeats(group, length), schema))
     strings = spans.where("_digest is not null")
     met = strings.groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1").select("_digest")
     return spans.where("_digest is null").unionByName(strings.join(met, "_digest", "left_semi")).drop("_digest")
@@ -156,7 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     source = docs.select(F.col(key).alias("_key"), F.encode(body, "utf-8").alias("_bytes")).withColumn("_sha", F.sha2("_bytes", 256))
     source = source.withColumns({"_row": F.xxhash64("_key", "_sha"), "_id": F.unhex(F.substring("_sha", 1, 32))})
-    rows = cut_lineage(source.select("_key", "_row", "_id", "_sha", F.octet_length("_bytes").cast("long").alias("n_bytes")))
+    rows = _saved(source.select("_key", "_row", "_id", "_sha", F.octet_length("_bytes").cast("long").alias("n_bytes")))
     copies = rows.groupBy("_id").agg(F.min("_row").alias("_row"), F.count("*").alias("_copies"))
     texts = _shared_texts(source.select("_row", "_id", "_bytes"), copies, length)
     lists = _repeated_spans(texts, length).groupBy("_row", "_id").agg(F.collect_list(F.struct("_start", "_end")).alias("_spans"))
