@@ -33,15 +33,16 @@ def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return sure.unionByName(exact.where(F.col("_sites") >= least_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, least_sites: int = 8, text: str = "text", site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, least_sites: int = 8, text: str = "text", site: str = "source", key: str = "doc_id") -> DataFrame:
     """The documents without lines that stand on ``least_sites`` or more sites; other columns unchanged.
 
     Each such line stays in one of its documents, picked by hash, so nothing vanishes from the
-    corpus and a page copied to many sites survives once.  Documents left without any text go;
-    texts that were null or blank before stay as they are.  Blank lines and lines of unknown sites
-    never count.  Rows that repeat with the same text and site are treated alike.
+    corpus and a page copied to many sites survives once, however many copies one site has.
+    Documents left without any text go; texts that were null or blank before stay as they are.
+    Blank lines and lines of unknown sites never count.  Documents are told apart by ``key``; rows
+    that repeat with the same key, text and site are treated alike.
     """
-    rows = docs.withColumn("_row", F.xxhash64(F.col(site), F.col(text)))
+    rows = docs.withColumn("_row", F.xxhash64(F.col(key), F.col(site), F.col(text)))
     lines = rows.select("_row", F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(F.split(text, "\n"), _line_hash))).alias("line"))
     lines = cut_lineage(lines.where("line is not null"))
     spread = spread_lines(lines, least_sites)

@@ -50,3 +50,12 @@ def test_common_lines_stay_once(spark):
     assert count["Common"] in (1, 2) and count["on few"] == sum(i % 12 < 3 for i in range(40))
     assert all(f"Own line {i}" in out[i] for i in range(40)) and out[90] is None and out[93] == ""
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_copied_page_stays_once(spark):
+    page = "First line of the page\nSecond line"
+    rows = [(i, page, f"s{i % 10}") for i in range(60)] + [(100 + i, f"Own line {i}\nSecond line", "s0") for i in range(5)]
+    out = [r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    assert sum("First line of the page" in t for t in out) == 1
+    assert sum("Second line" in t for t in out) == 1
+    assert all(any(f"Own line {i}" in t for t in out) for i in range(5))
