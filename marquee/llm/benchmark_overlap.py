@@ -10,10 +10,12 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,47 +180,57 @@ def _add_hits(shared, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, ["_key", "_text", "_hits", "_items", "n_words"])
 
 
+def _find_hits(shared: list[Broadcast], texts: list[list[bytes]]) -> tuple[dict[int, np.ndarray], dict[int, set[str]]]:
+    """Of each text with shared windows: its words in them, marked by 1 between two zeros, and the items that hold them."""
+    hits, items = {}, {}
+    for block in shared:
+        matcher = block.value
+        for i, text in enumerate(texts):
+            for start, end, holders in matcher.spans(text):
+                if i not in hits:
+                    hits[i], items[i] = np.zeros(len(text) + 2, np.int8), set()
+                hits[i][start + 1 : end + 1] = 1
+                items[i] |= holders
+    return hits, items
+
+
 def remove_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_share: float = 0.5, text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents without benchmark passages; all columns stay as they are but ``text``.
 
     Runs of words that lie in shared windows are cut out, from their first word to their last, and
     a line break takes their place; this repeats until nothing matches.  A document with more than
-    ``most_share`` of its words in such runs goes as a whole.  Null texts stay.
+    ``most_share`` of its words in such runs goes as a whole.  Null texts stay.  Each repetition
+    looks at the whole benchmark, so the result does not depend on the number of its blocks.
     """
-    clean = docs
-    for matcher in matchers(benchmark, window, item_key, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-        clean = map_texts(clean, functools.partial(_cut_hits, shared, most_share, text), docs.schema, text)
-    return clean
-
-
-def _cut_hits(shared, most_share: float, column: str, batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = [_without_hits(shared.value, t, most_share) for t in batch.column(column).to_pylist()]
+    shared = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, window, item_key, item_text)]
+    return map_texts(docs, functools.partial(_cut_hits, shared, most_share, text), docs.schema, text)
+
+
+def _cut_hits(shared: list[Broadcast], most_share: float, column: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = batch.column(column).to_pylist()
+    total, cut, keep = {}, Counter(), [True] * len(texts)
+    changed = [i for i, t in enumerate(texts) if t]
+    while changed:
+        found = [words(texts[i]) for i in changed]
+        total = total or dict(zip(changed, map(len, found)))
+        hits = {changed[at]: hit for at, hit in _find_hits(shared, found)[0].items()}
+        for i, hit in hits.items():
+            cut[i] += int(hit.sum())
+            keep[i] = cut[i] <= most_share * total[i]
+            if keep[i]:
+                texts[i] = _without_hits(texts[i], hit)
+        changed = [i for i in hits if keep[i]]
     at = batch.schema.get_field_index(column)
     field = batch.schema.field(at)
-    out = batch.set_column(at, field, pa.array([t if t is not False else None for t in texts], field.type))
-    return out.filter(pa.array([t is not False for t in texts]))
-
-
-def _without_hits(matcher: PassageMatcher, text: str | None, most_share: float) -> str | None | bool:
-    """The text without shared runs, or False if they hold too much of it."""
-    total = cut = 0
-    while text:
-        raw = text.encode("utf-8")
-        found = list(WORD.finditer(raw.lower()))
-        total = total or len(found)
-        hit = np.zeros(len(found) + 2, np.int8)
-        for start, end, _ in matcher.spans([m.group() for m in found]):
-            hit[start + 1 : end + 1] = 1
-        runs = np.flatnonzero(np.diff(hit)).reshape(-1, 2).tolist()
-        cut += sum(b - a for a, b in runs)
-        if not runs:
-            return text
-        if cut > most_share * total:
-            return False
-        kept, at = [], 0
-        for a, b in runs:
-            kept.append(raw[at : found[a].start()])
-            at = found[b - 1].end()
-        text = b"\n".join([*kept, raw[at:]]).decode("utf-8")
-    return text
+    return batch.set_column(at, field, pa.array(texts, field.type)).filter(pa.array(keep, pa.bool_()))
+
+
+def _without_hits(text: str, hit: np.ndarray) -> str:
+    """The text with a line break in place of each run of marked words."""
+    raw = text.encode("utf-8")
+    found = [m.span() for m in WORD.finditer(raw.lower())]
+    kept, at = [], 0
+    for a, b in np.flatnonzero(np.diff(hit)).reshape(-1, 2).tolist():
+        kept.append(raw[at : found[a][0]])
+        at = found[b - 1][1]
+    return b"\n".join([*kept, raw[at:]]).decode("utf-8")

@@ -56,6 +56,21 @@ def test_removal_leaves_no_window_and_clean_texts(spark):
     assert out[1] == "Own words before, \n! And many own words after it, enough to keep the rest of this text here as it was."
 
 
+def test_removal_is_the_same_with_several_blocks(spark, monkeypatch):
+    items = [[f"i{n}w{k}" for k in range(20)] for n in range(4)]
+    own = [f"own{k}" for k in range(60)]
+    rows = [(1, own[:20] + [w for item in items for w in item]),  # 80 % in four items
+            (2, own[:30] + items[0][:7] + items[3] + items[0][7:14] + own[30:]),  # 14 words close up after a cut
+            (3, own[:30] + items[3][:7] + items[0] + items[3][7:14] + own[30:]),
+            (4, own)]
+    d = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")
+    i = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string").coalesce(1)
+    for words in (b.BLOCK_WORDS, 20):
+        monkeypatch.setattr(b, "BLOCK_WORDS", words)
+        out = {r.doc_id: r.text.split() for r in b.remove_overlap(d, i).collect()}
+        assert out == {2: own, 3: own, 4: own}
+
+
 def test_empty_tables(spark):
     d = spark.createDataFrame([], "doc_id long, text string")
     i = spark.createDataFrame([], "item_id long, text string")
