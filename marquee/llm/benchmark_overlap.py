@@ -8,7 +8,8 @@ pass, whatever its length and place.
 from __future__ import annotations
 
 import functools
-import hashlib
+import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts
+from marquee.session import cut_lineage
 
 #: Runs of digits, letters and all characters beyond ASCII, in lower-cased UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: Words of one automaton; a larger benchmark is matched block by block.
+#: Words of one automaton; a larger benchmark is matched block by block, with one in memory at a time.
 BLOCK_WORDS = 200_000
 
 
@@ -120,18 +122,32 @@ class PassageMatcher:
                     above = self.link[above]
 
 
-def matchers(benchmark: DataFrame, window: int, key: str, text: str) -> Iterator[PassageMatcher]:
-    """One matcher for each block of items with about ``BLOCK_WORDS`` words, so memory stays bounded."""
-    block, size = [], 0
-    for name, item in benchmark.select(F.col(key).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        if name is not None:
-            block.append((name, words(item)))
-            size += len(block[-1][1])
-        if size >= BLOCK_WORDS:
-            yield PassageMatcher(block, window)
-            block, size = [], 0
-    if block:
-        yield PassageMatcher(block, window)
+def matchers(benchmark: DataFrame, window: int, key: str, text: str) -> list[Broadcast]:
+    """One pickled matcher for each block of items with about ``BLOCK_WORDS`` words.
+
+    Tasks build them, each from one block; the driver holds one at a time while it passes them on.
+    """
+    items = benchmark.select(F.col(key).cast("string").alias("name"), F.col(text).cast("string").alias("text")).where("name is not null").distinct()
+    size = items.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")))).first()[0]
+    blocks = math.ceil((size or 0) / BLOCK_WORDS)
+    if not blocks:
+        return []
+
+    def build(block: pa.Table) -> pa.Table:
+        named = zip(block.column("name").to_pylist(), block.column("text").to_pylist())
+        matcher = PassageMatcher([(name, words(item)) for name, item in named], window)
+        return pa.table({"matcher": pa.array([pickle.dumps(matcher)], pa.binary())})
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks))).repartition(blocks, "block")
+    built = cut_lineage(dealt.groupBy("block").applyInArrow(build, "matcher binary"))
+    return [benchmark.sparkSession.sparkContext.broadcast(row.matcher) for row in built.toLocalIterator()]
+
+
+@functools.lru_cache(maxsize=1)
+def _load(block: Broadcast) -> PassageMatcher:
+    """The matcher of a block, read from the worker's disk; only the last one stays in memory."""
+    path = getattr(block, "_path", None)  # ``value`` would keep every block
+    return pickle.loads(block.load_from_path(path) if path else block.value)
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -143,48 +159,36 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: s
     """
     source = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
     kind = source.schema["_key"].dataType.simpleString()
-    found = source.withColumns({"_hits": F.array().cast("array<int>"), "_items": F.array().cast("array<string>"), "n_words": F.lit(0).cast("long")})
-    for matcher in matchers(benchmark, window, item_key, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-        found = map_texts(found, functools.partial(_add_hits, shared), f"_key {kind}, _text string, _hits array<int>, _items array<string>, n_words long", "_text")
-    items = F.array_sort(F.array_distinct("_items"))
-    hits = F.size(F.array_distinct("_hits")).cast("long")
+    shared = matchers(benchmark, window, item_key, item_text)
+    found = map_texts(source, functools.partial(_count_hits, shared), f"_key {kind}, n_words long, n_hit long, _items array<string>", "_text")
+    items = F.array_sort("_items")
     return found.select(
         F.col("_key").alias(key),
         "n_words",
-        hits.alias("n_hit"),
+        "n_hit",
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        (hits > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
-def _add_hits(shared, batch: pa.RecordBatch) -> pa.RecordBatch:
-    counts, hits, items = [], [], []
-    for text in batch.column("_text").to_pylist():
-        text_words, hit, names = words(text), set(), set()
-        for start, end, holders in shared.value.spans(text_words):
-            hit.update(range(start, end))
-            names |= holders
-        counts.append(len(text_words))
-        hits.append(sorted(hit))
-        items.append(sorted(names))
-    old_hits, old_items = batch.column("_hits").to_pylist(), batch.column("_items").to_pylist()
+def _count_hits(shared: list[Broadcast], batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = [words(t) for t in batch.column("_text").to_pylist()]
+    hits, items = _find_hits(shared, texts)
     arrays = [
         batch.column("_key"),
-        batch.column("_text"),
-        pa.array([a + b for a, b in zip(old_hits, hits)], pa.list_(pa.int32())),
-        pa.array([a + b for a, b in zip(old_items, items)], pa.list_(pa.string())),
-        pa.array(counts, pa.int64()),
+        pa.array([len(t) for t in texts], pa.int64()),
+        pa.array([int(hits[i].sum()) if i in hits else 0 for i in range(len(texts))], pa.int64()),
+        pa.array([list(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
     ]
-    return pa.RecordBatch.from_arrays(arrays, ["_key", "_text", "_hits", "_items", "n_words"])
+    return pa.RecordBatch.from_arrays(arrays, ["_key", "n_words", "n_hit", "_items"])
 
 
 def _find_hits(shared: list[Broadcast], texts: list[list[bytes]]) -> tuple[dict[int, np.ndarray], dict[int, set[str]]]:
     """Of each text with shared windows: its words in them, marked by 1 between two zeros, and the items that hold them."""
     hits, items = {}, {}
     for block in shared:
-        matcher = block.value
+        matcher = _load(block)
         for i, text in enumerate(texts):
             for start, end, holders in matcher.spans(text):
                 if i not in hits:
@@ -202,7 +206,7 @@ def remove_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, most
     ``most_share`` of its words in such runs goes as a whole.  Null texts stay.  Each repetition
     looks at the whole benchmark, so the result does not depend on the number of its blocks.
     """
-    shared = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, window, item_key, item_text)]
+    shared = matchers(benchmark, window, item_key, item_text)
     return map_texts(docs, functools.partial(_cut_hits, shared, most_share, text), docs.schema, text)
 
 

@@ -45,6 +45,16 @@ def test_counts_equal_plain_search(spark, monkeypatch):
     assert sorted(map(tuple, b.find_overlap(d, i).collect()), key=repr) == expected
 
 
+def test_all_blocks_share_one_pass_over_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(b, "BLOCK_WORDS", 30)
+    docs, items = made_up(2)
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    i = spark.createDataFrame(items, "item_id long, text string")
+    assert len(b.matchers(i, 10, "item_id", "text")) > 2
+    for out in (b.find_overlap(d, i), b.remove_overlap(d, i)):
+        assert out._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_removal_leaves_no_window_and_clean_texts(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     rows = [(1, f"Own words before, {passage}! And many own words after it, enough to keep the rest of this text here as it was."),
