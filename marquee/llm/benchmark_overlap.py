@@ -40,7 +40,7 @@ class PassageMatcher:
     A window is ``window`` consecutive words of an item, or the whole item if it is shorter.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.window = window
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -51,8 +51,8 @@ class PassageMatcher:
             for word in item:
                 last = self._extend(last, word)
         self.shortest = min((min(len(i), window) for _, i in coded), default=window)
-        self.holders: dict[int, set[str]] = {}  # items with the window that a state holds
-        self.short: dict[int, list[tuple[int, str]]] = {}  # whole short items in a state: words, name
+        self.holders: dict[int, set[str | None]] = {}  # items with the window that a state holds
+        self.short: dict[int, list[tuple[int, str | None]]] = {}  # whole short items in a state: words, name
         for name, item in coded:
             state = 0
             for at, word in enumerate(item, 1):
@@ -98,7 +98,7 @@ class PassageMatcher:
             state = self.link[state]
         return state
 
-    def spans(self, text: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+    def spans(self, text: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """Each occurrence of a window as (first word, end, items that hold it)."""
         numbers = np.fromiter((self.numbers.get(w, -1) for w in text), np.int64, len(text))
         edges = np.flatnonzero(np.diff(np.concatenate([[False], numbers >= 0, [False]]).astype(np.int8)))
@@ -127,7 +127,7 @@ def matchers(benchmark: DataFrame, window: int, key: str, text: str) -> list[Bro
 
     Tasks build them, each from one block; the driver holds one at a time while it passes them on.
     """
-    items = benchmark.select(F.col(key).cast("string").alias("name"), F.col(text).cast("string").alias("text")).where("name is not null").distinct()
+    items = benchmark.select(F.col(key).cast("string").alias("name"), F.col(text).cast("string").alias("text")).distinct()
     size = items.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")))).first()[0]
     blocks = math.ceil((size or 0) / BLOCK_WORDS)
     if not blocks:
@@ -155,7 +155,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: s
 
     Returns ``key``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the item ids, sorted
     as strings and joined by commas) and ``contaminated``, one row per input row.  Null and empty
-    texts have no words; items without id or words match nothing; items that share an id count once.
+    texts have no words; items without words match nothing; items that share an id count once, and
+    those without id only in ``n_hit``.
     """
     source = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
     kind = source.schema["_key"].dataType.simpleString()
@@ -179,12 +180,12 @@ def _count_hits(shared: list[Broadcast], batch: pa.RecordBatch) -> pa.RecordBatc
         batch.column("_key"),
         pa.array([len(t) for t in texts], pa.int64()),
         pa.array([int(hits[i].sum()) if i in hits else 0 for i in range(len(texts))], pa.int64()),
-        pa.array([list(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
+        pa.array([list(items.get(i, set()) - {None}) for i in range(len(texts))], pa.list_(pa.string())),
     ]
     return pa.RecordBatch.from_arrays(arrays, ["_key", "n_words", "n_hit", "_items"])
 
 
-def _find_hits(shared: list[Broadcast], texts: list[list[bytes]]) -> tuple[dict[int, np.ndarray], dict[int, set[str]]]:
+def _find_hits(shared: list[Broadcast], texts: list[list[bytes]]) -> tuple[dict[int, np.ndarray], dict[int, set[str | None]]]:
     """Of each text with shared windows: its words in them, marked by 1 between two zeros, and the items that hold them."""
     hits, items = {}, {}
     for block in shared:

@@ -17,7 +17,7 @@ def plain_overlap(text, items, window=10):
         for i in range(len(words) - size + 1):
             if wanted and tuple(words[i : i + size]) in wanted:
                 hit |= set(range(i, i + size))
-                names.add(str(name))
+                names |= {str(name)} if name is not None else set()
     joined = ",".join(sorted(names)).encode()
     return len(words), len(hit), len(names), hashlib.sha256(joined).hexdigest(), bool(hit)
 
@@ -39,7 +39,7 @@ def test_counts_equal_plain_search(spark, monkeypatch):
     docs, items = made_up(1)
     d = spark.createDataFrame([(*r, 5) for r in docs], "doc_id long, text string, n_words int")
     i = spark.createDataFrame(items, "item_id long, text string")
-    expected = sorted(((k, *plain_overlap(t, [x for x in items if x[0] is not None])) for k, t in docs), key=repr)
+    expected = sorted(((k, *plain_overlap(t, items)) for k, t in docs), key=repr)
     assert sorted(map(tuple, b.find_overlap(d, i).collect()), key=repr) == expected
     monkeypatch.setattr(b, "BLOCK_WORDS", 30)  # several automata
     assert sorted(map(tuple, b.find_overlap(d, i).collect()), key=repr) == expected
@@ -86,4 +86,11 @@ def test_empty_tables(spark):
     i = spark.createDataFrame([], "item_id long, text string")
     assert b.find_overlap(d, i).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    assert b.find_overlap(one, i).collect()[0][2:4] == (0, 0)
+    assert b.find_overlap(one, i).collect()[0][1:4] == (2, 0, 0)
+
+
+def test_items_without_id_match(spark):
+    d = spark.createDataFrame([(1, "some own words here and a secret")], "doc_id long, text string")
+    i = spark.createDataFrame([(None, "a secret")], "item_id long, text string")
+    assert b.find_overlap(d, i).drop("items_sha256").collect() == [(1, 7, 2, 0, True)]
+    assert b.remove_overlap(d, i).collect() == [(1, "some own words here and \n")]
