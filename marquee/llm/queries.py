@@ -14,6 +14,16 @@ from marquee.llm.personal_data import find_personal_data
 from marquee.llm.quality import score_quality
 from marquee.llm.repeated_text import remove_repeats
 from marquee.llm.token_counts import count_tokens
+from marquee.llm.url_filters import judge_urls
+
+#: Which addresses to crawl and keep: action, host and beginning of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +78,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, by rule or through its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return judge_urls(_table(spark, data_dir, "pages"), rules)
