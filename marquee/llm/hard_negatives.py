@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.profile import global_position
 from marquee.session import cut_lineage
 
 #: Rows of one tree, and anchors that search it together.
@@ -177,11 +178,11 @@ def mine_hard_negatives(
     rows = rows.where("key is not null and label is not null and vector is not null").where(finite)
     rows = cut_lineage(rows.groupBy("key").agg(F.min(F.struct("label", "vector", "chosen")).alias("row")).select("key", "row.*"))
 
-    count, asked, width = rows.agg(F.count("*"), F.count_if("chosen"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    asked, width = rows.agg(F.count_if("chosen"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     missing = F.array_repeat(F.lit(0).cast(rows.schema["vector"].dataType.elementType), F.lit(width or 1) - F.size("vector"))
-    filled = rows.withColumn("vector", F.concat("vector", missing)) if count else rows
-    placed = filled.repartitionByRange(-(-count // TREE_ROWS) or 1, "label", F.get("vector", F.lit(0)), "key")
-    trees = cut_lineage(placed.withColumn("tree", F.spark_partition_id()))
+    filled = rows.withColumn("vector", F.concat("vector", missing))
+    placed = global_position(filled, [F.col("label"), F.get("vector", F.lit(0)), F.col("key")], "at")
+    trees = cut_lineage(placed.withColumn("tree", F.floor(F.col("at") / TREE_ROWS).cast("int")).drop("at"))
     members, queries, blocks = trees.drop("chosen"), trees.where("chosen").drop("chosen", "tree"), -(-asked // QUERIES) or 1
 
     anything = F.struct(F.lit(0).cast("long").alias("id"), F.lit(-(2**62)).alias("least"), F.lit(2**62).alias("greatest"))
