@@ -64,11 +64,11 @@ def _matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
     known = rules.select(ascii_lower(F.col("host")).alias("_host"), F.col("path").alias("_path"), (F.col("action") == "block").alias("blocked"))
     known = known.where("_host is not null and _path is not null and blocked is not null").groupBy("_host", "_path").agg(F.min("blocked").alias("blocked"))
     lengths = F.lit(known.agg(F.coalesce(F.collect_set(F.length("_path")), F.array().cast("array<int>")).alias("n")).scalar())
-    labels = F.split(host_of(F.col("url")), r"\.")
-    parents = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    keys = urls.select("url", F.explode(parents).alias("_host"), path_of(F.col("url")).alias("_whole"))
-    keys = keys.select("url", "_host", "_whole", F.explode(lengths).alias("_n")).where(F.length("_whole") >= F.col("_n"))
-    fits = keys.select("url", "_host", F.substring(F.col("_whole"), F.lit(1), F.col("_n")).alias("_path")).join(known, ["_host", "_path"])
+    parts = urls.select("url", host_of(F.col("url")).alias("_site"), path_of(F.col("url")).alias("_whole"))
+    dots = F.length("_site") - F.length(F.replace("_site", F.lit(".")))
+    keys = parts.withColumn("_labels", F.explode(F.sequence(F.lit(1), dots + 1))).withColumn("_n", F.explode(lengths)).where(F.length("_whole") >= F.col("_n"))
+    host, path = F.expr("substring_index(_site, '.', -_labels)"), F.substring(F.col("_whole"), F.lit(1), F.col("_n"))
+    fits = keys.select("url", host.alias("_host"), path.alias("_path")).join(known, ["_host", "_path"])
     rule = F.concat("_host", "_path")
     best = F.max(F.struct(F.length(rule).alias("n"), (~F.col("blocked")).alias("allowed"), rule.alias("rule"))).alias("best")
     return fits.groupBy("url").agg(best).select("url", "best.rule", (~F.col("best.allowed")).alias("blocked"))
