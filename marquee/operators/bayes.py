@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.vectors import dot_literal
+from marquee.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -104,3 +105,22 @@ def model_frame(spark, model: NaiveBayesModel) -> DataFrame:
     for lab, p, lik in zip(model.labels, model.priors(), model.likelihoods()):
         rows += [(float(lab), j, float(p), float(v)) for j, v in enumerate(lik)]
     return spark.createDataFrame(rows, "label double, pos int, prior double, likelihood double")
+
+
+def word_model(tokens: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Word likelihoods of a two-class text model, as a table: ``token``, ``likelihood_0``, ``likelihood_1``.
+
+    ``tokens`` holds ``key``, ``token`` and ``n`` (occurrences), ``labels`` the ``key`` and ``label``
+    (0 or 1) of the training texts.  The vocabulary may have any size: it never leaves Spark.
+    """
+    taught = tokens.join(labels, "key").groupBy("token")
+    counts = cut_lineage(taught.agg(*(F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(f"n_{c}") for c in (0, 1))))
+    size, *totals = counts.agg(F.count("*"), *(F.coalesce(F.sum(f"n_{c}"), F.lit(0)) for c in (0, 1))).first()
+    share = lambda c: (F.col(f"n_{c}") + smoothing) / F.lit(float(totals[c] + smoothing * size))
+    return counts.select("token", *(share(c).alias(f"likelihood_{c}") for c in (0, 1)))
+
+
+def word_scores(tokens: DataFrame, model: DataFrame) -> DataFrame:
+    """``key`` and ``evidence``: the log likelihood ratios of a text's known words, summed over all occurrences."""
+    ratio = model.select("token", F.ln(F.col("likelihood_1") / F.col("likelihood_0")).alias("ratio"))
+    return tokens.join(ratio, "token").groupBy("key").agg(F.sum(F.col("n") * F.col("ratio")).alias("evidence"))

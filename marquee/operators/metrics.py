@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.profile import running_sums
+
 
 def confusion(label: Column, prediction: Column, prefix: str = "", where: Column | None = None) -> list[Column]:
     """tp, fp, fn, tn aggregates of one prediction column, over rows matching ``where``."""
@@ -115,22 +117,34 @@ def regression_errors(df: DataFrame, actual: str = "rating", predicted: str = "p
     return agg.select("n", "mse", F.sqrt("mse").alias("rmse"))
 
 
-def curve_areas(scored: DataFrame, score: str, label: str = "label") -> dict[str, float | None]:
-    """ROC and PR areas of any score column (higher means more likely positive).
+def ranking_areas(scored: DataFrame, group: list[str], score: str = "score", label: str = "label", decimals: int = 9, anchor: str = "one") -> DataFrame:
+    """PR and ROC areas of continuous scores (higher means more likely positive) for every ``group``.
 
-    Hard 0/1 predictions need only confusion counts (``binary_report``); a continuous score needs
-    its full curve, which Spark's evaluator builds exactly (``numBins=0``) with a distributed
-    sort of the distinct scores and per-partition running counts.  The PR curve starts at the
-    first point's precision here.  Returns {"roc_auc": .., "pr_auc": ..}, None for one class only.
+    Scores that agree after rounding to ``decimals`` are tied and give one point of the curves;
+    points are joined by straight lines.  The PR curve starts at recall 0 with precision 1, or with
+    the first point's precision for ``anchor="first"``.  Output: the group's columns, ``n``,
+    ``n_positive``, ``pr_auc`` (null without positives) and ``roc_auc`` (null with one class only).
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    data = scored.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
-    counts = data.agg(F.count_if(F.col("_label") == 1.0).alias("p"), F.count_if(F.col("_label") != 1.0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
+    rounded = F.round(F.col(score), decimals) + 0.0  # adding zero turns -0.0 into 0.0
+    points = scored.groupBy(*group, rounded.alias("_score")).agg(F.count_if(F.col(label) == 1).alias("tp"), F.count_if(F.col(label) != 1).alias("fp"))
+    curve = running_sums(points, group, [F.desc("_score")], ["tp", "fp"])
+    tp, fp = F.col("tp_so_far"), F.col("fp_so_far")
+    precision = tp / (tp + fp)
+    start = F.lit(1.0) if anchor == "one" else precision
+    before = F.coalesce(F.try_divide(tp - F.col("tp"), tp - F.col("tp") + fp - F.col("fp")), start)
+    areas = curve.groupBy(*group).agg(
+        F.sum("tp").alias("_p"),
+        F.sum("fp").alias("_n"),
+        F.sum(F.col("tp") * (before + precision) / 2).alias("_pr"),
+        F.sum(F.col("fp") * (tp - F.col("tp") / 2)).alias("_roc"),
+    )
+    pr, roc = F.try_divide("_pr", "_p"), F.try_divide("_roc", F.col("_p") * F.col("_n"))
+    return areas.select(*group, (F.col("_p") + F.col("_n")).alias("n"), F.col("_p").alias("n_positive"), pr.alias("pr_auc"), roc.alias("roc_auc"))
+
+
+def curve_areas(scored: DataFrame, score: str, label: str = "label", anchor: str = "first") -> dict[str, float | None]:
+    """ROC and PR areas of one score column: {"roc_auc": .., "pr_auc": ..}, None for one class only."""
+    row = ranking_areas(scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).withColumn("_all", F.lit(0)), ["_all"], score, label, anchor=anchor).first()
+    if row is None or not 0 < row["n_positive"] < row["n"]:
         return {"roc_auc": None, "pr_auc": None}
-    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", numBins=0)
-    return {
-        "roc_auc": ev.setMetricName("areaUnderROC").evaluate(data),
-        "pr_auc": ev.setMetricName("areaUnderPR").evaluate(data),
-    }
+    return {"roc_auc": row["roc_auc"], "pr_auc": row["pr_auc"]}

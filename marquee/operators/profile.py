@@ -133,3 +133,20 @@ def dense_index(values: DataFrame, col: str, idx: str = "idx", partitions: int |
     """Number the distinct non-null values of ``col`` 0..V-1 in ascending order: (col, idx)."""
     distinct = values.select(F.col(col)).filter(F.col(col).isNotNull()).distinct()
     return global_position(distinct, [F.col(col)], idx, partitions).select(col, idx)
+
+
+def running_sums(df: DataFrame, group: list[str], order: list[Column], sums: list[str], partitions: int | None = None) -> DataFrame:
+    """Adds ``<name>_so_far`` for each of ``sums``: its total over the group's rows up to this one in ``order``.
+
+    Distributed like ``global_position``: running totals inside each partition, plus the totals of
+    the group in the partitions before, so one large group spreads over many tasks.
+    """
+    by = [F.col(g) for g in group] + order
+    ordered = df.repartitionByRange(partitions or parallelism(df.sparkSession), *by).sortWithinPartitions(*by)
+    rows = cut_lineage(ordered.withColumn("__at", F.monotonically_increasing_id())).withColumn("__part", F.shiftright("__at", 33))
+    totals = rows.groupBy(*group, "__part").agg(*(F.sum(s).alias(f"__{s}") for s in sums))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "__part", *(F.coalesce(F.sum(f"__{s}").over(before), F.lit(0)).alias(f"__{s}") for s in sums))
+    here = Window.partitionBy(*group, "__part").orderBy("__at").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumns({f"{s}_so_far": F.sum(s).over(here) for s in sums}).join(offsets, [*group, "__part"])
+    return local.select(*df.columns, *((F.col(f"{s}_so_far") + F.col(f"__{s}")).alias(f"{s}_so_far") for s in sums))

@@ -5,32 +5,35 @@ Training uses Spark ML's blocked ALS.  The fitted factors are exported as plain
 stored vectors, so every number can be recomputed from the tables alone.
 
 Top-k lists come from blocks of viewers and films that meet in one task each and keep k films
-per viewer, exactly and with ties by film id; no viewer x film table is ever made.  Cosine neighbours of a few query films use the query
-vectors as literals in one projection over the film table -- no join at all.
+per viewer, exactly and with ties by film id; no viewer x film table is ever made.  Films that a
+viewer has rated can be left out.  Cosine neighbours of a few query films use the query vectors as
+literals in one projection over the film table -- no join at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.vectors import dot, dot_fixed, double_literal, l2_norm
 from marquee.operators.activity import top_k_per_group
 from marquee.operators.profile import dense_index, global_position
-from marquee.session import checkpoint_root, parallelism
+from marquee.session import checkpoint_root, cut_lineage, parallelism
+from marquee.sources.snapshots import read_latest, save
 
 RANK = 50
 ITERATIONS = 10
 REG = 0.01
 SEED = 42
-INT_MAX = 2**31 - 1
-MAX_BLOCKS = 200
+# Ratings in one block of the model when there is only one; blocks and their size grow alike.
+BLOCK_RATINGS = 5_000
 
 
 @dataclass
@@ -42,44 +45,32 @@ class FactorModel:
     rank: int
 
 
-def _ids_fit(ratings: DataFrame) -> bool:
-    row = ratings.agg(
-        F.min("viewer_id").alias("a"), F.max("viewer_id").alias("b"), F.min("film_id").alias("c"), F.max("film_id").alias("d")
-    ).first()
-    return all(v is None or 0 <= v <= INT_MAX for v in row)
-
-
 def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG, seed: int = SEED) -> FactorModel:
     """Fit explicit-feedback ALS on (viewer_id, film_id, rating) rows.
 
     Lineage of the iterations is cut at the session's checkpoint folder, so a lost executor
-    does not replay every iteration.  Ids outside 0..2^31-1 are first numbered densely (a
-    distributed index, joined in and out again), since ALS keys are 32-bit integers.
+    does not replay every iteration.  Ids are numbered densely for training and mapped back, so
+    any 64-bit id will do, and the number of blocks follows from the number of ratings: the same
+    ratings give the same model on any cluster.
     """
     spark = current.sparkSession
     checkpoint_root(spark)
-    # one block per core, within the range where ALS's per-block exchange stays cheap
-    blocks = max(2, min(parallelism(spark), MAX_BLOCKS))
-    data = current.select("viewer_id", "film_id", F.col("rating").cast("float").alias("rating"))
-    if data.isEmpty():
+    ratings = cut_lineage(current.select("viewer_id", "film_id", F.col("rating").cast("float").alias("rating")))
+    count = ratings.count()
+    if not count:
         # nothing to fit: empty factor tables, and every downstream result is empty too
         empty = spark.createDataFrame([], "id long, features array<double>")
         return FactorModel(empty, empty, rank)
-    vmap = fmap = None
-    if not _ids_fit(data):
-        vmap = dense_index(data, "viewer_id", "vidx")
-        fmap = dense_index(data, "film_id", "fidx")
-        data = data.join(vmap, "viewer_id").join(fmap, "film_id").select(
-            F.col("vidx").alias("viewer_id"), F.col("fidx").alias("film_id"), "rating"
-        )
-    data = data.select(F.col("viewer_id").cast("int"), F.col("film_id").cast("int"), "rating")
+    blocks = max(2, math.ceil(math.sqrt(count / BLOCK_RATINGS)))
+    vmap, fmap = dense_index(ratings, "viewer_id", "vidx"), dense_index(ratings, "film_id", "fidx")
+    data = ratings.join(vmap, "viewer_id").join(fmap, "film_id").select(F.col("vidx").cast("int").alias("viewer"), F.col("fidx").cast("int").alias("film"), "rating")
     als = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=reg,
         implicitPrefs=False,
-        userCol="viewer_id",
-        itemCol="film_id",
+        userCol="viewer",
+        itemCol="film",
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=seed,
@@ -88,13 +79,31 @@ def train_factors(current: DataFrame, rank: int = RANK, iterations: int = ITERAT
         numItemBlocks=blocks,
     )
     model = als.fit(data)
-    as_double = F.col("features").cast("array<double>").alias("features")
-    viewers = model.userFactors.select(F.col("id").cast("long").alias("id"), as_double)
-    films = model.itemFactors.select(F.col("id").cast("long").alias("id"), as_double)
-    if vmap is not None:
-        viewers = viewers.join(vmap, viewers["id"] == vmap["vidx"]).select(F.col("viewer_id").alias("id"), "features")
-        films = films.join(fmap, films["id"] == fmap["fidx"]).select(F.col("film_id").alias("id"), "features")
-    return FactorModel(viewers, films, rank)
+    named = lambda factors, ids, idx, key: factors.join(ids, factors["id"] == ids[idx]).select(F.col(key).alias("id"), F.col("features").cast("array<double>").alias("features"))
+    return FactorModel(named(model.userFactors, vmap, "vidx", "viewer_id"), named(model.itemFactors, fmap, "fidx", "film_id"), rank)
+
+
+def save_factors(model: FactorModel, folder: str) -> FactorModel:
+    """Write both factor tables under ``folder`` and return the model as read back."""
+    viewers = save(model.viewers, f"{folder}/viewer_factors")
+    return FactorModel(viewers, save(model.films, f"{folder}/film_factors"), model.rank)
+
+
+def read_factors(spark: SparkSession, folder: str) -> FactorModel:
+    """The model last saved in ``folder``."""
+    viewers, films = (read_latest(spark, f"{folder}/{side}_factors") for side in ("viewer", "film"))
+    if viewers is None or films is None:
+        raise FileNotFoundError(f"no saved factors in {folder}")
+    first = films.select(F.size("features")).first()
+    return FactorModel(viewers, films, first[0] if first else RANK)
+
+
+def hold_out_latest(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows, and each viewer's latest rating (ties to the greatest film) if there is more than one."""
+    last = current.groupBy("viewer_id").agg(F.max(F.struct("rated_at", "film_id")).alias("last"), F.count("*").alias("n"))
+    held = last.where("n > 1").select("viewer_id", F.col("last.film_id").alias("film_id"))
+    rows = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
+    return tuple(cut_lineage(rows.join(held, ["viewer_id", "film_id"], how)) for how in ("left_anti", "left_semi"))
 
 
 def factor_table(model: FactorModel) -> DataFrame:
@@ -124,37 +133,61 @@ VIEWERS_PER_BLOCK = 4096
 FILMS_PER_BLOCK = 4096
 
 
+# Viewers of a block that are scored at a time: bounds a task's memory however many scores tie.
+VIEWERS_AT_ONCE = 256
+
+
 def _best_in_cell(viewers: pd.DataFrame, films: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best films of one film block for each viewer of one viewer block, ties by film id.
 
     A matrix product finds the films that can be among the best, with room for its rounding;
     their scores are then summed in the order of the factors, so equal vectors score equally.
+    Films in the list ``seen`` of a viewer are left out.
     """
-    if viewers.empty or films.empty:
-        return pd.DataFrame(columns=["viewer_id", "film_id", "score"])
-    v, f = np.stack(viewers["features"]).astype(float), np.stack(films["features"]).astype(float)
-    rough = v @ f.T
-    cut = np.partition(rough, -min(k, len(f)), axis=1)[:, -min(k, len(f))]
-    room = 1e-12 * v.shape[1] * np.abs(v).max(axis=1) * np.abs(f).max() + 1e-300
-    row, col = np.nonzero(rough >= (cut - room)[:, None])
-    score = np.zeros(len(row))
-    for j in range(v.shape[1]):
-        score += v[row, j] * f[col, j]
-    found = pd.DataFrame({"viewer_id": viewers["id"].to_numpy()[row], "film_id": films["id"].to_numpy()[col], "score": score})
-    return found.sort_values(["viewer_id", "score", "film_id"], ascending=[True, False, True]).groupby("viewer_id").head(k)
-
-
-def best_films(viewers: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    out = [pd.DataFrame({"viewer_id": [], "film_id": [], "score": []})]
+    if films.empty:
+        return out[0]
+    films = films.sort_values("id")
+    ids, f = films["id"].to_numpy(), np.stack(films["features"]).astype(float)
+    for at in range(0, len(viewers), VIEWERS_AT_ONCE):
+        part = viewers.iloc[at : at + VIEWERS_AT_ONCE]
+        v = np.stack(part["features"]).astype(float)
+        rough = v @ f.T
+        for i, seen in enumerate(part["seen"]):
+            if seen is not None and len(seen):
+                place = np.searchsorted(ids, seen)
+                known = place < len(ids)
+                known[known] = ids[place[known]] == np.asarray(seen)[known]
+                rough[i, place[known]] = -np.inf
+        cut = np.partition(rough, -min(k, len(f)), axis=1)[:, -min(k, len(f))]
+        room = 1e-12 * v.shape[1] * np.abs(v).max(axis=1) * np.abs(f).max() + 1e-300
+        row, col = np.nonzero((rough >= (cut - room)[:, None]) & (rough > -np.inf))
+        score = np.zeros(len(row))
+        for j in range(v.shape[1]):
+            score += v[row, j] * f[col, j]
+        found = pd.DataFrame({"viewer_id": part["id"].to_numpy()[row], "film_id": ids[col], "score": score})
+        out.append(found.sort_values(["viewer_id", "score", "film_id"], ascending=[True, False, True]).groupby("viewer_id").head(k))
+    return pd.concat(out[1:] or out)
+
+
+def best_films(viewers: DataFrame, films: DataFrame, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """Exact top k films of every viewer from factor tables (id, features): viewer_id, rank, film_id, score.
 
     Works on any factor tables, freshly trained or read back.  Viewer and film blocks meet once
-    each; a cell keeps k films per viewer, and the lists are merged per viewer.
+    each; a cell keeps k films per viewer, and the lists are merged per viewer.  Pairs in ``seen``
+    (viewer_id, film_id) are left out; a viewer takes only the pairs of a film block into its cell,
+    so neither a heavy viewer nor a popular film makes a long list.
     """
     v_blocks = max(1, -(-viewers.count() // VIEWERS_PER_BLOCK))
     f_blocks = max(1, -(-films.count() // FILMS_PER_BLOCK))
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    block = lambda n, key="id": F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = viewers.select("id", "features", block(v_blocks).alias("vb")).withColumn("fb", every(f_blocks))
+    if seen is None:
+        left = left.withColumn("seen", F.lit(None).cast("array<long>"))
+    else:
+        known = seen.select(F.col("viewer_id").alias("id"), "film_id", block(f_blocks, "film_id").alias("fb"))
+        left = left.join(known.groupBy("id", "fb").agg(F.collect_set("film_id").alias("seen")), ["id", "fb"], "left")
     right = films.select("id", "features", block(f_blocks).alias("fb")).withColumn("vb", every(v_blocks))
     cells = left.groupBy("vb", "fb").cogroup(right.groupBy("vb", "fb"))
     best = cells.applyInPandas(lambda v, f: _best_in_cell(v, f, k), "viewer_id long, film_id long, score double")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.text import strip_ws
 from marquee.functions.values import parse_price
+from marquee.session import cut_lineage
 
 REVENUE_TYPE = T.DecimalType(28, 2)
 
@@ -106,3 +107,28 @@ def buyer_spend_ranking(purchases: DataFrame, k: int = 100) -> DataFrame:
 def approx_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per product, a HyperLogLog++ estimate of its distinct normalized buyers."""
     return purchases.groupBy("product").agg(F.approx_count_distinct(buyer_key(), rsd).alias("buyers"))
+
+
+# Products of one buyer that meet all others of that buyer in one piece.
+BASKET_PIECE = 64
+
+
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Product pairs with a common buyer: buyers of both, of each, and lift over chance.
+
+    A buyer counts once for a product.  A basket of m products has m * (m - 1) / 2 pairs, so a
+    large one is cut into pieces of ``BASKET_PIECE`` products, each joined to the whole basket on
+    its own; pairs are summed before they are shuffled.
+    """
+    owned = cut_lineage(purchases.select(buyer_key().alias("buyer"), "product").distinct())
+    sizes = owned.groupBy("buyer").agg(F.ceil(F.count("*") / BASKET_PIECE).cast("int").alias("pieces"))
+    held = cut_lineage(owned.join(sizes, "buyer"))
+    first = held.select("buyer", F.pmod(F.xxhash64("product"), F.col("pieces")).cast("int").alias("piece"), F.col("product").alias("product_a"))
+    second = held.select("buyer", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("product").alias("product_b"))
+    pairs = first.join(second, ["buyer", "piece"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("buyers"))
+    each = owned.groupBy("product").agg(F.count("*").alias("n"))
+    side = lambda letter: each.select(F.col("product").alias(f"product_{letter}"), F.col("n").alias(f"buyers_{letter}"))
+    everyone = sizes.agg(F.count("*")).scalar()
+    lift = F.col("buyers") * everyone / (F.col("buyers_a") * F.col("buyers_b"))
+    counted = pairs.join(side("a"), "product_a").join(side("b"), "product_b")
+    return counted.select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift"))

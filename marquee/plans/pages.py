@@ -6,16 +6,19 @@ rows a model was trained on, unless a hold-out split is named.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import word_tokens
 from marquee.functions.values import clip_negative
 from marquee.operators import bayes, features as ft, linear, metrics, tree
 from marquee.operators.linear import HINGE, LOGISTIC, Run
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, scratch_path
 from marquee.sources import load
+from marquee.sources.snapshots import save
 
 DIM = ft.N_FEATURES
 ITERATIONS = 10
@@ -131,11 +134,12 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.parse_pages(_pages(spark, data_dir))
 
 
-def write_ingested_pages(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write parsed pages to ``out_dir/pages`` and wrong-width rows to ``out_dir/quarantine``."""
+def write_ingested_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write parsed pages to ``out_dir/pages``, after wrong-width rows to ``out_dir/pages_quarantine``."""
+    out = out_dir or scratch_path(spark, "pages")
     raw = _pages(spark, data_dir)
-    ft.parse_pages(raw).write.mode("overwrite").parquet(f"{out_dir}/pages")
-    ft.quarantined_pages(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    save(ft.quarantined_pages(raw), f"{out}/pages_quarantine")
+    return save(ft.parse_pages(raw), f"{out}/pages")
 
 
 def page_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +238,9 @@ def score_unlabelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", linear.score(w).alias("score"), linear.predict(w).alias("prediction"))
 
 
-def write_scored_pages(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    score_unlabelled_pages(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/scored_pages")
+def write_scored_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the scores of unlabelled pages to ``out_dir/scored_pages``."""
+    return save(score_unlabelled_pages(spark, data_dir), f"{out_dir or scratch_path(spark, 'scores')}/scored_pages")
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,6 +402,49 @@ def holdout_sweep(p: Prepared) -> DataFrame:
     )
 
 
+def holdout_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the scores of both linear models rank pages of the training side and unseen ones."""
+    rows = _training(spark, data_dir).withColumn("side", ft.holdout_side("page_id"))
+    index = ft.fit_category_index(rows)
+    train = rows.where("side = 'train'")
+    feats = cut_lineage(ft.category_features(rows, index, ft.fit_standardizer(train)).select("side", "label", "features"))
+    runs = {"logistic": Run(1.0, 0.0, LOGISTIC), "svm": Run(1.0, SVM_REG, HINGE)}
+    fitted = _gd(feats.where("side = 'train'"), index.size + DIM, list(runs.values()), ITERATIONS)
+    scores = F.array(*(F.struct(F.lit(name).alias("model"), linear.score(w[ITERATIONS]).alias("score")) for name, w in zip(runs, fitted)))
+    scored = feats.select("side", "label", F.inline(scores))
+    areas = metrics.ranking_areas(scored, ["model", "side"])
+    return areas.select("model", "side", F.col("n").alias("n_pages"), "n_positive", "pr_auc", "roc_auc")
+
+
+def _page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``key``, ``label``, ``side`` and the ``tokens`` of title and body; unreadable JSON has none."""
+    part = lambda name: word_tokens(F.coalesce(F.get_json_object("boilerplate", f"$.{name}"), F.lit("")))
+    side = F.when(F.col("label").isNull(), "unlabelled").otherwise(ft.holdout_side("page_id"))
+    return _pages(spark, data_dir).select(F.col("page_id").alias("key"), "label", side.alias("side"), F.concat(part("title"), part("body")).alias("tokens"))
+
+
+def page_text_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from the words of labelled pages which are evergreen, and score every page.
+
+    Writes the ``model`` (a row for each word), the ``accuracy`` on both sides and the ``pages``
+    with their scores under ``out_dir``; returns the pages.
+    """
+    out = out_dir or scratch_path(spark, "page-texts")
+    texts = _page_texts(spark, data_dir)
+    tokens = cut_lineage(texts.select("key", F.explode("tokens").alias("token")).groupBy("key", "token").agg(F.count("*").alias("n")))
+    pages = cut_lineage(texts.select("key", "label", "side", F.size("tokens").cast("long").alias("n_tokens")))
+    taught = pages.where("side = 'train'").select("key", "label")
+    model = save(bayes.word_model(tokens, taught), f"{out}/model")
+    good, bad = taught.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    score = F.lit(math.log((good + 1) / (bad + 1))) + F.coalesce("evidence", F.lit(0.0))
+    scored = pages.join(bayes.word_scores(tokens, model), "key", "left").withColumn("score", score)
+    judged = scored.select(F.col("key").alias("page_id"), "side", "n_tokens", "score", (F.col("score") > 0).cast("double").alias("prediction"), "label")
+    judged = cut_lineage(judged)
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    save(judged.where("label is not null").groupBy("side").agg(F.count("*").alias("n"), right.alias("accuracy")), f"{out}/accuracy")
+    return save(judged.drop("label"), f"{out}/pages")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, PR and ROC area of logistic, SVM, naive Bayes and tree on raw training rows."""
     return compare_models(prepare(spark, data_dir))

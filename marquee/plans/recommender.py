@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics, ratings as rt, recommend as rc
-from marquee.session import cut_lineage
+from marquee.operators.catalog import parse_films
+from marquee.operators.tastes import genre_shares, segment, tastes
+from marquee.session import cut_lineage, scratch_path
 from marquee.sources import load
+from marquee.sources.snapshots import save
 
 DEFAULT_QUERY_FILMS = (1, 2, 3, 4, 5)
 DEFAULT_VIEWERS = (1, 2, 3, 789)
@@ -62,23 +64,19 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.current_ratings(load(spark, data_dir, "film_ratings"))
 
 
-def _model(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, rc.FactorModel]:
-    """Current ratings and the factor model fitted to them.
+def _model(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> tuple[DataFrame, rc.FactorModel]:
+    """Current ratings and the factor model: that saved in ``factors_dir`` if given, else one fitted now.
 
-    With ``reuse`` the current ratings are checkpointed first, because the caller reads them
-    again after training (predictions, truth sets): one write is cheaper than repeating the
-    log's two shuffles for every later use.
+    The ratings are written once, since training and most callers read them several times.
     """
-    current = _current(spark, data_dir)
-    if reuse:
-        current = cut_lineage(current)
-    return current, rc.train_factors(current)
+    current = cut_lineage(_current(spark, data_dir))
+    return current, rc.read_factors(spark, factors_dir) if factors_dir else rc.train_factors(current)
 
 
-def train_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-50 viewer and film factor vectors fitted to current ratings."""
+def train_rating_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit rank-50 viewer and film vectors to current ratings and save them in ``out_dir`` for later jobs."""
     _, model = _model(spark, data_dir)
-    return rc.factor_table(model)
+    return rc.factor_table(rc.save_factors(model, out_dir or scratch_path(spark, "factors")))
 
 
 def factor_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +87,16 @@ def factor_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("side", F.col("n").cast("long"), F.lit(rc.RANK).alias("rank"))
 
 
-def predict_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_known_ratings(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> DataFrame:
     """Prediction next to the actual value for every current rating."""
-    current, model = _model(spark, data_dir, reuse=True)
+    current, model = _model(spark, data_dir, factors_dir)
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
     return rc.predict_pairs(pairs, model.viewers, model.films, model.rank)
 
 
-def model_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rating_error(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> DataFrame:
     """n, MSE and RMSE of the factor model on its own training ratings."""
-    return metrics.regression_errors(predict_known_ratings(spark, data_dir))
+    return metrics.regression_errors(predict_known_ratings(spark, data_dir, factors_dir))
 
 
 def baseline_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,24 +104,24 @@ def baseline_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.baseline_errors(_current(spark, data_dir))
 
 
-def recommend_all_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_viewers(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> DataFrame:
     """Top ten films for every viewer with factors."""
-    _, model = _model(spark, data_dir)
+    _, model = _model(spark, data_dir, factors_dir)
     return rc.recommend_all(model, 10)
 
 
-def recommend_for_viewers(spark: SparkSession, data_dir: str, viewer_ids: Sequence[int] = DEFAULT_VIEWERS) -> DataFrame:
+def recommend_for_viewers(spark: SparkSession, data_dir: str, viewer_ids: Sequence[int] = DEFAULT_VIEWERS, factors_dir: str | None = None) -> DataFrame:
     """Top ten films with titles for the given viewers."""
-    _, model = _model(spark, data_dir)
+    _, model = _model(spark, data_dir, factors_dir)
     wanted = spark.createDataFrame([(int(v),) for v in viewer_ids], "viewer_id long")
     recs = rc.recommend_for(model, wanted, 10)
     titles = load(spark, data_dir, "films").select("film_id", "title")
     return recs.join(titles, "film_id", "left").select("viewer_id", "rank", "film_id", "score", "title")
 
 
-def similar_films(spark: SparkSession, data_dir: str, film_ids: Sequence[int] = DEFAULT_QUERY_FILMS) -> DataFrame:
+def similar_films(spark: SparkSession, data_dir: str, film_ids: Sequence[int] = DEFAULT_QUERY_FILMS, factors_dir: str | None = None) -> DataFrame:
     """For each query film, the ten other films with the most similar factor vectors."""
-    _, model = _model(spark, data_dir)
+    _, model = _model(spark, data_dir, factors_dir)
     queries = rc.query_vectors(model.films, film_ids)
     top = rc.cosine_to_queries(model.films, queries, 10)
     titles = load(spark, data_dir, "films").select("film_id", "title")
@@ -154,13 +152,13 @@ def popularity_mean_average_precision(spark: SparkSession, data_dir: str) -> Dat
     return ap.agg(F.count(F.lit(1)).alias("n_viewers"), F.avg("ap_all").alias("map"))
 
 
-def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_ranking_quality(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> DataFrame:
     """MAP@10, MAP@2000 and full MAP of the factor model's ranking of all films, per viewer.
 
     Every film with factors is ranked for every viewer (rated films stay in); truth is the
     viewer's current-rated films.  Computed exactly from the ranks of the truth films.
     """
-    current, model = _model(spark, data_dir, reuse=True)
+    current, model = _model(spark, data_dir, factors_dir)
     ranks = rc.model_truth_ranks(model, current.select("viewer_id", "film_id"))
     ap = rc.average_precision_from_ranks(ranks, [10, 2000, None])
     return ap.agg(
@@ -171,30 +169,81 @@ def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _recommender_outputs(spark: SparkSession, data_dir: str) -> tuple[rc.FactorModel, DataFrame, DataFrame]:
-    current, model = _model(spark, data_dir, reuse=True)
-    recs = rc.recommend_all(model, 10)
+def film_recommender_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on current ratings, recommend ten films per viewer, report error and MAP@10.
+
+    Under ``out_dir`` it writes the factor tables, every viewer's ``recommendations`` and last the
+    row of ``metrics``, which marks a complete run.
+    """
+    out = out_dir or scratch_path(spark, "recommender")
+    current = cut_lineage(_current(spark, data_dir))
+    model = rc.save_factors(rc.train_factors(current), out)
+    recs = save(rc.recommend_all(model, 10), f"{out}/recommendations")
     pairs = current.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
     errors = metrics.regression_errors(rc.predict_pairs(pairs, model.viewers, model.films, model.rank))
-    truth = current.select("viewer_id", "film_id")
     users = model.viewers.select(F.col("id").alias("viewer_id"))
-    ap = metrics.average_precision_at_k(recs, truth, users, 10, key="viewer_id", item="film_id", rank="rank")
-    report = errors.select(
-        F.col("n").alias("n_pairs"), "mse", "rmse", F.lit(ap.agg(F.avg("ap")).scalar()).alias("map_at_10")
-    )
-    return model, recs, report
+    ap = metrics.average_precision_at_k(recs, current.select("viewer_id", "film_id"), users, 10, key="viewer_id", item="film_id", rank="rank")
+    report = errors.select(F.col("n").alias("n_pairs"), "mse", "rmse", F.lit(ap.agg(F.avg("ap")).scalar()).alias("map_at_10"))
+    return save(report, f"{out}/metrics")
+
+
+def recommend_unseen_films(spark: SparkSession, data_dir: str, factors_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Ten films for every viewer that the viewer hasn't rated yet, from saved factors alone.
+
+    Without ``factors_dir`` the factors are trained and saved first; either way ranking only reads
+    the saved tables, so it can run again without a model.  Writes the lists to ``out_dir``.
+    """
+    current = cut_lineage(_current(spark, data_dir))
+    out = out_dir or scratch_path(spark, "unseen")
+    if not factors_dir:
+        factors_dir = f"{out}/factors"
+        rc.save_factors(rc.train_factors(current), factors_dir)
+    model = rc.read_factors(spark, factors_dir)
+    return save(_with_titles(spark, data_dir, rc.best_films(model.viewers, model.films, 10, current)), f"{out}/recommendations")
+
+
+def _with_titles(spark: SparkSession, data_dir: str, ranked: DataFrame) -> DataFrame:
+    titles = parse_films(load(spark, data_dir, "films")).select("film_id", "clean_title")
+    return ranked.join(titles, "film_id", "left").select("viewer_id", "rank", "film_id", "score", "clean_title")
+
+
+def recommend_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen films for every viewer by the genres the viewer rates well; unrated films take part."""
+    films = load(spark, data_dir, "films")
+    current = cut_lineage(_current(spark, data_dir))
+    viewers, scored, scale = tastes(current, films)
+    ranked = rc.best_films(viewers, scored, 10, current).withColumn("score", F.col("score") / scale)
+    return _with_titles(spark, data_dir, ranked)
 
 
-def film_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on current ratings, recommend ten films per viewer, report error and MAP@10."""
-    return _recommender_outputs(spark, data_dir)[2]
+def viewer_segments(spark: SparkSession, data_dir: str, segments: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Viewers grouped by the genres they watch; writes each segment's size and mean shares to ``out_dir``."""
+    shares = genre_shares(cut_lineage(_current(spark, data_dir)), load(spark, data_dir, "films"))
+    placed, profiles = segment(shares, segments)
+    save(profiles, f"{out_dir or scratch_path(spark, 'segments')}/profiles")
+    return placed
 
 
-def write_film_recommender_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write factor tables, every viewer's top ten and the metrics row under ``out_dir``."""
-    model, recs, report = _recommender_outputs(spark, data_dir)
-    model.viewers.write.mode("overwrite").parquet(os.path.join(out_dir, "viewer_factors"))
-    model.films.write.mode("overwrite").parquet(os.path.join(out_dir, "film_factors"))
-    recs.write.mode("overwrite").parquet(os.path.join(out_dir, "recommendations"))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
-    return spark.read.parquet(os.path.join(out_dir, "metrics"))
+REGULARIZATION_GRID = (0.01, 0.03, 0.1, 0.3, 1.0)
+
+
+def recommender_holdout_sweep(spark: SparkSession, data_dir: str, params: Sequence[float] = REGULARIZATION_GRID, out_dir: str | None = None) -> DataFrame:
+    """Errors of the factor model for several regularizations on every viewer's latest rating, held out.
+
+    The best setting is then fitted to all current ratings and its factor tables go to ``out_dir``.
+    """
+    current = cut_lineage(_current(spark, data_dir))
+    train, test = rc.hold_out_latest(current)
+    means = train.groupBy("film_id").agg(F.avg("rating").alias("mean"))
+    test = cut_lineage(test.join(means, "film_id"))
+    rmse = lambda predicted: F.sqrt(F.avg(F.pow(F.col("rating") - F.col(predicted), 2)))
+    rows = []
+    for param in params:
+        model = rc.train_factors(train, reg=param)
+        error = lambda rated: rc.predict_pairs(rated, model.viewers, model.films, model.rank).agg(F.count("*"), rmse("prediction")).first()
+        (n_train, train_rmse), (n_test, test_rmse) = error(train), error(test)
+        rows.append((float(param), n_train, n_test, train_rmse, test_rmse, test.agg(rmse("mean")).first()[0]))
+    scored = [r for r in rows if r[4] is not None]
+    best = min(scored, key=lambda r: (r[4], r[0]))[0] if scored else params[0]
+    rc.save_factors(rc.train_factors(current, reg=best), out_dir or scratch_path(spark, "factors"))
+    return spark.createDataFrame(rows, "param double, n_train long, n_test long, train_rmse double, test_rmse double, baseline_rmse double")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import shop
+from marquee.session import scratch_path
 from marquee.sources import load
+from marquee.sources.snapshots import save
 
 # DuckDB SQL stating what the shop jobs return; the tests compare the jobs with it.
 PURCHASE_REPORT_SQL = """
@@ -67,6 +69,16 @@ FROM shop_purchases
 WHERE regexp_full_match(trim(price, ' '), '-?[0-9]+(\\.[0-9]{1,2})?') AND TRY_CAST(trim(price, ' ') AS DECIMAL(18,2)) IS NOT NULL
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT lower(regexp_replace(buyer, '^\\s+|\\s+$', '', 'g')) AS buyer, product FROM shop_purchases),
+n AS (SELECT product, count(*) AS n FROM o GROUP BY product),
+p AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS buyers
+      FROM o a JOIN o b ON a.buyer = b.buyer AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, buyers, x.n AS buyers_a, y.n AS buyers_b,
+       buyers * (SELECT count(DISTINCT buyer) FROM o) / (x.n * y.n) AS lift
+FROM p JOIN n x ON x.product = product_a JOIN n y ON y.product = product_b
+"""
+
 
 def purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report: purchases, distinct buyers, revenue, invalid prices and the best seller."""
@@ -98,8 +110,14 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.typed_purchases(load(spark, data_dir, "shop_purchases"))
 
 
-def write_ingested_purchases(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write typed purchases to ``out_dir/purchases`` and unreadable rows to ``out_dir/quarantine``."""
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers bought both of two products, and how far that exceeds chance."""
+    return shop.bought_together(load(spark, data_dir, "shop_purchases"))
+
+
+def write_ingested_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed purchases to ``out_dir/purchases``, after unreadable rows to ``out_dir/purchases_quarantine``."""
+    out = out_dir or scratch_path(spark, "purchases")
     raw = load(spark, data_dir, "shop_purchases")
-    shop.typed_purchases(raw).write.mode("overwrite").parquet(f"{out_dir}/purchases")
-    shop.quarantined_purchases(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    save(shop.quarantined_purchases(raw), f"{out}/purchases_quarantine")
+    return save(shop.typed_purchases(raw), f"{out}/purchases")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import clean_title, single_space_tokens
 from marquee.operators import text
-from marquee.sources import load, write_pairs
+from marquee.session import scratch_path
+from marquee.sources import load, read_pairs, write_pairs
 
 WORD_COUNT_SQL = """
 WITH pieces AS (
@@ -38,9 +39,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_count(_lines(spark, data_dir))
 
 
-def write_word_count(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write '(word,n)' lines in result order to a new folder; fails if it exists."""
-    write_pairs(word_count(spark, data_dir), "word", "n", out_dir)
+def write_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write '(word,n)' lines in result order to a new folder, failing if it exists; returns what it holds."""
+    out = out_dir or scratch_path(spark, "word-count")
+    write_pairs(word_count(spark, data_dir), "word", "n", out)
+    return read_pairs(spark, out, "word", "n").orderBy(F.desc("n"), "word")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from marquee.functions.time import hour_of_day, time_of_day
 from marquee.functions.vectors import one_hot
 from marquee.operators import activity, catalog, profile, ratings as rt
 from marquee.plans.text import title_term_vectors
+from marquee.session import scratch_path
 from marquee.sources import load
+from marquee.sources.snapshots import save
 
 # Year from which film ages are counted.
 AGE_AS_OF = 1998
@@ -85,8 +87,9 @@ def ingest_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.clean_viewers(load(spark, data_dir, "viewers"))
 
 
-def write_ingested_viewers(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    ingest_viewers(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/viewers")
+def write_ingested_viewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned viewers to ``out_dir/viewers``."""
+    return save(ingest_viewers(spark, data_dir), f"{out_dir or scratch_path(spark, 'viewers')}/viewers")
 
 
 # --- films ---------------------------------------------------------------------------------
@@ -97,8 +100,9 @@ def ingest_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.parse_films(load(spark, data_dir, "films"))
 
 
-def write_ingested_films(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    ingest_films(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/films")
+def write_ingested_films(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the parsed catalog to ``out_dir/films``."""
+    return save(ingest_films(spark, data_dir), f"{out_dir or scratch_path(spark, 'films')}/films")
 
 
 def film_age_counts(spark: SparkSession, data_dir: str, as_of: int = AGE_AS_OF) -> DataFrame:
@@ -282,17 +286,17 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.clean_ratings(checked)
 
 
-def write_ingested_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the clean table to ``out_dir/ratings`` and rejected rows to ``out_dir/quarantine``.
+def write_ingested_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write rejected rows to ``out_dir/ratings_quarantine`` and the clean table to ``out_dir/ratings``.
 
-    Both writes replace their folder through Spark's commit protocol, so a run stopped part-way
-    leaves no committed partial output and running again gives the same rows, none twice.
-    Each output re-reads the log: two scans cost less than writing the whole checked log once
-    more to share it.
+    Both are snapshots: a run stopped part-way leaves the tables of the run before, and running
+    again gives the same rows, none twice.  Each output re-reads the log: two scans cost less than
+    writing the whole checked log once more to share it.
     """
+    out = out_dir or scratch_path(spark, "ratings")
     checked = rt.check_ratings(_ratings(spark, data_dir), load(spark, data_dir, "viewers"), load(spark, data_dir, "films"))
-    rt.clean_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/ratings")
-    rt.quarantine_ratings(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    save(rt.quarantine_ratings(checked), f"{out}/ratings_quarantine")
+    return save(rt.clean_ratings(checked), f"{out}/ratings")
 
 
 

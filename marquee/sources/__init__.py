@@ -5,6 +5,7 @@ from marquee.sources.tables import (
     load,
     read_labeled_tsv,
     read_lines,
+    read_pairs,
     read_purchases,
     read_ratings,
     read_users,
@@ -17,6 +18,7 @@ __all__ = [
     "load",
     "read_labeled_tsv",
     "read_lines",
+    "read_pairs",
     "read_purchases",
     "read_ratings",
     "read_users",

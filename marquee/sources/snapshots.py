@@ -50,6 +50,14 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> Da
     return reader.parquet(f"{root}/v={versions[-1]}")
 
 
+def save(df: DataFrame, root: str) -> DataFrame:
+    """Commit ``df`` as the newest snapshot under ``root`` and return it as read back.
+
+    A run that stops earlier leaves the previous snapshot in place; running again adds no rows twice.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/v={commit(df, root)}")
+
+
 def commit(df: DataFrame, root: str) -> int:
     """Write ``df`` as a new snapshot; returns its sequence number (a time-based increasing id)."""
     spark = df.sparkSession

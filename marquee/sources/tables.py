@@ -106,3 +106,9 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
     df.select(F.format_string("(%s,%d)", F.col(key), F.col(value)).alias("value")).write.mode(
         "errorifexists"
     ).text(path)
+
+
+def read_pairs(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The pairs of ``write_pairs``: text ``key`` and whole-number ``value``; a key may hold commas and brackets."""
+    part = lambda i: F.regexp_extract("value", r"(?s)^\((.*),([0-9]+)\)$", i)
+    return spark.read.option("lineSep", "\n").text(path).select(part(1).alias(key), part(2).cast("long").alias(value))
