@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,3 +38,28 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
 def strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """A column as Python strings, null as the empty string."""
     return [x or "" for x in batch.column(column).to_pylist()]
+
+
+def any_columns(*roles: str):
+    """Let a function that returns its documents work whatever their other columns are called.
+
+    The function sees ``docs`` with numbered column names, and those of its ``roles`` (parameters
+    that name a column) to match; the result gets the original names back.
+    """
+
+    def wrap(function):
+        signature = inspect.signature(function)
+
+        @functools.wraps(function)
+        def run(*args, **kwargs):
+            bound = signature.bind(*args, **kwargs)
+            bound.apply_defaults()
+            docs = bound.arguments["docs"]
+            plain = [f"c{i}" for i in range(len(docs.columns))]
+            names = dict(zip(map(str.lower, docs.columns), plain))
+            bound.arguments |= {"docs": docs.toDF(*plain)} | {role: names[bound.arguments[role].lower()] for role in roles}
+            return function(*bound.args, **bound.kwargs).toDF(*docs.columns)
+
+        return run
+
+    return wrap

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import map_texts
+from marquee.llm.batches import any_columns, map_texts
 from marquee.session import cut_lineage
 
 #: Runs of digits, letters and all characters beyond ASCII, in lower-cased UTF-8.
@@ -199,6 +199,7 @@ def _find_hits(shared: list[Broadcast], texts: list[list[bytes]]) -> tuple[dict[
     return hits, items
 
 
+@any_columns("text")
 def remove_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_share: float = 0.5, text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents without benchmark passages; all columns stay as they are but ``text``.
 

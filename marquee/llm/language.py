@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import map_texts, strings
+from marquee.llm.batches import any_columns, map_texts, strings
 from marquee.llm.samples import held_out, per_label, window
 
 STEP, STEPS, HIDDEN = 4, 32, 8
@@ -175,8 +175,12 @@ def identify_language(docs: DataFrame, sample: int = 250, sample_chars: int = 10
     return found.select(F.col("_key").alias(key), held_out(F.col("_key")).alias("held_out"), "lang_pred", "score")
 
 
+@any_columns("key", "text", "lang")
 def keep_identified(docs: DataFrame, least_score: float = 0.3, sample: int = 250, sample_chars: int = 1024, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents whose language is found with a probability of ``least_score`` or more, columns unchanged."""
+    """The documents whose language is found with a probability of ``least_score`` or more, columns unchanged.
+
+    Null texts and those without a letter have no language and go.
+    """
     net = docs.sparkSession.sparkContext.broadcast(_learn(docs, sample, sample_chars, key, text, lang))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:

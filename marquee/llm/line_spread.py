@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import any_columns
 from marquee.session import cut_lineage
 
 SKETCH_BITS = 9
@@ -33,6 +34,7 @@ def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return sure.unionByName(exact.where(F.col("_sites") >= least_sites).select("line"))
 
 
+@any_columns("text", "site", "key")
 def remove_boilerplate(docs: DataFrame, least_sites: int = 8, text: str = "text", site: str = "source", key: str = "doc_id") -> DataFrame:
     """The documents without lines that stand on ``least_sites`` or more sites; other columns unchanged.
 

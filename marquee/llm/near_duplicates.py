@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import map_texts, strings
+from marquee.llm.batches import any_columns, map_texts, strings
 from marquee.llm.components import components
 from marquee.llm.shingles import REGISTERS, estimate, registers, shingle_sets, split_words
 from marquee.session import cut_lineage
@@ -153,6 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     return found.select(F.col("_key").alias(key), "_hash", "n_shingles", alone.alias("component_id"), F.col("_key").eqNullSafe(alone).alias("kept"))
 
 
+@any_columns("key", "text")
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near copies: of each group only the one with the smallest key, columns unchanged.
 

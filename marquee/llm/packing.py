@@ -90,7 +90,7 @@ def pack_documents(
     length: int = 4096,
     most_documents: int | None = None,
     attention_cost: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 0.2, 0.2),
     rule: str = "norm",
     tokenizer: str | None = None,
     key: str = "doc_id",

@@ -25,3 +25,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert sum("Same line" in t for t in left.values()) == 1
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in pieces} == set(left)
+
+
+def test_other_columns_never_matter(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choice("abcdeilnorst") for _ in range(5)) for _ in range(60))
+    docs = spark.createDataFrame([(i, text(), "en", f"s{i % 9}") for i in range(30)], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([("q1", text())], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["_key", "_row", "_hash", "_text", "a.b", "c1", "line"]
+    wide = docs.selectExpr("*", *(f"concat(doc_id, '-{i}') as `{name}`" for i, name in enumerate(names)))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, wide, str(tmp_path))
+        assert kept.columns == wide.columns, name
+        assert sorted(tuple(r)[4:] for r in kept.collect()) == sorted(tuple(f"{i}-{k}" for k in range(len(names))) for i in range(30)), name
