@@ -63,3 +63,13 @@ def parse_films(films: DataFrame) -> DataFrame:
 def film_genres(films: DataFrame) -> DataFrame:
     """(film_id, genre) for each distinct genre of each film; films without genres drop out."""
     return films.select("film_id", F.explode(F.array_distinct("genres")).alias("genre"))
+
+
+def master_films(films: DataFrame) -> DataFrame:
+    """``film_id`` and ``master_id``: the smallest id among entries with the same title.
+
+    Titles are compared without outer white space and case; an entry without a title stands alone.
+    """
+    keyed = films.select("film_id", _nonempty(F.lower(strip_ws("title"))).alias("key"))
+    masters = keyed.where("key is not null").groupBy("key").agg(F.min("film_id").alias("master_id"))
+    return keyed.join(masters, "key", "left").select("film_id", F.coalesce("master_id", "film_id").alias("master_id"))

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,38 @@ def hold_out_latest(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(cut_lineage(rows.join(held, ["viewer_id", "film_id"], how)) for how in ("left_anti", "left_semi"))
 
 
+# Ratings of one viewer that are summed together before the viewer's sums are added up.
+RATINGS_PER_SUM = 4096
+
+
+def fold_in(ratings: DataFrame, films: DataFrame, reg: float = REG) -> DataFrame:
+    """Vectors of viewers that the model hasn't seen: ``id``, ``n`` (ratings used) and ``features``.
+
+    Each minimizes the squared error over the viewer's ratings of films with a vector, plus
+    ``reg`` * n times its own squared length, as training does with the film vectors held fixed.
+    A viewer's normal equations are summed in pieces, so a heavy viewer never fills one task.
+    """
+
+    def sums(table: pa.Table) -> pa.Table:
+        f = table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        both = np.concatenate([(f.T @ f).reshape(-1), f.T @ table["rating"].to_numpy()])
+        return pa.table({"id": table["viewer_id"][:1], "n": pa.array([table.num_rows], pa.int64()), "sums": pa.array([both], pa.list_(pa.float64()))})
+
+    def solve(table: pa.Table) -> pa.Table:
+        n = sum(table["n"].to_pylist())
+        both = table["sums"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).sum(axis=0)
+        rank = math.isqrt(len(both))
+        left = both[: rank * rank].reshape(rank, rank) + reg * n * np.eye(rank)
+        return pa.table({"id": table["id"][:1], "n": pa.array([n], pa.int64()), "features": pa.array([np.linalg.solve(left, both[rank * rank :])], pa.list_(pa.float64()))})
+
+    used = ratings.select("viewer_id", "film_id", F.col("rating").cast("double").alias("rating"))
+    pieces = used.groupBy("viewer_id").agg(F.ceil(F.count("*") / RATINGS_PER_SUM).alias("pieces"))
+    rows = used.join(pieces, "viewer_id").join(films.select(F.col("id").alias("film_id"), "features"), "film_id")
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64("film_id"), F.col("pieces")))
+    partial = rows.groupBy("viewer_id", "piece").applyInArrow(sums, "id long, n long, sums array<double>")
+    return partial.groupBy("id").applyInArrow(solve, "id long, n long, features array<double>")
+
+
 def factor_table(model: FactorModel) -> DataFrame:
     """(side, id, features) with side 'viewer' or 'film'."""
     return model.viewers.select(F.lit("viewer").alias("side"), "id", "features").unionByName(

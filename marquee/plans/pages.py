@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import word_tokens
 from marquee.functions.values import clip_negative
 from marquee.operators import bayes, features as ft, linear, metrics, tree
+from marquee.operators.activity import top_k_per_group
 from marquee.operators.linear import HINGE, LOGISTIC, Run
 from marquee.session import cut_lineage, scratch_path
 from marquee.sources import load
@@ -445,6 +446,17 @@ def page_text_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     return save(judged.drop("label"), f"{out}/pages")
 
 
+def page_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each page apart: frequent on the page, rare among all pages."""
+    texts = _page_texts(spark, data_dir)
+    tokens = cut_lineage(texts.select("key", F.explode("tokens").alias("token")).groupBy("key", "token").agg(F.count("*").alias("n")))
+    spread = tokens.groupBy("token").agg(F.count("*").alias("df"))
+    total = _pages(spark, data_dir).agg(F.count("*")).scalar()
+    scored = tokens.join(spread, "token").withColumn("score", F.col("n") * F.ln(total / F.col("df"))).where("score > 0")
+    top = top_k_per_group(scored, ["key"], [F.desc(F.round("score", 9)), F.asc("token")], k)
+    return top.select(F.col("key").alias("page_id"), "rank", "token", "n", "score")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, PR and ROC area of logistic, SVM, naive Bayes and tree on raw training rows."""
     return compare_models(prepare(spark, data_dir))

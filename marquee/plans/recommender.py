@@ -247,3 +247,25 @@ def recommender_holdout_sweep(spark: SparkSession, data_dir: str, params: Sequen
     best = min(scored, key=lambda r: (r[4], r[0]))[0] if scored else params[0]
     rc.save_factors(rc.train_factors(current, reg=best), out_dir or scratch_path(spark, "factors"))
     return spark.createDataFrame(rows, "param double, n_train long, n_test long, train_rmse double, test_rmse double, baseline_rmse double")
+
+
+#: Viewers whose first valid rating is at or after this moment (2022-07-01 UTC) are new.
+NEW_SINCE = 1_656_633_600
+
+
+def fold_in_new_viewers(spark: SparkSession, data_dir: str, since: int = NEW_SINCE, out_dir: str | None = None) -> DataFrame:
+    """Vectors for viewers who came after training, computed from the saved film vectors alone.
+
+    The model is fitted to everyone else's ratings.  Writes its factor tables and the new viewers'
+    vectors (``new_viewers``) under ``out_dir``; returns both sides with the ratings behind each row.
+    """
+    out = out_dir or scratch_path(spark, "fold-in")
+    first = load(spark, data_dir, "film_ratings").where(rt.is_valid_rating()).groupBy("viewer_id").agg(F.min("epoch_s").alias("first"))
+    current = cut_lineage(_current(spark, data_dir).join(first, "viewer_id").withColumn("new", F.col("first") >= since))
+    known = current.where("not new")
+    rc.save_factors(rc.train_factors(known), out)
+    films = rc.read_factors(spark, out).films
+    viewers = save(rc.fold_in(current.where("new"), films), f"{out}/new_viewers")
+    counts = known.groupBy(F.col("film_id").alias("id")).agg(F.count("*").alias("n"))
+    sides = films.join(counts, "id").select(F.lit("film").alias("side"), "id", "n", "features")
+    return sides.unionByName(viewers.select(F.lit("viewer").alias("side"), "id", "n", "features"))

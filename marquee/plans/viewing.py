@@ -565,3 +565,32 @@ SELECT metric, value FROM (
   UNION ALL SELECT 'ratings_per_film', (CASE WHEN n > 0 THEN n END)::DOUBLE / NULLIF(fm.n_films, 0) FROM r, fm
 )
 """
+
+
+MERGE_DUPLICATE_FILMS_SQL = """
+WITH k AS (SELECT film_id, title, CASE WHEN regexp_replace(title, '^\\s+|\\s+$', '', 'g') = '' THEN 'id ' || film_id
+                                       ELSE 't ' || lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) END AS key FROM films),
+m AS (SELECT film_id, min(film_id) OVER (PARTITION BY key) AS master_id, title FROM k),
+cur AS (SELECT viewer_id, master_id, arg_max(rating, (epoch_s, arrived_at, rating)) AS rating
+        FROM film_ratings JOIN m USING (film_id) WHERE rating BETWEEN 1 AND 5 GROUP BY viewer_id, master_id),
+r AS (SELECT master_id, count(*) AS n, avg(rating) AS mean FROM cur GROUP BY master_id)
+SELECT m.master_id AS film_id, max(CASE WHEN m.film_id = m.master_id THEN title END) AS title, count(*) AS n_entries,
+       coalesce(max(r.n), 0) AS n_ratings, max(r.mean) AS mean_rating
+FROM m LEFT JOIN r ON r.master_id = m.master_id GROUP BY m.master_id
+"""
+
+
+def merge_duplicate_films(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per film however many catalog entries it has, with the ratings of all of them.
+
+    Writes the ``masters`` (the id that each entry goes by) and the merged ``current_ratings`` under ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "masters")
+    films = load(spark, data_dir, "films")
+    masters = save(catalog.master_films(films), f"{out}/masters")
+    log = _ratings(spark, data_dir).join(masters, "film_id").withColumn("film_id", F.col("master_id"))
+    current = save(rt.current_ratings(log), f"{out}/current_ratings")
+    rated = current.groupBy("film_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    entries = masters.groupBy(F.col("master_id").alias("film_id")).agg(F.count("*").alias("n_entries"))
+    named = entries.join(films.select("film_id", "title"), "film_id").join(rated, "film_id", "left")
+    return named.select("film_id", "title", "n_entries", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating")

@@ -12,7 +12,7 @@ from itertools import combinations
 import pytest
 
 from marquee.operators import metrics, shop as baskets
-from marquee.plans import pages, shop
+from marquee.plans import pages, shop, viewing
 from tests.conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
 
 ODD = os.path.join(data_root(), "odd")
@@ -90,3 +90,20 @@ def test_page_texts(spark):
         assert got[page].prediction == float(got[page].score > 0)
     assert spark.read.parquet(f"{out}/model").count() == len(known)
     assert {r.side for r in spark.read.parquet(f"{out}/accuracy").collect()} == {"train", "test"}
+
+
+def test_page_keywords(spark):
+    words = {r.key: Counter(r.tokens) for r in pages._page_texts(spark, ODD).collect()}
+    spread = Counter(t for c in words.values() for t in c)
+    expected = []
+    for page, counts in words.items():
+        scores = {t: n * math.log(len(words) / spread[t]) for t, n in counts.items() if spread[t] < len(words)}
+        best = sorted(scores, key=lambda t: (-round(scores[t], 9), t))[:10]
+        expected += [(page, i + 1, t, counts[t], scores[t]) for i, t in enumerate(best)]
+    assert_same_rows(sorted(map(tuple, pages.page_keywords(spark, ODD).collect())), sorted(expected))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_merged_films_match_sql(spark, folder):
+    data = os.path.join(data_root(), folder)
+    assert_same_rows(rows_of(viewing.merge_duplicate_films(spark, data)), sql_rows(duck(data), viewing.MERGE_DUPLICATE_FILMS_SQL))

@@ -102,3 +102,20 @@ def test_held_out_ratings(spark, current):
     assert all(r.baseline_rmse == pytest.approx(error) for r in rows)
     assert rows[0].train_rmse <= 0.5 * train.rating.std(ddof=0)
     assert rc.read_factors(spark, out).viewers.count() == current.viewer_id.nunique()
+
+
+def test_new_viewers_fold_in(spark, current, monkeypatch):
+    monkeypatch.setattr(rc, "RATINGS_PER_SUM", 3)
+    rows = recommender.fold_in_new_viewers(spark, ODD).collect()
+    valid = ref.read(ODD, "film_ratings").query("1 <= rating <= 5")
+    new = valid.groupby("viewer_id").epoch_s.min() >= recommender.NEW_SINCE
+    films = {r.id: np.array(r.features) for r in rows if r.side == "film"}
+    old = current[~current.viewer_id.map(new)]
+    assert {r.id: r.n for r in rows if r.side == "film"} == old.film_id.value_counts().to_dict()
+    rated = current[current.viewer_id.map(new) & current.film_id.isin(films)]
+    got = {r.id: r for r in rows if r.side == "viewer"}
+    assert set(got) == set(rated.viewer_id) and got
+    for viewer, part in rated.groupby("viewer_id"):
+        f = np.array([films[i] for i in part.film_id])
+        exact = np.linalg.solve(f.T @ f + 0.01 * len(f) * np.eye(f.shape[1]), f.T @ part.rating.to_numpy(float))
+        assert got[viewer].n == len(f) and np.linalg.norm(exact - got[viewer].features) <= 1e-6 * np.linalg.norm(exact)
