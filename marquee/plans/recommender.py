@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics, ratings as rt, recommend as rc
-from marquee.operators.catalog import parse_films
+from marquee.operators.catalog import occupation_key, parse_films
+from marquee.operators.likes import score_likes, train_likes
 from marquee.operators.tastes import genre_shares, segment, tastes
 from marquee.session import cut_lineage, scratch_path
 from marquee.sources import load
@@ -269,3 +270,24 @@ def fold_in_new_viewers(spark: SparkSession, data_dir: str, since: int = NEW_SIN
     counts = known.groupBy(F.col("film_id").alias("id")).agg(F.count("*").alias("n"))
     sides = films.join(counts, "id").select(F.lit("film").alias("side"), "id", "n", "features")
     return sides.unionByName(viewers.select(F.lit("viewer").alias("side"), "id", "n", "features"))
+
+
+#: A viewer likes a film rated with this many stars or more.
+LIKED_FROM = 4
+
+
+def like_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weights of films, viewers and occupations that tell whether a viewer will like a film.
+
+    Trained without every viewer's latest rating.  Writes the ``weights`` under ``out_dir``, then the
+    ROC area of the held-out ratings scored from the written table (``metrics``).
+    """
+    out = out_dir or scratch_path(spark, "likes")
+    liked = lambda rows: rows.select("viewer_id", "film_id", (F.col("rating") >= LIKED_FROM).cast("int").alias("liked"))
+    train, test = map(liked, rc.hold_out_latest(cut_lineage(_current(spark, data_dir))))
+    known = load(spark, data_dir, "viewers").select("viewer_id", occupation_key().alias("occupation")).where("occupation is not null")
+    occupations = cut_lineage(known.groupBy("viewer_id").agg(F.min("occupation").alias("occupation")))
+    weights = save(train_likes(train, occupations), f"{out}/weights")
+    scored = score_likes(test, occupations, weights)
+    save(metrics.ranking_areas(scored.withColumn("side", F.lit("test")), ["side"], label="liked"), f"{out}/metrics")
+    return weights

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.time import hour_of_day, time_of_day
 from marquee.functions.vectors import one_hot
 from marquee.operators import activity, catalog, profile, ratings as rt
+from marquee.operators.history import rating_history
 from marquee.plans.text import title_term_vectors
 from marquee.session import scratch_path
 from marquee.sources import load
@@ -216,6 +217,28 @@ def rerating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rerating_changes(_valid(spark, data_dir))
 
 
+RATING_HISTORY_FEATURES_SQL = """
+WITH v AS (
+  SELECT row_number() OVER () AS i, *, epoch_us(arrived_at) AS arrived, epoch_s * 1000000 AS moment
+  FROM (SELECT DISTINCT viewer_id, film_id, rating, epoch_s, arrived_at FROM film_ratings WHERE rating BETWEEN 1 AND 5)
+), by_viewer AS (
+  SELECT v.i, count(*) AS n, avg(h.rating) AS mean
+  FROM v JOIN v h ON h.viewer_id = v.viewer_id AND h.arrived < v.moment AND h.i <> v.i GROUP BY v.i
+), by_film AS (
+  SELECT v.i, count(*) AS n, avg(h.rating) AS mean
+  FROM v JOIN v h ON h.film_id = v.film_id AND h.arrived < v.moment AND h.i <> v.i GROUP BY v.i
+)
+SELECT v.viewer_id, v.film_id, v.rating, v.epoch_s, v.arrived_at::TIMESTAMP AS arrived_at,
+       coalesce(a.n, 0) AS viewer_n, a.mean AS viewer_mean, coalesce(b.n, 0) AS film_n, b.mean AS film_mean
+FROM v LEFT JOIN by_viewer a USING (i) LEFT JOIN by_film b USING (i)
+"""
+
+
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with what was known about its viewer and its film when it was made."""
+    return rating_history(_valid(spark, data_dir))
+
+
 def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings, active viewers and rated films per UTC day."""
     return activity.daily_volume(_valid(spark, data_dir))
