@@ -22,7 +22,7 @@ NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 SPACES = "\t-\r \x85\xa0"
 ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 #: Words known to one worker before it starts afresh; bounds its memory.
-MOST_WORDS = 700_000
+MOST_WORDS = 300_000
 
 
 _caches: list[dict] = []
