@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import any_columns
+from marquee.llm.skew import join_evenly
 from marquee.session import cut_lineage
 
 SKETCH_BITS = 9
@@ -25,13 +26,20 @@ def _line_hash(line: Column) -> Column:
 
 
 def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """Lines (column ``line``) that stand on at least ``least_sites`` different sites (column ``site``)."""
-    about = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("_sites"))
+    """Lines that stand on at least ``least_sites`` different sites.
+
+    ``lines`` has one row for each ``line`` of a document (``_row``) and its ``site``.  Returns
+    ``line``, ``_n`` (its rows) and ``_home`` (its smallest ``_row``).
+    """
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
+    about = lines.groupBy("line").agg(sites.alias("_sites"), F.count("*").alias("_n"), F.min("_row").alias("_home"))
     about = cut_lineage(about.where(F.col("_sites") >= least_sites * (1 - MARGIN)))
-    close = about.where(F.col("_sites") <= least_sites * (1 + MARGIN)).select("line")
-    exact = lines.join(close, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("_sites"))
-    sure = about.where(F.col("_sites") > least_sites * (1 + MARGIN)).select("line")
-    return sure.unionByName(exact.where(F.col("_sites") >= least_sites).select("line"))
+    is_close = F.col("_sites") <= least_sites * (1 + MARGIN)
+    close = about.where(is_close).select("line", "_n")
+    pairs = join_evenly(lines, close, "line", "_n", "_row").select("line", "site").distinct()
+    exact = pairs.groupBy("line").agg(F.count("site").alias("_exact")).where(F.col("_exact") >= least_sites).select("line")
+    found = about.where(~is_close).unionByName(about.where(is_close).join(exact, "line", "left_semi"))
+    return cut_lineage(found.select("line", "_n", "_home"))
 
 
 @any_columns("text", "site", "key")
@@ -47,10 +55,8 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 8, text: str = "text"
     rows = docs.withColumn("_row", F.xxhash64(F.col(key), F.col(site), F.col(text)))
     lines = rows.select("_row", F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(F.split(text, "\n"), _line_hash))).alias("line"))
     lines = cut_lineage(lines.where("line is not null"))
-    spread = spread_lines(lines, least_sites)
-    found = cut_lineage(lines.join(spread, "line", "left_semi"))
-    homes = found.groupBy("line").agg(F.min("_row").alias("_home"))
-    surplus = found.join(homes, "line").where("_row <> _home").groupBy("_row").agg(F.collect_set("line").alias("_surplus"))
+    common = join_evenly(lines.select("_row", "line"), spread_lines(lines, least_sites), "line", "_n", "_row")
+    surplus = common.where("_row <> _home").groupBy("_row").agg(F.collect_set("line").alias("_surplus"))
     kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains("_surplus", _line_hash(x)), F.lit(False)))
     left = F.when(F.col("_surplus").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     cleaned = rows.join(surplus, "_row", "left").withColumn(text, left)

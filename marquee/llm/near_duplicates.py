@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import any_columns, map_texts, strings
 from marquee.llm.components import components
 from marquee.llm.shingles import REGISTERS, estimate, registers, shingle_sets, split_words
+from marquee.llm.skew import join_evenly
 from marquee.session import cut_lineage
 
 #: 20 bands of 3 registers miss a pair of similarity 0.8 once in two million.
@@ -138,8 +139,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     width = 2 * ROWS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring(F.col("_registers"), k * width + 1, F.lit(width))))
     banded = nodes.select("_set", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("_set").alias("_first"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(banded.join(shared, "band"))
+    shared = cut_lineage(banded.groupBy("band").agg(F.min("_set").alias("_first"), F.count("*").alias("n")).where("n > 1"))
+    members = cut_lineage(join_evenly(banded, shared, "band", "n", "_set"))
     sets = cut_lineage(_full_sets(source, members.select("_set").distinct().join(nodes, "_set").select("_set", "_key", "_hash"), words))
     pairs = members.where("_set <> _first").select(F.col("_set").alias("a"), F.col("_first").alias("b")).distinct()
     links = cut_lineage(_confirmed(pairs, nodes, sets, percent))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts
+from marquee.llm.skew import join_evenly
 from marquee.llm.suffixes import Prefixes, anchors, sort_suffixes
 from marquee.session import scratch_path
 
@@ -106,10 +107,11 @@ def repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
 def _shared_texts(source: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     """``source`` rows that hold anchors found more than once, with these; one text stands for all its copies."""
     found = _anchor_rows(source, length)
-    common = found.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("_anchor")
-    shared = _saved(found.join(common, "_anchor").join(rows.select("_row").distinct(), "_row", "left_semi"))
-    again = shared.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1")
-    places = shared.join(again, "_anchor").groupBy("_row").agg(F.collect_list(F.struct("_anchor", "_n", "_place")).alias("_places"))
+    common = _saved(found.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1"))
+    shared = join_evenly(found, common, "_anchor", "_n", "_row").drop("_n")
+    shared = _saved(shared.join(rows.select("_row").distinct(), "_row", "left_semi"))
+    again = _saved(shared.groupBy("_anchor").agg(F.count("*").alias("_n")).where("_n > 1"))
+    places = join_evenly(shared, again, "_anchor", "_n", "_row").groupBy("_row").agg(F.collect_list(F.struct("_anchor", "_n", "_place")).alias("_places"))
     return _saved(source.join(places, "_row"))
 
 
