@@ -5,6 +5,7 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marquee.operators import recommend as rc
@@ -119,3 +120,36 @@ def test_new_viewers_fold_in(spark, current, monkeypatch):
         f = np.array([films[i] for i in part.film_id])
         exact = np.linalg.solve(f.T @ f + 0.01 * len(f) * np.eye(f.shape[1]), f.T @ part.rating.to_numpy(float))
         assert got[viewer].n == len(f) and np.linalg.norm(exact - got[viewer].features) <= 1e-6 * np.linalg.norm(exact)
+
+
+def test_best_films_in_small_steps(monkeypatch):
+    # vectors of very different lengths, many of them equal, and viewers who have seen most films
+    monkeypatch.setattr(rc, "VIEWERS_AT_ONCE", 3)
+    monkeypatch.setattr(rc, "FILMS_AT_ONCE", 5)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-3, 4, (12, 4)) * 10.0 ** rng.integers(-2, 2, (12, 1))
+    films = pd.DataFrame({"id": rng.permutation(60) * 7, "features": [vectors[i % 12] for i in range(60)]})
+    viewers = pd.DataFrame({"id": range(20), "features": list(np.vstack([np.zeros(4), rng.integers(-2, 3, (19, 4))]).astype(float))})
+    viewers["seen"] = [None if i % 4 == 0 else rng.choice(films["id"], i * 3, replace=False) for i in range(20)]
+    got = rc._best_in_cell(viewers, films, 4)
+    for viewer, vector, seen in zip(viewers["id"], viewers["features"], viewers["seen"]):
+        scores = {i: sum(vector * f) for i, f in zip(films["id"], films["features"]) if seen is None or i not in seen}
+        mine = got[got["viewer_id"] == viewer]
+        assert list(mine["film_id"]) == sorted(scores, key=lambda i: (-scores[i], i))[:4]
+
+
+def test_each_vector_travels_to_few_blocks():
+    assert rc.factor_blocks(100) == (2, 2) and rc.factor_blocks(300_000) == (8, 8)
+    assert rc.factor_blocks(27_000_000) == (24, 8)
+    assert rc.factor_blocks(400_000_000) == (100, 100)  # a block never holds more than four million ratings
+
+
+def test_predictions_in_blocks_equal_the_join(spark, monkeypatch):
+    viewers = spark.createDataFrame([(v, [v + 0.1, 0.3, -1.7]) for v in range(50)], "id long, features array<double>")
+    films = spark.createDataFrame([(f, [0.7, f / 3, 1.1]) for f in range(30)], "id long, features array<double>")
+    pairs = spark.range(2000).selectExpr("id % 60 viewer_id", "if(id % 97 = 0, null, id % 37) film_id", "id note")
+    joined = rc.predict_pairs(pairs, viewers, films, 3)
+    monkeypatch.setattr(rc, "PAIRS_PER_TASK", 300)
+    assert "FlatMapCoGroups" in rc.predict_pairs(pairs, viewers, films, 3)._jdf.queryExecution().toString()
+    blocks = rc.predict_pairs(pairs, viewers, films, 3).select(*joined.columns)
+    assert sorted(map(tuple, blocks.collect())) == sorted(map(tuple, joined.collect()))
