@@ -15,7 +15,7 @@ from marquee.functions.vectors import one_hot
 from marquee.operators import activity, catalog, profile, ratings as rt
 from marquee.operators.history import rating_history
 from marquee.plans.text import title_term_vectors
-from marquee.session import scratch_path
+from marquee.session import parallelism, scratch_path
 from marquee.sources import load
 from marquee.sources.snapshots import save
 
@@ -249,9 +249,18 @@ def viewer_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.viewer_sessions(_ratings(spark, data_dir).filter(rt.is_valid_rating()), 1800)
 
 
+# Sketches that one task holds: about 130 MB.
+FILMS_PER_TASK = 10_000
+
+
 def approx_film_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct viewers with a valid rating per film (HyperLogLog++, 1% rsd)."""
-    v = _ratings(spark, data_dir).filter(rt.is_valid_rating())
+    """Estimated distinct viewers with a valid rating per film (HyperLogLog++, 1% rsd).
+
+    A sketch takes 13 KB, so each film is counted in one task only, and no task has many films.
+    """
+    v = _ratings(spark, data_dir).filter(rt.is_valid_rating()).select("film_id", "viewer_id")
+    films = v.agg(F.approx_count_distinct("film_id")).first()[0]
+    v = v.repartition(max(parallelism(spark), -(-films // FILMS_PER_TASK)), "film_id")
     return v.groupBy("film_id").agg(F.approx_count_distinct("viewer_id", 0.01).alias("viewers"))
 
 

@@ -289,3 +289,9 @@ def test_feature_extraction_table(spark, log):
         else:
             assert r.occupation_idx == vocab.index(o) and r.occupation_one_hot[r.occupation_idx] == 1.0
         assert r.release_year == year_of.get(c.film_id)
+
+
+def test_film_reach_counts_each_film_in_one_task(spark, sf001):
+    plan = viewing.approx_film_reach(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # the rows move before they are counted, so no sketch does
+    assert plan.index("partial_approx_count_distinct") < plan.index("Exchange")
