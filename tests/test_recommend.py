@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ratings as rt, recommend as rc
 from marquee.operators.recommend import best_films
 from marquee.plans import recommender
+from marquee.session import release_unused
 from tests import plain_impl as ref
 from tests.conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
 
@@ -169,3 +171,33 @@ def test_ties_go_by_film_id_and_saved_factors_serve(spark, tmp_path):
     expected = sorted((u, r, r) for u, _ in viewers for r in range(1, 11))
     for a, b in ((v, f), (spark.read.parquet(str(tmp_path / "v")), spark.read.parquet(str(tmp_path / "f")))):
         assert sorted(tuple(x)[:3] for x in best_films(a, b).collect()) == expected
+
+
+def shuffles_on_disk(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+    return {int(b.split("_")[1]) for b in blocks.split() if b.startswith("shuffle_")}
+
+
+def left_by_training(spark, ratings, iterations):
+    before = max(shuffles_on_disk(spark), default=-1)
+    model = rc.train_factors(ratings, rank=2, iterations=iterations)
+    time.sleep(2)  # Spark deletes in the background
+    return model, len([s for s in shuffles_on_disk(spark) if s > before])
+
+
+def test_training_keeps_one_iteration_on_disk(spark):
+    ratings = spark.range(400).selectExpr("id % 40 AS viewer_id", "id DIV 40 AS film_id", "cast(1 + id % 5 AS int) AS rating")
+    one, least = left_by_training(spark, ratings, 1)
+    many, left = left_by_training(spark, ratings, 9)
+    assert left <= least
+
+
+def test_unused_shuffles_are_freed(spark):
+    before = max(shuffles_on_disk(spark), default=-1)
+    spark.range(1000).repartition(3, "id").write.format("noop").mode("overwrite").save()
+    for _ in range(20):
+        release_unused(spark)
+        if not (left := {s for s in shuffles_on_disk(spark) if s > before}):
+            break
+        time.sleep(0.2)
+    assert not left
