@@ -17,9 +17,14 @@ def daily(stream, table, path):
     return jobs.start_film_daily_counts(stream, table, f"{path}/ckpt")
 
 
+def revenue(stream, table, path):
+    return jobs.start_product_revenue(stream, table, f"{path}/bad", f"{path}/ckpt")
+
+
 @pytest.mark.parametrize("start, schema, row, state", [
     (ingest, jobs.RATING_SCHEMA, (1, 9, 5, 1640995200, START), "clean/state"),
     (daily, jobs.RATING_SCHEMA, (1, 9, 5, 1640995200, START), "state"),
+    (revenue, jobs.PURCHASE_SCHEMA, ("Ann", "tea", "2.50"), "revenue/state"),
 ])
 def test_few_state_partitions(spark, tmp_path, start, schema, row, state):
     spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/landing")
