@@ -2,10 +2,10 @@
 
 The table holds one row per (viewer_id, film_id): the latest valid rating (greatest epoch_s,
 then arrived_at, then rating), its time, the number of distinct valid events of the pair and
-the events themselves.  Keeping the pair's distinct events makes the merge exact and
+its earlier events.  Keeping the pair's distinct events makes the merge exact and
 idempotent: a re-delivered row that arrives in a later batch, or a batch merged twice after a
 restart, changes nothing, and a late row older than the stored rating only adds an event.
-Pairs have few events (re-ratings), so the event list stays small.
+Most pairs have one event, so their list is empty and the table hardly larger than its latest ratings.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _finish(pairs: DataFrame) -> DataFrame:
         F.size("events").cast("long").alias("n_events"),
         latest.getField("epoch_s").alias("epoch_s"),
         latest.getField("arrived_at").alias("arrived_at"),
-        "events",
+        F.array_remove("events", latest).alias("events"),
     )
 
 
@@ -52,7 +52,8 @@ def merge(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     new = batch_events(batch)
     if existing is None:
         return _finish(new)
-    old = existing.select(*PAIR, F.col("events").alias("_old"))
+    stored = F.array(F.struct("epoch_s", "arrived_at", "rating").cast(EVENT))
+    old = existing.select(*PAIR, F.concat("events", stored).alias("_old"))
     joined = old.join(new, PAIR, "full_outer")
     empty = F.array().cast(f"array<{EVENT}>")
     events = F.array_distinct(F.concat(F.coalesce("_old", empty), F.coalesce("events", empty)))

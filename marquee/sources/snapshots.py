@@ -63,5 +63,6 @@ def commit(df: DataFrame, root: str) -> int:
     spark = df.sparkSession
     versions = committed_versions(spark, root)
     seq = max(time.time_ns() // 1000, (versions[-1] + 1) if versions else 0)
-    df.write.mode("errorifexists").parquet(f"{root}/v={seq}")
+    # every merge writes the whole table again, so its size counts more than the time to pack it
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/v={seq}")
     return seq

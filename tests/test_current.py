@@ -3,7 +3,9 @@ import os
 import tempfile
 
 from marquee.operators import ratings as rt
+from marquee.operators.current import TABLE_SCHEMA
 from marquee.plans import current
+from marquee.sources.snapshots import read_latest
 from tests.conftest import data_root
 
 ODD = os.path.join(data_root(), "odd")
@@ -42,6 +44,16 @@ def test_replayed_batch_and_late_rows(spark):
     assert r.rated_at == dt.datetime(1970, 1, 1, 0, 33, 20)
 
 
+def test_table_repeats_no_event(spark):
+    root = tempfile.mkdtemp(prefix="cur-small-")
+    t0 = dt.datetime(2022, 1, 1)
+    log = [(1, 9, 5, 2000, t0), (1, 9, 4, 1000, t0), (2, 9, 3, 2000, t0)]
+    for _ in range(2):
+        current.merge_batch(spark, root, spark.createDataFrame(log, SCHEMA))
+    rows = read_latest(spark, root, TABLE_SCHEMA).orderBy("viewer_id").collect()
+    assert [(r.n_events, [e.rating for e in r.events]) for r in rows] == [(2, [4]), (1, [])]
+
+
 def test_upsert_query(spark):
     got = current.upsert_current_ratings(spark, ODD).count()
     assert got == rt.current_ratings(spark.read.parquet(f"{ODD}/film_ratings.parquet")).count()
