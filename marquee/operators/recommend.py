@@ -247,56 +247,66 @@ def _first_k(row: np.ndarray, film: np.ndarray, score: np.ndarray, k: int) -> tu
 def _best_in_cell(viewers: pd.DataFrame, films: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best films of one film block for each viewer of one viewer block, ties by film id.
 
-    Films are scored from the longest vector to the shortest.  No score exceeds the product of both
-    lengths, so a viewer is done once that product falls below the k-th best score.  A matrix product
-    finds the films that can be among the best, with room for its rounding; their scores are then
-    summed in the order of the factors, so equal vectors score equally.  Films in the list ``seen`` of
-    a viewer are left out.  Of films with equal vectors, only the first k plus as many as a viewer has
-    seen can be among the best.
+    Films with equal vectors score equally, so each distinct vector is scored once and stands for the
+    smallest film id with it that is not in the viewer's list ``seen``.  The k best vectors hold the k
+    best films.  Vectors are taken from the longest to the shortest: no score exceeds the product of
+    both lengths, so a viewer is done once that product falls below the k-th best score.  A matrix
+    product finds the vectors that can be among the best, with room for its rounding; their scores are
+    then summed in the order of the factors, so equal vectors score equally in every cell.
     """
     out = [pd.DataFrame({"viewer_id": [], "film_id": [], "score": []})]
     if films.empty or viewers.empty:
         return out[0]
     films = films.sort_values("id")
-    f = np.stack(films["features"]).astype(float)
-    twins = pd.Series([x.tobytes() for x in f])
-    twins = twins.groupby(twins).cumcount().to_numpy()  # films before this one with the same vector
+    ids, f = films["id"].to_numpy(), np.stack(films["features"]).astype(float)
+    vector = pd.factorize(pd.Series([x.tobytes() for x in f]))[0]
+    f = f[np.unique(vector, return_index=True)[1]]
     size = np.sqrt((f * f).sum(axis=1))
     order = np.argsort(-size, kind="stable")
-    ids, f, size, twins = films["id"].to_numpy()[order], f[order], size[order], twins[order]
-    by_id = np.argsort(ids)
-    viewers = viewers.assign(_n=[0 if seen is None else len(seen) for seen in viewers["seen"]]).sort_values("_n")
-    usable, most = None, -1
+    f, size, vector = f[order], size[order], np.argsort(order)[vector]
+    # films lie by vector, then id: those of vector i are at start[i] up to start[i + 1]
+    by_vector = np.argsort(vector, kind="stable")
+    place_of, vector = np.argsort(by_vector), vector[by_vector]
+    start = np.searchsorted(vector, np.arange(len(f) + 1))
     for at in range(0, len(viewers), VIEWERS_AT_ONCE):
         part = viewers.iloc[at : at + VIEWERS_AT_ONCE]
         v = np.stack(part["features"]).astype(float)
         reach = np.sqrt((v * v).sum(axis=1)) * (1 + 1e-9)
         room = 1e-12 * v.shape[1] * np.abs(v).max(axis=1) * np.abs(f).max() + 1e-300
-        if part["_n"].iloc[-1] > most:
-            most = part["_n"].iloc[-1]
-            usable = np.flatnonzero(twins < k + most)
-            g, g_ids, g_size = (f, ids, size) if len(usable) == len(f) else (f[usable], ids[usable], size[usable])
-        # places of the seen films among those scored
-        seen_row = np.repeat(np.arange(len(part)), part["_n"])
-        seen = np.concatenate([np.asarray(s, dtype=np.int64) for s in part["seen"] if s is not None] or [np.empty(0, np.int64)])
-        place = by_id[np.minimum(np.searchsorted(ids, seen, sorter=by_id), len(ids) - 1)]
-        known = ids[place] == seen
-        seen_row, place = seen_row[known], place[known]
-        at_usable = np.minimum(np.searchsorted(usable, place), len(usable) - 1)
-        known = usable[at_usable] == place
-        seen_row, place = seen_row[known], at_usable[known]
+        lists = [np.asarray([] if s is None else s, dtype=np.int64) for s in part["seen"]]
+        seen, row = np.concatenate(lists), np.repeat(np.arange(len(part)), [len(s) for s in lists])
+        found = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+        known = ids[found] == seen
+        seen = np.unique(row[known] * len(ids) + place_of[found[known]])
+        row, place = np.divmod(seen, len(ids))
+        # for each viewer and vector with seen films: how many, and how many before the first unseen one
+        pair = row * len(f) + vector[place]
+        touched, first, n_seen = np.unique(pair, return_index=True, return_counts=True)
+        leading = place - start[vector[place]] == np.arange(len(pair)) - np.repeat(first, n_seen)
+        skipped = np.bincount(np.repeat(np.arange(len(touched)), n_seen), leading, len(touched)).astype(np.int64)
+        row, col = np.divmod(touched, len(f))
+        used_up = skipped == start[col + 1] - start[col]
+        gone_row, gone = row[used_up], col[used_up]
+
+        def of_pair(row: np.ndarray, col: np.ndarray, values: np.ndarray) -> np.ndarray:
+            """``values`` of the touched pairs, 0 for others."""
+            if not len(touched):
+                return np.zeros(len(row), np.int64)
+            pair = row * len(f) + col
+            near = np.minimum(np.searchsorted(touched, pair), len(touched) - 1)
+            return np.where(touched[near] == pair, values[near], 0)
 
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         cut = np.full(len(part), -np.inf)
-        for lo in range(0, len(g), FILMS_AT_ONCE):
-            going = np.flatnonzero(reach * g_size[lo] + room >= cut)
+        for lo in range(0, len(f), FILMS_AT_ONCE):
+            going = np.flatnonzero(reach * size[lo] + room >= cut)
             if not len(going):
                 break
-            block = g[lo : lo + FILMS_AT_ONCE]
+            block = f[lo : lo + FILMS_AT_ONCE]
             rough = np.full((len(part), len(block)), -np.inf)
             rough[going] = v[going] @ block.T
-            here = (place >= lo) & (place < lo + len(block))
-            rough[seen_row[here], place[here] - lo] = -np.inf
+            here = (gone >= lo) & (gone < lo + len(block))
+            rough[gone_row[here], gone[here] - lo] = -np.inf
             least = cut
             if lo == 0:
                 least = np.partition(rough, -min(k, len(block)), axis=1)[:, -min(k, len(block))]
@@ -306,9 +316,21 @@ def _best_in_cell(viewers: pd.DataFrame, films: pd.DataFrame, k: int) -> pd.Data
             score = np.zeros(len(row))
             for j in range(v.shape[1]):
                 score += v[row, j] * block[col, j]
-            best = _first_k(*(np.concatenate(both) for both in zip(best, (row, g_ids[lo + col], score))), k)
+            film = ids[by_vector[start[lo + col] + of_pair(row, lo + col, skipped)]]
+            best = _first_k(*(np.concatenate(both) for both in zip(best, (row, film, score))), k)
             last = np.flatnonzero(np.bincount(best[0], minlength=len(part)) == k)
             cut[last] = best[2][np.searchsorted(best[0], last, side="right") - 1]
+        if len(f) < len(ids):
+            # the other films of the best vectors; one better vector is one better film at least
+            row, film, score = best
+            place = place_of[np.searchsorted(ids, film)]
+            col = vector[place]
+            wanted = k - (np.arange(len(row)) - np.searchsorted(row, row)) + of_pair(row, col, n_seen)
+            n = np.minimum(wanted, start[col + 1] - place)
+            place = np.repeat(place - np.cumsum(n) + n, n) + np.arange(n.sum())
+            row, score = np.repeat(row, n), np.repeat(score, n)
+            unseen = ~np.isin(row * len(ids) + place, seen)
+            best = _first_k(row[unseen], ids[by_vector[place[unseen]]], score[unseen], k)
         out.append(pd.DataFrame({"viewer_id": part["id"].to_numpy()[best[0]], "film_id": best[1], "score": best[2]}))
     return pd.concat(out[1:])
 

@@ -138,6 +138,16 @@ def test_best_films_in_small_steps(monkeypatch):
         assert list(mine["film_id"]) == sorted(scores, key=lambda i: (-scores[i], i))[:4]
 
 
+def test_films_with_equal_vectors_are_scored_once(monkeypatch):
+    films = pd.DataFrame({"id": range(3000), "features": [np.eye(3)[i % 3] for i in range(3000)]})
+    viewers = pd.DataFrame({"id": [1, 2], "features": [np.array([2.0, 1.0, 0.0])] * 2, "seen": [np.arange(2700), None]})
+    ranked, first_k = [], rc._first_k
+    monkeypatch.setattr(rc, "_first_k", lambda row, *rest: ranked.append(len(row)) or first_k(row, *rest))
+    got = rc._best_in_cell(viewers, films, 4)
+    assert list(got["film_id"]) == [2700, 2703, 2706, 2709, 0, 3, 6, 9] and set(got["score"]) == {2.0}
+    assert max(ranked) < 1000
+
+
 def test_each_vector_travels_to_few_blocks():
     assert rc.factor_blocks(100) == (2, 2) and rc.factor_blocks(300_000) == (8, 8)
     assert rc.factor_blocks(27_000_000) == (24, 8)
