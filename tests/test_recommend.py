@@ -192,6 +192,16 @@ def test_training_keeps_one_iteration_on_disk(spark):
     assert left <= least
 
 
+def test_training_reads_numbered_ratings_from_storage(spark, monkeypatch):
+    # read from a join, they would keep its shuffles on disk as long as training runs
+    given, fit = [], rc.ALS.fit
+    monkeypatch.setattr(rc.ALS, "fit", lambda self, data: given.append(data) or fit(self, data))
+    ratings = spark.range(40).selectExpr("id % 8 * 5000000000 AS viewer_id", "id DIV 8 AS film_id", "cast(1 + id % 5 AS int) AS rating")
+    model = rc.train_factors(ratings, rank=2, iterations=1)
+    assert given[0].inputFiles() and given[0].count() == 40
+    assert {r.id for r in model.viewers.collect()} == {v * 5000000000 for v in range(8)}
+
+
 def test_unused_shuffles_are_freed(spark):
     before = max(shuffles_on_disk(spark), default=-1)
     spark.range(1000).repartition(3, "id").write.format("noop").mode("overwrite").save()
