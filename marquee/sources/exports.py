@@ -54,9 +54,14 @@ def _values(layout: Layout) -> list[tuple[Column, Column]]:
     return out
 
 
+def _literal(delimiter: str) -> str:
+    """A pattern for just this text.  One escaped sign is split at without compiling a pattern for every line."""
+    return f"\\{delimiter}" if len(delimiter) == 1 and delimiter.isascii() and not delimiter.isalnum() else rf"\Q{delimiter}\E"
+
+
 def split_export(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The typed rows of an export's ``line`` column, and the lines that don't fit, unchanged."""
-    fields = lines.select("line", F.split("line", rf"\Q{layout.delimiter}\E", -1).alias("fields"))
+    fields = lines.select("line", F.split("line", _literal(layout.delimiter), -1).alias("fields"))
     values = _values(layout)
     readable = F.lit(True)
     for _, good in values:

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
+
 from marquee.plans import shop
-from marquee.sources.exports import LAYOUTS, import_exports
+from marquee.sources.exports import LAYOUTS, Layout, import_exports, split_export
 
 LINES = {
     "shop_purchases": ["ann,Tea,1.50", "ann,Tea,1.50", "bob,Tea,5,99", 'bob,"Milk",', "", "eve,Jam\r,2"],
@@ -31,3 +33,12 @@ def test_lines_load_or_wait(spark):
     assert set(LAYOUTS) == set(LINES)
     row = shop.purchase_report(spark, f"{folder}/tables").first()
     assert (row.purchases, row.buyers, float(row.revenue), row.top_product) == (4, 3, 5.0, "Tea")
+
+
+@pytest.mark.parametrize("delimiter", [",", "|", "\t", ".", "\\", "x", "::", "|."])
+def test_delimiters_are_plain_text(spark, delimiter):
+    lines = spark.createDataFrame([(f"1{delimiter}2",), ("1;2",)], "line string")
+    rows, bad = split_export(lines, Layout(delimiter, (("a", "int"), ("b", "int"))))
+    assert list(map(tuple, rows.collect())) == [(1, 2)] and bad.count() == 1
+    # a quoted pattern would be compiled again for every line
+    assert ("\\Q" in rows._jdf.queryExecution().analyzed().toString()) == (delimiter in ("x", "::", "|."))
