@@ -149,9 +149,10 @@ def test_films_with_equal_vectors_are_scored_once(monkeypatch):
 
 
 def test_each_vector_travels_to_few_blocks():
-    assert rc.factor_blocks(100) == (2, 2) and rc.factor_blocks(300_000) == (8, 8)
-    assert rc.factor_blocks(27_000_000) == (24, 8)
-    assert rc.factor_blocks(400_000_000) == (100, 100)  # a block never holds more than four million ratings
+    assert rc.factor_blocks(100, 50) == (2, 2) and rc.factor_blocks(300_000, 40_000) == (8, 2)
+    assert rc.factor_blocks(27_000_000, 3_500_000) == (12, 2)  # a viewer's vector travels twice at most
+    assert rc.factor_blocks(400_000_000, 50_000_000) == (100, 100)  # a block never needs more than four million vectors
+    assert rc.factor_blocks(400_000_000, 1_000_000) == (100, 25)
 
 
 def test_predictions_in_blocks_equal_the_join(spark, monkeypatch):
