@@ -234,9 +234,14 @@ FROM v LEFT JOIN by_viewer a USING (i) LEFT JOIN by_film b USING (i)
 """
 
 
+# Ratings whose history one task sums up: about 200 MB to sort.
+RATINGS_PER_TASK = 1_000_000
+
+
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid rating with what was known about its viewer and its film when it was made."""
-    return rating_history(_valid(spark, data_dir))
+    tasks = max(parallelism(spark), -(-_ratings(spark, data_dir).count() // RATINGS_PER_TASK))
+    return rating_history(_valid(spark, data_dir), tasks)
 
 
 def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
