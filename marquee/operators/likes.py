@@ -6,13 +6,18 @@ tables; gradients are sums per value, and no weight passes through the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, parallelism
 
 #: Training stops once every value's gradient is below this share of its rows (plus one).
 TOLERANCE = 0.005
+#: Ratings that meet the weights in one task.
+RATINGS_PER_BLOCK = 4_000_000
 
 
 def chance(score: Column) -> Column:
@@ -24,12 +29,45 @@ def _damped(step: Column, size: Column) -> Column:
     return F.when(size > 0, step * F.log1p(size) / size).otherwise(step)
 
 
-def _pull(liked: DataFrame, films: DataFrame, viewers: DataFrame, key: str) -> DataFrame:
-    """``_g`` and ``_h`` per ``key``: the sums of chance minus outcome, and of the chance's variance."""
-    rows = liked.join(films.select("film_id", F.col("weight").alias("_film")), "film_id")
-    rows = rows.join(viewers.select("viewer_id", (F.col("weight") + F.col("shared")).alias("_viewer")), "viewer_id")
-    rows = rows.select(key, "liked", chance(F.col("_film") + F.col("_viewer")).alias("_p"))
-    return rows.groupBy(key).agg(F.sum(F.col("_p") - F.col("liked")).alias("_g"), F.sum(F.col("_p") * (1 - F.col("_p"))).alias("_h"))
+def _in_blocks(liked: DataFrame) -> tuple[DataFrame, int]:
+    """``liked`` dealt out once by blocks of viewers, and the number of blocks.
+
+    It is persisted, as a checkpoint forgets how its rows were dealt out and would move them in every step.
+    """
+    blocks = max(parallelism(liked.sparkSession), -(-liked.count() // RATINGS_PER_BLOCK))
+    rows = liked.where("viewer_id is not null and film_id is not null").select(_block(blocks), "viewer_id", "film_id", "liked")
+    return rows.repartition(blocks, "_block").persist(), blocks
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("viewer_id"), F.lit(blocks)).cast("int").alias("_block")
+
+
+def _pull(rated: DataFrame, blocks: int, films: DataFrame, viewers: DataFrame, key: str) -> DataFrame:
+    """``_g`` and ``_h`` per ``key``: the sums of chance minus outcome, and of the chance's variance.
+
+    The ratings stay in their blocks.  A viewer's weight travels to one block and a film's once to
+    each, never one with every rating.
+    """
+
+    def sums(rows: pa.Table, weights: pa.Table) -> pa.Table:
+        score, found = np.zeros(rows.num_rows), {}
+        for side in ("viewer_id", "film_id") if rows.num_rows else ():
+            own = weights.filter(pa.compute.equal(weights["viewer"], side == "viewer_id")).sort_by("id")
+            ids = own["id"].to_numpy()
+            found[side] = ids, np.searchsorted(ids, rows[side].to_numpy())
+            score += own["weight"].to_numpy()[found[side][1]]
+        ids, at = found.get(key, (np.empty(0, np.int64), np.empty(0, np.int64)))
+        p = 1 / (1 + np.exp(-score))
+        used = np.bincount(at, minlength=len(ids)) > 0
+        g, h = (np.bincount(at, x, len(ids))[used] for x in (p - rows["liked"].to_numpy(), p * (1 - p)))
+        return pa.table({key: pa.array(ids[used], pa.int64()), "_g": pa.array(g, pa.float64()), "_h": pa.array(h, pa.float64())})
+
+    own = viewers.select(_block(blocks), F.col("viewer_id").alias("id"), F.lit(True).alias("viewer"), (F.col("weight") + F.col("shared")).alias("weight"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")
+    weights = own.unionByName(films.select(every, F.col("film_id").alias("id"), F.lit(False).alias("viewer"), "weight"))
+    pull = rated.groupBy("_block").cogroup(weights.groupBy("_block")).applyInArrow(sums, f"{key} long, _g double, _h double")
+    return pull if key == "viewer_id" else pull.groupBy(key).agg(F.sum("_g").alias("_g"), F.sum("_h").alias("_h"))
 
 
 def _off(gradient: Column, n: Column) -> Column:
@@ -85,10 +123,11 @@ def train_likes(liked: DataFrame, occupations: DataFrame, tolerance: float = TOL
     start = lambda key: liked.groupBy(key).agg(F.count("*").alias("n"), F.sum("liked").cast("long").alias("n_liked")).withColumn("weight", F.lit(0.0))
     films = cut_lineage(start("film_id"))
     viewers = cut_lineage(start("viewer_id").join(occupations, "viewer_id", "left").withColumn("shared", F.lit(0.0)))
+    rated, blocks = _in_blocks(liked)
     at_rest = 0
     while at_rest < 2:
         for side in ("film", "viewer"):
-            pull = _pull(liked, films, viewers, f"{side}_id")
+            pull = _pull(rated, blocks, films, viewers, f"{side}_id")
             moved = cut_lineage(_move_films(films, pull) if side == "film" else _move_viewers(viewers, pull))
             if (moved.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
                 at_rest += 1  # the old weights are good enough and stay, so that the other side is judged by them
@@ -97,6 +136,7 @@ def train_likes(liked: DataFrame, occupations: DataFrame, tolerance: float = TOL
                 films, viewers = (moved, viewers) if side == "film" else (films, moved)
             if at_rest == 2:
                 break
+    rated.unpersist()
     groups = viewers.where("occupation is not null").groupBy("occupation").agg(F.sum("n").alias("n"), F.sum("n_liked").alias("n_liked"), F.first("shared").alias("weight"))
     sides = (("film", films, "film_id"), ("viewer", viewers, "viewer_id"), ("occupation", groups, "occupation"))
     tables = [t.select(F.lit(field).alias("field"), F.col(key).cast("string").alias("value"), "n", "n_liked", "weight") for field, t, key in sides]

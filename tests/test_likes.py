@@ -1,12 +1,13 @@
 """Like predictions: the weights against the conditions of their optimum, and against a plain fit."""
 
 import os
+import re
 import tempfile
 
 import numpy as np
 import pytest
 
-from marquee.operators.likes import score_likes, train_likes
+from marquee.operators.likes import _in_blocks, _pull, score_likes, train_likes
 from marquee.plans import recommender
 from marquee.sources.snapshots import read_latest
 from tests import plain_impl as ref
@@ -69,3 +70,13 @@ def test_tight_tolerance_reaches_the_minimum_and_unknown_values_score_half(spark
 
 def test_no_ratings(spark):
     assert train_likes(spark.createDataFrame([], ROWS), spark.createDataFrame([], WORK)).count() == 0
+
+
+def test_ratings_do_not_move_again_in_every_step(spark):
+    rated, blocks = _in_blocks(spark.createDataFrame([(v, v % 7, v % 2) for v in range(100)], ROWS))
+    films = spark.createDataFrame([(f, 0.0) for f in range(7)], "film_id long, weight double")
+    viewers = spark.createDataFrame([(v, 0.0, 0.0) for v in range(100)], "viewer_id long, weight double, shared double")
+    pull = _pull(rated, blocks, films, viewers, "viewer_id")
+    assert pull.count() == 100 and pull.agg({"_h": "sum"}).first()[0] == pytest.approx(25)
+    plan = pull._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(_block#\d+, \d+\), ENSURE_REQUIREMENTS", plan)) == 1  # the weights
